@@ -112,7 +112,7 @@ def export_sample(lines: DataFrame, path: str, n: int = 100) -> None:
 def read_csv_extract(spark: SparkSession, path: str) -> DataFrame:
     """Read an extract back with every column as text; empty values come back as ``''``."""
     schema = StructType([StructField(c, StringType()) for c in hs.DECODED_COLUMNS])
-    df = spark.read.option("header", True).schema(schema).csv(path)
+    df = spark.read.option("header", True).option("multiLine", True).schema(schema).csv(path)
     return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in hs.DECODED_COLUMNS])
 
 

@@ -20,9 +20,17 @@ def write_csv_extract(df: DataFrame, path: str) -> None:
     """Replace the folder at ``path`` with one CSV file, header line first.
 
     Meant for bounded extracts (a few hundred rows): they are written by one task so the
-    folder holds exactly one header.
+    folder holds exactly one header. Values are written whole: surrounding whitespace is
+    kept, and a value holding a line break (a record ending in CR) is quoted.
     """
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    (
+        df.coalesce(1)
+        .write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
