@@ -12,9 +12,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ..layout import INVALID_FORMAT, UNKNOWN, Field, Rule
+from .text import WHITESPACE
 
 #: An integer code is readable when it is an optional sign followed by ASCII digits.
-READABLE_INTEGER = r"^[+-]?[0-9]+$"
+READABLE_INTEGER = r"^[+-]?[0-9]+\z"
+
+# Whitespace that stripping removes but filling leaves alone (every kind but the space).
+_EDGE = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in WHITESPACE if c != " ") + "]"
+
+#: The same test on the raw slice, before filling and stripping: spaces become digits and
+#: other whitespace may only stand at either end. One regex replaces fill, strip and test.
+READABLE_RAW_INTEGER = f"^{_EDGE}*[+-]?[0-9 ]+{_EDGE}*\\z"
 
 
 def codebook_map(codebook: Mapping) -> Column:
@@ -35,16 +43,22 @@ def is_readable_integer(code: Column) -> Column:
     return F.regexp_like(code, F.lit(READABLE_INTEGER))
 
 
+def is_readable_raw_integer(raw_slice: Column) -> Column:
+    """True when the raw slice, once filled and stripped, is a readable integer code."""
+    return F.regexp_like(raw_slice, F.lit(READABLE_RAW_INTEGER))
+
+
 def integer_value(code: Column) -> Column:
     """The integer a readable code stands for (``09``, ``+9`` and ``9`` give 9); else NULL."""
     return F.when(is_readable_integer(code), code.try_cast("int"))
 
 
-def label_for(code: Column, spec: Field, *, strict: bool = False) -> Column:
+def label_for(code: Column, spec: Field, *, strict: bool = False, readable: Column | None = None) -> Column:
     """The label expression of one coded field, following the field's decode rule.
 
     For integer fields an unreadable code gives NULL, or with ``strict`` an error that names
     the field and the code; callers that only decode valid lines never see either.
+    ``readable`` may pass a cheaper equivalent of the readability test.
     """
     if spec.rule is Rule.FULL_WIDTH:
         return F.when(F.length(code) == spec.width, lookup(code, spec.codebook)).otherwise(
@@ -53,6 +67,7 @@ def label_for(code: Column, spec: Field, *, strict: bool = False) -> Column:
     if spec.rule is Rule.TEXT:
         return lookup(code, spec.codebook)
     if spec.rule is Rule.INTEGER:
+        ok = is_readable_integer(code) if readable is None else readable
         value = lookup(code.try_cast("int"), spec.codebook)
         if strict:
             failure = F.raise_error(
@@ -60,6 +75,6 @@ def label_for(code: Column, spec: Field, *, strict: bool = False) -> Column:
                     F.lit(f"unreadable integer field {spec.label}: code '"), code, F.lit("'")
                 )
             )
-            return F.when(is_readable_integer(code), value).otherwise(failure)
-        return F.when(is_readable_integer(code), value)
+            return F.when(ok, value).otherwise(failure)
+        return F.when(ok, value)
     raise ValueError(f"field {spec.name} has no label")

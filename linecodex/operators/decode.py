@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import household_survey as hs
-from ..functions.codes import is_readable_integer, label_for
-from ..functions.text import field_code, zero_fill
+from ..functions.codes import is_readable_raw_integer, label_for
+from ..functions.text import field_code, slice_chars, zero_fill
 from ..layout import Layout
 
 
@@ -33,11 +33,17 @@ class LineDecoder:
     def label(self, name: str, *, strict: bool = False) -> Column:
         """The label of one coded field, by label column name."""
         spec = self.layout[name]
-        return label_for(self.code(spec.name), spec, strict=strict)
+        readable = self.readable(name) if spec.integer_rule else None
+        return label_for(self.code(spec.name), spec, strict=strict, readable=readable)
 
     def readable(self, name: str) -> Column:
-        """True when an integer-coded field can be read as a number."""
-        return is_readable_integer(self.code(self.layout[name].name))
+        """True when an integer-coded field can be read as a number.
+
+        Tested with one regex on the raw slice, which is equivalent to filling, stripping
+        and testing the code, and is the cheapest part of validating a line.
+        """
+        spec = self.layout[name]
+        return is_readable_raw_integer(slice_chars(self.line, spec.position, spec.width))
 
     def is_valid(self) -> Column:
         """True when every integer-coded field is readable."""

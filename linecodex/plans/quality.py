@@ -42,21 +42,19 @@ def line_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmapped_codes(lines: DataFrame) -> DataFrame:
     """Per coded field, every code whose label is Unknown or Invalid Format, with its line count.
 
-    Each valid line is turned into at most ten (field, code, label) rows, only for the
-    fields that found no label, so the shuffle carries the exceptions and not the lines.
+    Each valid line is decoded once, unpivoted into ten (field, code, label) rows and
+    filtered to the misses inside the same generated-code stage, so the shuffle carries
+    only the exceptions. Distinct line_ids are counted, so replays count once.
     """
-    d = LineDecoder("line")
+    names = [c for label in hs.LABEL_ORDER for c in (f"{label}_code", label)]
+    decoded = decode_lines(valid_lines(lines.select("line_id", "line")), names=names)
     entries = [
-        F.struct(F.lit(label).alias("field"), d.code(label).alias("code"), d.label(label).alias("label"))
+        F.struct(F.lit(label).alias("field"), F.col(f"{label}_code").alias("code"), F.col(label).alias("label"))
         for label in hs.LABEL_ORDER
     ]
-    misses = F.filter(F.array(*entries), lambda e: e["label"].isin(UNKNOWN, INVALID_FORMAT))
-    exploded = valid_lines(lines.select("line_id", "line")).select(
-        "line_id", F.explode(misses).alias("e")
-    )
-    return exploded.groupBy(
-        F.col("e.field").alias("field"), F.col("e.code").alias("code"), F.col("e.label").alias("label")
-    ).agg(F.count_distinct("line_id").alias("lines"))
+    cells = decoded.select("line_id", F.explode(F.array(*entries)).alias("e")).select("line_id", "e.*")
+    misses = cells.where(F.col("label").isin(UNKNOWN, INVALID_FORMAT))
+    return misses.groupBy("field", "code", "label").agg(F.count_distinct("line_id").alias("lines"))
 
 
 def unmapped_codes_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` with ``df``.
+    """Replace the table at ``path`` with ``df``, one file per task.
 
-    The rebalance hint lets adaptive execution split oversized and merge tiny output
-    partitions, so files stay a reasonable size whatever the input skew.
+    No shuffle is added: the jobs that write large tables have just shuffled by line_id,
+    which spreads rows evenly, and adaptive execution has merged small partitions.
     """
-    df.hint("rebalance").write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path)
 
 
 def write_csv_extract(df: DataFrame, path: str) -> None:
