@@ -190,8 +190,12 @@ def survey_report_from_cells(cells: DataFrame, k: int = 10) -> DataFrame:
     )
 
     def single(question: str, condition) -> DataFrame:
-        total = cells.where(condition).agg(
-            F.coalesce(F.sum(RESPONDER_COUNT), F.lit(0)).cast("bigint").alias(RESPONDER_COUNT)
+        # A conditional sum rather than a filter: a filter on the cell keys would be pushed
+        # below the cell aggregation and keep the branches from sharing its exchange.
+        total = cells.agg(
+            F.coalesce(F.sum(F.when(condition, F.col(RESPONDER_COUNT)).otherwise(0)), F.lit(0))
+            .cast("bigint")
+            .alias(RESPONDER_COUNT)
         )
         return total.select(
             F.lit(question).alias("question"), null.alias("label_1"), null.alias("label_2"), RESPONDER_COUNT
