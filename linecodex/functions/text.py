@@ -24,8 +24,17 @@ def zero_fill(line: Column) -> Column:
 
 
 def strip_whitespace(text: Column) -> Column:
-    """Remove leading and trailing Unicode whitespace (tab, CR, U+001C-U+001F, ...)."""
-    return F.trim(text, F.lit(WHITESPACE))
+    """Remove leading and trailing Unicode whitespace (tab, CR, U+001C-U+001F, ...).
+
+    Every whitespace character is either at most ``' '`` or beyond ASCII, so a text whose
+    first and last characters lie strictly between them has nothing to strip. That test is
+    two byte comparisons per end; the general trim, which allocates per character it
+    examines, runs only for the few texts that fail it.
+    """
+    first = F.substring(text, 1, 1)
+    last = F.substring(text, -1, 1)
+    may_strip = (first <= F.lit(" ")) | (first >= F.lit("\x7f")) | (last <= F.lit(" ")) | (last >= F.lit("\x7f"))
+    return F.when(may_strip, F.trim(text, F.lit(WHITESPACE))).otherwise(text)
 
 
 def slice_chars(line: Column, position: int, width: int) -> Column:

@@ -113,3 +113,21 @@ def test_empty_record_file_gives_zero_counts(spark, scratch):
     lines = read_records(spark, path).withColumn("line_id", F.monotonically_increasing_id())
     rows = decode_lines(valid_lines(lines), names=PHONE_LABELS)
     assert count_where(rows, phone_elsewhere_accepted_condition()).first()[0] == 0
+
+
+def test_decode_raw_files_matches_decoding_python_split_lines(spark, odd, scratch):
+    from linecodex.operators.decode import decode_lines, valid_lines
+    from sql_compare import normalized
+
+    files = spark.read.parquet(f"{odd}/raw_files.parquet")
+    out = run_decode_files(files, os.path.join(scratch, "odd_raw"))
+    got = spark.read.parquet(out.decoded)
+    split = [
+        (r["raw_file_id"], i + 1, line)
+        for r in files.collect()
+        for i, line in enumerate(brute_force_lines(bytes(r["body"])))
+    ]
+    lines = spark.createDataFrame(split, "raw_file_id long, line_no long, line string")
+    expected = decode_lines(valid_lines(lines), keys=("raw_file_id", "line_no"))
+    assert normalized(got.select(*expected.columns).collect()) == normalized(expected.collect())
+    assert got.count() + spark.read.parquet(out.quarantine).count() == len(split)
