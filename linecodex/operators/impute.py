@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .joins import lookup_join
@@ -34,12 +34,17 @@ class ModeModel:
 
 
 def _mode_table(train: DataFrame, keys: Sequence[str], target: str, id_col: str, min_support: int) -> DataFrame:
-    """Most common ``target`` per ``keys`` (ties to the smaller value), where support suffices."""
+    """Most common ``target`` per ``keys`` (ties to the smaller value), where support suffices.
+
+    Two aggregations, no window: counts per (keys, value), then per key the value with the
+    largest count, picked by ``min_by`` over (-count, value).
+    """
     counts = train.groupBy(*keys, target).agg(F.count_distinct(id_col).alias("n"))
-    order = Window.partitionBy(*keys).orderBy(F.col("n").desc(), F.col(target).asc())
-    total = Window.partitionBy(*keys)
-    ranked = counts.withColumn("r", F.row_number().over(order)).withColumn("support", F.sum("n").over(total))
-    return ranked.where((F.col("r") == 1) & (F.col("support") >= min_support)).select(*keys, target)
+    best = counts.groupBy(*keys).agg(
+        F.min_by(target, F.struct((-F.col("n")).alias("m"), F.col(target).alias("v"))).alias(target),
+        F.sum("n").alias("support"),
+    )
+    return best.where(F.col("support") >= min_support).select(*keys, target)
 
 
 def fit_modes(train: DataFrame, target: str, steps: Sequence[Step], *, id_col: str = "line_id") -> ModeModel:

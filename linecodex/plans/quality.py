@@ -10,7 +10,7 @@ from .. import household_survey as hs
 from ..layout import INVALID_FORMAT, UNKNOWN
 from ..operators.decode import LineDecoder, decode_lines, valid_lines
 from ..operators.dedup import one_row_per_key
-from ..operators.joins import lookup_join
+from ..operators.joins import BROADCAST_MAX_ROWS, lookup_join
 from ..sources import tables
 
 
@@ -104,20 +104,31 @@ def late_arrivals_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def period_mismatch_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid lines whose interview period differs from the survey month of their delivery."""
+    """Valid lines whose interview period differs from the survey month of their delivery.
+
+    Whether a line mismatches depends only on its (file_id, period) pair, and there are few
+    distinct pairs. So the pairs are found first (a small aggregate), only they meet the
+    manifest, and the lines are then filtered against the mismatching pairs, broadcast when
+    their count allows. Only mismatching lines are deduplicated.
+    """
     lines = tables.survey_lines(spark, tables_dir).where(F.col("file_id").isNotNull())
-    periods = one_row_per_key(
-        decode_lines(valid_lines(lines.select("line_id", "file_id", "line")), keys=("line_id", "file_id"),
-                     names=("time_of_interview",))
+    periods = decode_lines(
+        valid_lines(lines.select("line_id", "file_id", "line")),
+        keys=("line_id", "file_id"),
+        names=("time_of_interview",),
     )
+    pairs = periods.select("file_id", "time_of_interview").distinct()
     dated = lookup_join(
-        periods, tables.survey_files(spark, tables_dir), "file_id", ("survey_year", "survey_month"), how="inner"
+        pairs, tables.survey_files(spark, tables_dir), "file_id", ("survey_year", "survey_month"), how="inner"
     )
     survey_period = F.concat(
         F.col("survey_year").cast("string"), F.lit("/"), F.lpad(F.col("survey_month").cast("string"), 2, "0")
     )
-    return (
+    mismatched = (
         dated.withColumn("survey_period", survey_period)
         .where(F.col("time_of_interview") != F.col("survey_period"))
-        .select("line_id", "file_id", "time_of_interview", "survey_period")
+        .select("file_id", "time_of_interview", "survey_period")
     )
+    small = mismatched.count() <= BROADCAST_MAX_ROWS
+    hits = periods.join(F.broadcast(mismatched) if small else mismatched, ["file_id", "time_of_interview"])
+    return one_row_per_key(hits.select("line_id", "file_id", "time_of_interview", "survey_period"))
