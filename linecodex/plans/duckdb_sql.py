@@ -368,3 +368,28 @@ STREAM_PHONE_COUNTS_SQL = (
     + f"""SELECT count(CASE WHEN {_Q3} THEN 1 END) AS elsewhere_accepted,
   count(CASE WHEN {_Q4} THEN 1 END) AS declined FROM resp"""
 )
+
+HOUSEHOLD_ANSWERS_SQL = (
+    _RESP
+    + f""", hh AS (SELECT * FROM resp WHERE {_HH}),
+counts AS (
+  SELECT time_of_interview, full_household_identifier, 'family_income_range' AS answer, family_income_range AS label, count(*) AS n FROM hh GROUP BY ALL
+  UNION ALL SELECT time_of_interview, full_household_identifier, 'geo_div', geo_div, count(*) FROM hh GROUP BY ALL
+  UNION ALL SELECT time_of_interview, full_household_identifier, 'household_type', household_type, count(*) FROM hh GROUP BY ALL
+  UNION ALL SELECT time_of_interview, full_household_identifier, 'type_of_housing_unit', type_of_housing_unit, count(*) FROM hh GROUP BY ALL
+),
+best AS (
+  SELECT time_of_interview, full_household_identifier, answer, label FROM (
+    SELECT *, row_number() OVER (PARTITION BY time_of_interview, full_household_identifier, answer ORDER BY n DESC, label) AS r
+    FROM counts
+  ) WHERE r = 1
+)
+SELECT s.time_of_interview, s.full_household_identifier, s.persons,
+  max(CASE WHEN answer = 'family_income_range' THEN label END) AS family_income_range,
+  max(CASE WHEN answer = 'geo_div' THEN label END) AS geo_div,
+  max(CASE WHEN answer = 'household_type' THEN label END) AS household_type,
+  max(CASE WHEN answer = 'type_of_housing_unit' THEN label END) AS type_of_housing_unit
+FROM (SELECT time_of_interview, full_household_identifier, count(*) AS persons FROM hh GROUP BY ALL) s
+JOIN best b USING (time_of_interview, full_household_identifier)
+GROUP BY s.time_of_interview, s.full_household_identifier, s.persons"""
+)

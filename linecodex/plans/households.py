@@ -56,3 +56,34 @@ def household_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size(F.collect_set("geo_div")).cast("bigint").alias("division_labels"),
     )
     return labels.where((F.col("income_labels") > 1) | (F.col("division_labels") > 1))
+
+
+HOUSEHOLD_LEVEL = ("family_income_range", "geo_div", "household_type", "type_of_housing_unit")
+
+
+def household_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per household and period: its number of responders and, for each
+    household-level answer, the label its members give most often (ties to the smaller
+    label), the grain at which households are tabulated.
+
+    The lines are scanned once: each member is unpivoted into one (answer, label) row per
+    household-level answer, responders are counted per (household, answer, label), and per
+    household and answer the label with the largest count is picked by ``min_by`` over
+    (-count, label). Every line carries exactly one label per answer, so the counts of one
+    answer add up to the household's size. Only the blank id is left out, so no household
+    key is hot.
+    """
+    members = _members(spark, tables_dir, *HOUSEHOLD_LEVEL).where(has_household_id())
+    pairs = F.array(*[F.struct(F.lit(a).alias("answer"), F.col(a).alias("label")) for a in HOUSEHOLD_LEVEL])
+    cells = members.select(*HOUSEHOLD, "line_id", F.explode(pairs).alias("p")).select(
+        *HOUSEHOLD, "line_id", "p.answer", "p.label"
+    )
+    counts = cells.groupBy(*HOUSEHOLD, "answer", "label").agg(F.count_distinct("line_id").alias("n"))
+    best = counts.groupBy(*HOUSEHOLD, "answer").agg(
+        F.min_by("label", F.struct((-F.col("n")).alias("m"), F.col("label").alias("v"))).alias("label"),
+        F.sum("n").alias("persons"),
+    )
+    return best.groupBy(*HOUSEHOLD).agg(
+        F.max("persons").cast("bigint").alias("persons"),
+        *[F.max(F.when(F.col("answer") == a, F.col("label"))).alias(a) for a in HOUSEHOLD_LEVEL],
+    )

@@ -52,6 +52,7 @@ PAIRS = [
     (households.households_per_period, sql.HOUSEHOLDS_PER_PERIOD_SQL),
     (households.household_size_distribution, sql.HOUSEHOLD_SIZE_DISTRIBUTION_SQL),
     (households.household_conflicts, sql.HOUSEHOLD_CONFLICTS_SQL),
+    (households.household_answers, sql.HOUSEHOLD_ANSWERS_SQL),
     (manifest.count_by_survey_month, sql.COUNT_BY_SURVEY_MONTH_SQL),
     (manifest.income_by_survey_month, sql.INCOME_BY_SURVEY_MONTH_SQL),
     (quality.unmapped_codes_report, sql.UNMAPPED_CODES_REPORT_SQL),
