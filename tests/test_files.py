@@ -11,7 +11,7 @@ from linecodex.sources.text_files import read_records
 
 
 def brute_force_lines(body: bytes) -> list[str]:
-    """Reference splitting done in plain Python: one U+FFFD per invalid byte."""
+    """Brute-force splitting in plain Python: one U+FFFD per invalid byte."""
     text = body.decode("utf-8", errors="replace")
     if text.startswith("\ufeff"):
         text = text[1:]
@@ -35,6 +35,7 @@ def brute_force_lines(body: bytes) -> list[str]:
 
 REC1 = base_line()
 REC2 = with_fields((39, "16"))
+# File bodies made up for the tests, some deliberately corrupted (stray bytes, mixed endings).
 BODIES = {
     1: (REC1 + "\n" + REC2 + "\n").encode(),
     2: (REC1 + "\r\n" + REC2).encode(),

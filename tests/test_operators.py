@@ -12,6 +12,9 @@ from linecodex.operators.tabulate import frequency, top_k, top_k_per_group, with
 from linecodex.plans.tabulations import responders
 
 
+# All rows below are made up for the tests.
+
+
 @pytest.fixture
 def facts(spark):
     rows = [(1, 10), (2, 10), (3, None), (4, 20), (5, 99), (6, 10), (7, None)]

@@ -18,6 +18,7 @@ def test_clean_table_decodes_like_the_lenient_job(spark, tiny, scratch):
     assert normalized(strict.collect()) == normalized(records.decoded_records(lines).collect())
 
 
+# The undecodable lines below are made up for the tests.
 @pytest.mark.parametrize(
     "bad,message",
     [
