@@ -126,7 +126,8 @@ def export_sample_csv(spark: SparkSession, tables_dir: str, out_dir: str | None
 def labels_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded records with identifier, period and the ten labels, without codes or raw text."""
     lines = valid_lines(tables.survey_lines(spark, tables_dir).select("line_id", "line"))
-    return one_row_per_key(decode_lines(lines, names=hs.LABEL_COLUMNS))
+    # The raw line is narrower than the twelve labels: remove replays first, decode after.
+    return decode_lines(one_row_per_key(lines), names=hs.LABEL_COLUMNS)
 
 
 def decoded_view_sql(spark: SparkSession, tables_dir: str, view: str = "processed_data") -> DataFrame:
