@@ -48,11 +48,6 @@ def is_readable_raw_integer(raw_slice: Column) -> Column:
     return F.regexp_like(raw_slice, F.lit(READABLE_RAW_INTEGER))
 
 
-def integer_value(code: Column) -> Column:
-    """The integer a readable code stands for (``09``, ``+9`` and ``9`` give 9); else NULL."""
-    return F.when(is_readable_integer(code), code.try_cast("int"))
-
-
 def label_for(code: Column, spec: Field, *, strict: bool = False, readable: Column | None = None) -> Column:
     """The label expression of one coded field, following the field's decode rule.
 

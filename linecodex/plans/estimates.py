@@ -14,7 +14,6 @@ from ..operators.impute import Step, fit_modes, predict_modes
 from ..operators.sampling import bernoulli_by_key, hash_sample
 from ..sources import tables
 from .households import has_household_id
-from .records import _decoded
 
 #: Relative standard deviation of the distinct-count sketches.
 HOUSEHOLDS_RSD = 0.005
@@ -66,7 +65,7 @@ def sample_decoded_lines(
     """
     if seed is None:
         seed = random.SystemRandom().randrange(1 << 31)
-    return _decoded(hash_sample(_valid(spark, tables_dir), "line_id", fraction, seed))
+    return decode_lines(hash_sample(_valid(spark, tables_dir), "line_id", fraction, seed))
 
 
 # --- income band imputation -------------------------------------------------------------------

@@ -39,16 +39,12 @@ def _distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return one_row_per_key(tables.survey_lines(spark, tables_dir).select("line_id", "line"))
 
 
-def _decoded(lines: DataFrame, keys=("line_id",)) -> DataFrame:
-    return decode_lines(lines, keys=keys)
-
-
 # --- the decoded table and its quarantine -------------------------------------------------
 
 
 def decoded_records(lines: DataFrame) -> DataFrame:
     """line_id and the 23 decoded columns of every distinct valid line of ``lines``."""
-    return _decoded(one_row_per_key(valid_lines(lines.select("line_id", "line"))))
+    return decode_lines(one_row_per_key(valid_lines(lines.select("line_id", "line"))))
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
@@ -149,7 +145,7 @@ def _filtered_records(spark: SparkSession, tables_dir: str, condition) -> DataFr
         *[d.column(c) for c in PHONE_LABELS],
     )
     matching = tagged.where(condition).select("line_id", "line")
-    return _decoded(one_row_per_key(matching))
+    return decode_lines(one_row_per_key(matching))
 
 
 def filter_phone_elsewhere_accepted(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from linecodex.household_survey import BLANK_HOUSEHOLD_ID, FAMILY_INCOME_LABELS
+from linecodex.household_survey import FAMILY_INCOME_LABELS
 from linecodex.plans import estimates, records, tabulations
 from linecodex.plans.households import has_household_id
 
