@@ -22,20 +22,20 @@ def lookup_join(
 ) -> DataFrame:
     """Add ``columns`` of ``dimension`` (unique on ``key``) to ``rows`` by equal ``key``.
 
-    * Rows with a NULL key can match nothing. They bypass the join (and, for a left join,
-      get NULL columns), so a NULL key holding a large share of rows never lands in one
-      join task.
     * The dimension is counted first and broadcast only when it has at most
-      ``broadcast_max_rows`` rows; the whole join then runs map-side, untouched by skew.
-    * A larger dimension is joined by shuffle; adaptive execution splits a key that holds
-      an outsized share of ``rows`` across several tasks.
+      ``broadcast_max_rows`` rows; the whole join then runs map-side, untouched by skew,
+      and rows with a NULL key simply find no match.
+    * A larger dimension is joined by shuffle. Rows with a NULL key can match nothing, so
+      they bypass that join (a left join gives them NULL columns) and a NULL key holding a
+      large share of rows never lands in one join task. Adaptive execution splits a real
+      key that holds an outsized share of ``rows`` across several tasks.
     """
     if how not in ("left", "inner"):
         raise ValueError("how must be 'left' or 'inner'")
     dim = dimension.select(key, *columns)
-    keyed = rows.where(F.col(key).isNotNull())
-    small = dim.count() <= broadcast_max_rows
-    joined = keyed.join(F.broadcast(dim) if small else dim, on=key, how=how)
+    if dim.count() <= broadcast_max_rows:
+        return rows.join(F.broadcast(dim), on=key, how=how)
+    joined = rows.where(F.col(key).isNotNull()).join(dim, on=key, how=how)
     if how == "inner":
         return joined
     unkeyed = rows.where(F.col(key).isNull())
