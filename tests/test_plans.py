@@ -21,8 +21,27 @@ def test_scan_reads_only_the_columns_it_needs(spark, tiny):
     assert "ReadSchema: struct<line_id:bigint,line:string>" in text
 
 
-def test_report_scans_the_lines_once(spark, tiny):
-    df = tabulations.survey_report(spark, tiny)
+def final_plan(df) -> str:
     df.collect()
     text = df._jdf.queryExecution().executedPlan().toString()
-    assert text.count("FileScan parquet") == 1 or "ReusedExchange" in text
+    return text[text.find("Final Plan") : text.find("Initial Plan")]
+
+
+def test_report_scans_the_lines_once(spark, tiny):
+    text = final_plan(tabulations.survey_report(spark, tiny))
+    assert text.count("FileScan parquet") == 1
+    assert "ReusedExchange" in text
+
+
+def test_replays_collapse_before_the_shuffle(spark, tiny):
+    lines = spark.read.parquet(f"{tiny}/survey_lines.parquet")
+    text = final_plan(records.decoded_records(lines))
+    below_exchange = text[text.find("Exchange hashpartitioning") :]
+    assert "HashAggregate" in below_exchange and "SortAggregate" not in text
+
+
+def test_manifest_is_broadcast_after_a_size_check(spark, tiny):
+    from linecodex.plans import quality
+
+    text = final_plan(quality.period_mismatch_lines(spark, tiny))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
