@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import household_survey as hs
-from ..functions.codes import is_readable_raw_integer, label_for
-from ..functions.text import field_code, slice_chars, zero_fill
-from ..layout import Layout
+from ..functions.codes import is_readable_raw_integer, label_for, lookup
+from ..functions.text import field_code, slice_chars, strip_whitespace, zero_fill
+from ..layout import Layout, Rule
 
 
 class LineDecoder:
@@ -31,8 +31,22 @@ class LineDecoder:
         return field_code(self.line, spec.position, spec.width)
 
     def label(self, name: str, *, strict: bool = False) -> Column:
-        """The label of one coded field, by label column name."""
+        """The label of one coded field, by label column name.
+
+        Two shortcuts avoid the Unicode strip, the costliest step, without changing any
+        label: Spark's string-to-integer cast already trims ASCII whitespace and control
+        characters, so a readable integer field is cast straight from its filled slice and
+        stripped only when that cast fails (non-ASCII whitespace at an edge); and when every
+        key of a text codebook fills the whole field and has no whitespace at its ends, the
+        filled slice matches a key exactly when its stripped code does.
+        """
         spec = self.layout[name]
+        if spec.integer_rule and not strict:
+            filled = zero_fill(slice_chars(self.line, spec.position, spec.width))
+            value = F.coalesce(filled.try_cast("int"), strip_whitespace(filled).try_cast("int"))
+            return F.when(self.readable(name), lookup(value, spec.codebook))
+        if spec.rule is Rule.TEXT and all(len(k) == spec.width and k == k.strip() for k in spec.codebook):
+            return lookup(zero_fill(slice_chars(self.line, spec.position, spec.width)), spec.codebook)
         readable = self.readable(name) if spec.integer_rule else None
         return label_for(self.code(spec.name), spec, strict=strict, readable=readable)
 

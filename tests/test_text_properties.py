@@ -39,3 +39,27 @@ def test_codes_and_readability_match_python(spark, values):
         assert r["code"] == code, repr(text)
         assert r["stripped"] == text.strip(), repr(text)
         assert r["raw_ok"] == python_readable(code) == r["code_ok"], repr(text)
+
+
+LINE_ALPHABET = "0123456789+-.AB \t\r\x1c\x1f\x85\xa0　é"
+lines_text = st.lists(st.text(alphabet=LINE_ALPHABET, min_size=0, max_size=150), min_size=100, max_size=100)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(lines_text)
+def test_labels_equal_labels_of_stripped_codes(spark, values):
+    from linecodex import household_survey as hs
+    from linecodex.functions.codes import label_for
+    from linecodex.operators.decode import LineDecoder
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, line string")
+    d = LineDecoder("line")
+    fast = [d.label(name).alias(name) for name in hs.LABEL_ORDER]
+    slow = [
+        label_for(d.code(name), hs.LAYOUT[name], readable=d.readable(name) if hs.LAYOUT[name].integer_rule else None)
+        .alias("slow_" + name)
+        for name in hs.LABEL_ORDER
+    ]
+    for r in df.select("i", *fast, *slow).collect():
+        for name in hs.LABEL_ORDER:
+            assert r[name] == r["slow_" + name], (name, repr(values[r["i"]]))
