@@ -16,8 +16,12 @@ from ..session import ensure_checkpoint_dir
 from ..sources import tables
 from .households import has_household_id
 
-#: Relative standard deviation of the distinct-count sketches.
-HOUSEHOLDS_RSD = 0.005
+#: Household ids are split by hash into this many disjoint groups, each sketched separately.
+HOUSEHOLD_BUCKETS = 64
+#: Relative standard deviation of each group's sketch; the sum of 64 independent estimates
+#: has about an eighth of it, 0.5%.
+HOUSEHOLD_BUCKET_RSD = 0.04
+#: Relative standard deviation of the per-group sketches of the heavy-group estimate.
 GROUP_RSD = 0.01
 
 
@@ -28,12 +32,17 @@ def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_households(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct household identifiers (blank id left out).
 
-    Each task keeps one small sketch; only sketches are shuffled, never identifiers.
+    Identifiers are split by hash into disjoint groups, one small sketch per group and task;
+    only sketches are shuffled, and they are merged by as many tasks as there are groups
+    rather than all by one. The group estimates add up, and their independent errors
+    largely cancel.
     """
     rows = decode_lines(_valid(spark, tables_dir), names=("full_household_identifier",))
-    return rows.where(has_household_id()).agg(
-        F.approx_count_distinct("full_household_identifier", HOUSEHOLDS_RSD).cast("double").alias("households_estimate")
-    )
+    household = F.col("full_household_identifier")
+    groups = rows.where(has_household_id()).groupBy(
+        F.pmod(F.xxhash64(household), F.lit(HOUSEHOLD_BUCKETS)).alias("bucket")
+    ).agg(F.approx_count_distinct(household, HOUSEHOLD_BUCKET_RSD).alias("n"))
+    return groups.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("double").alias("households_estimate"))
 
 
 def approx_top_division_race(
