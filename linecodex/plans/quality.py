@@ -25,9 +25,26 @@ def replayed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_line_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Record texts carried by at least two distinct line_ids, compared exactly."""
-    lines = tables.survey_lines(spark, tables_dir)
-    counts = lines.groupBy("line").agg(F.count_distinct("line_id").alias("line_ids"))
+    """Record texts carried by at least two distinct line_ids, compared exactly.
+
+    Texts are first counted by a 96-bit fingerprint (two independent hashes), so the two
+    shuffles of the distinct count move 20-byte rows instead of whole lines. Fingerprints
+    held by two or more line_ids are the candidates; a collision can only add candidates,
+    never hide a repeated text. Only lines with a candidate fingerprint (broadcast when
+    their number allows) are then grouped by their actual text and counted exactly.
+    """
+    lines = tables.survey_lines(spark, tables_dir).select("line_id", "line")
+    fingerprint = [F.xxhash64("line").alias("h1"), F.hash("line").alias("h2")]
+    printed = lines.select("line_id", "line", *fingerprint)
+    candidates = (
+        printed.groupBy("h1", "h2")
+        .agg(F.count_distinct("line_id").alias("ids"))
+        .where(F.col("ids") >= 2)
+        .select("h1", "h2")
+    )
+    small = candidates.count() <= BROADCAST_MAX_ROWS
+    hits = printed.join(F.broadcast(candidates) if small else candidates, ["h1", "h2"], "left_semi")
+    counts = hits.groupBy("line").agg(F.count_distinct("line_id").alias("line_ids"))
     return counts.where(F.col("line_ids") >= 2)
 
 

@@ -97,3 +97,22 @@ def test_counts_do_not_depend_on_partitioning(spark, tiny):
     many = frequency(responders(lines.repartition(13), ["race"]), ["race"]).collect()
     assert normalized(one) == normalized(many)
     assert sum(r[1] for r in one) == responders(lines, ["race"]).select("line_id").distinct().count()
+
+
+def test_repeated_texts_with_a_hot_text_against_brute_force(spark, scratch):
+    import collections
+    import os
+
+    from linecodex.plans.quality import repeated_line_texts
+
+    rows = [(i, "") for i in range(300)]  # one text under a third of all line ids
+    rows += [(1000 + i, f"text {i % 250}") for i in range(600)]
+    rows += [(5000, "only once"), (5000, "only once"), (6000, "a\\r"), (6001, "a\\r"), (6002, "a")]
+    path = os.path.join(scratch, "t")
+    spark.createDataFrame(rows, "line_id long, line string").write.parquet(os.path.join(path, "survey_lines.parquet"))
+    ids = collections.defaultdict(set)
+    for line_id, line in rows:
+        ids[line].add(line_id)
+    expected = {line: len(v) for line, v in ids.items() if len(v) >= 2}
+    got = {r["line"]: r["line_ids"] for r in repeated_line_texts(spark, path).collect()}
+    assert got == expected
