@@ -17,6 +17,10 @@ Exactly-once output:
 
 A restart from the checkpoint resumes at the first batch not committed, with the
 deduplication state of the last committed batch.
+
+Streaming deduplication sends every row of a micro-batch to the task owning its line_id,
+without combining copies first, so copies of one heavily replayed line meet in one task.
+Their cost is bounded by the batch: cap it with ``max_files_per_trigger`` on the source.
 """
 
 from __future__ import annotations
