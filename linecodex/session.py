@@ -2,8 +2,9 @@
 
 Jobs that write (decoded tables, quarantines, CSV extracts, stream sinks and checkpoints)
 default to a fresh folder under the shared folder the cluster names in
-``spark.checkpoint.dir``, never a machine-local temporary folder: on a cluster every
-executor and a restarted driver must see the same files.
+``spark.checkpoint.dir``: on a cluster every executor and a restarted driver must see the
+same files. Only a local-mode session without that setting, whose tasks all run on one
+machine, gets a fresh temporary folder instead; a cluster session without it is an error.
 """
 
 from __future__ import annotations
