@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .joins import lookup_join
+from .joins import BROADCAST_MAX_ROWS, lookup_join
 
 
 @dataclass(frozen=True)
@@ -84,6 +84,6 @@ def predict_modes(model: ModeModel, rows: DataFrame, *, out: str) -> DataFrame:
 def _attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     if len(keys) == 1:
         return lookup_join(rows, table, keys[0], (name,))
-    # Composite keys: null-safe left join; the table is counted and broadcast when small.
-    small = table.count() <= 2_000_000
+    # Composite keys: the table is counted and broadcast when small.
+    small = table.count() <= BROADCAST_MAX_ROWS
     return rows.join(F.broadcast(table) if small else table, list(keys), "left")

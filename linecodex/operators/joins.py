@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 #: Largest dimension (in rows) that is broadcast to every task instead of shuffled.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -42,3 +44,14 @@ def lookup_join(
     for c in columns:
         unkeyed = unkeyed.withColumn(c, F.lit(None).cast(dim.schema[c].dataType))
     return joined.unionByName(unkeyed)
+
+
+def small_side(table: DataFrame, *, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``table``, computed once, and marked for broadcast when its row count allows.
+
+    For tables derived from large inputs (such as keys found by an aggregation): a reliable
+    checkpoint in the shared folder materializes it, so counting it and joining with it read
+    the same stored rows instead of computing the aggregation twice.
+    """
+    stored = materialize(table)
+    return F.broadcast(stored) if stored.count() <= broadcast_max_rows else stored

@@ -12,7 +12,7 @@ from ..layout import UNKNOWN
 from ..operators.decode import decode_lines, valid_lines
 from ..operators.impute import Step, fit_modes, predict_modes
 from ..operators.sampling import bernoulli_by_key, hash_sample
-from ..session import ensure_checkpoint_dir
+from ..session import materialize
 from ..sources import tables
 from .households import has_household_id
 
@@ -126,8 +126,7 @@ def impute_income_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     # Fitting reads these rows once per ladder step and size check; a reliable checkpoint in
     # the shared folder computes the decode and replay removal once and cuts the lineage.
-    ensure_checkpoint_dir(spark)
-    rows = income_rows(tables.survey_lines(spark, tables_dir)).checkpoint(eager=True)
+    rows = materialize(income_rows(tables.survey_lines(spark, tables_dir)))
     known = rows.where(F.col(INCOME).isin(*BANDS))
     unknown = rows.where(F.col(INCOME) == F.lit(UNKNOWN))
     return impute_income(fit_income_model(known), unknown).select("line_id", "imputed_income_range")

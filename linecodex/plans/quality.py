@@ -10,7 +10,7 @@ from .. import household_survey as hs
 from ..layout import INVALID_FORMAT, UNKNOWN
 from ..operators.decode import LineDecoder, decode_lines, valid_lines
 from ..operators.dedup import one_row_per_key
-from ..operators.joins import BROADCAST_MAX_ROWS, lookup_join
+from ..operators.joins import lookup_join, small_side
 from ..sources import tables
 
 
@@ -42,8 +42,7 @@ def repeated_line_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where(F.col("ids") >= 2)
         .select("h1", "h2")
     )
-    small = candidates.count() <= BROADCAST_MAX_ROWS
-    hits = printed.join(F.broadcast(candidates) if small else candidates, ["h1", "h2"], "left_semi")
+    hits = printed.join(small_side(candidates), ["h1", "h2"], "left_semi")
     counts = hits.groupBy("line").agg(F.count_distinct("line_id").alias("line_ids"))
     return counts.where(F.col("line_ids") >= 2)
 
@@ -146,6 +145,5 @@ def period_mismatch_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where(F.col("time_of_interview") != F.col("survey_period"))
         .select("file_id", "time_of_interview", "survey_period")
     )
-    small = mismatched.count() <= BROADCAST_MAX_ROWS
-    hits = periods.join(F.broadcast(mismatched) if small else mismatched, ["file_id", "time_of_interview"])
+    hits = periods.join(small_side(mismatched), ["file_id", "time_of_interview"])
     return one_row_per_key(hits.select("line_id", "file_id", "time_of_interview", "survey_period"))

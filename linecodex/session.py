@@ -13,7 +13,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -46,3 +47,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh, not yet existing folder for one run of ``job`` under the shared folder."""
     return os.path.join(shared_dir(spark), "linecodex", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored by a reliable checkpoint in the shared folder.
+
+    Kept in memory or on disk only while the checkpoint is written, so the plan runs once
+    (a bare eager checkpoint would run it twice: once to count, once to write).
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = held.checkpoint(eager=True)
+    held.unpersist()
+    return stored
