@@ -116,3 +116,16 @@ def test_repeated_texts_with_a_hot_text_against_brute_force(spark, scratch):
     expected = {line: len(v) for line, v in ids.items() if len(v) >= 2}
     got = {r["line"]: r["line_ids"] for r in repeated_line_texts(spark, path).collect()}
     assert got == expected
+
+
+def test_materialized_tables_keep_their_rows_and_join_alike(spark):
+    from linecodex.operators.joins import small_side
+    from linecodex.session import materialize
+
+    table = spark.range(0, 1000).selectExpr("id % 97 AS k", "id").groupBy("k").count()
+    stored = materialize(table)
+    assert sorted(stored.collect()) == sorted(table.collect())
+    facts = spark.range(0, 300).selectExpr("id % 120 AS k", "id")
+    for bound in (0, 10_000):
+        joined = facts.join(small_side(table, broadcast_max_rows=bound), "k", "left_semi")
+        assert joined.count() == facts.where("k < 97").count()
