@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .joins import BROADCAST_MAX_ROWS, lookup_join
+from .joins import BROADCAST_MAX_BYTES, lookup_join, table_bytes
 
 
 @dataclass(frozen=True)
@@ -85,5 +85,5 @@ def _attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], name: str) -
     if len(keys) == 1:
         return lookup_join(rows, table, keys[0], (name,))
     # Composite keys: the table is counted and broadcast when small.
-    small = table.count() <= BROADCAST_MAX_ROWS
+    small = table_bytes(table) <= BROADCAST_MAX_BYTES
     return rows.join(F.broadcast(table) if small else table, list(keys), "left")

@@ -26,16 +26,16 @@ def files(spark):
     return spark.createDataFrame([(10, 2017, 1), (20, 2018, 12), (30, 2016, 5)], "file_id long, y int, m int")
 
 
-@pytest.mark.parametrize("limit", [0, 10])
+@pytest.mark.parametrize("limit", [0, 1000])
 def test_lookup_join_same_rows_by_broadcast_or_shuffle(facts, files, limit):
-    left = lookup_join(facts, files, "file_id", ("y", "m"), broadcast_max_rows=limit)
+    left = lookup_join(facts, files, "file_id", ("y", "m"), broadcast_max_bytes=limit)
     got = normalized(left.select("id", "file_id", "y", "m").collect())
     expected = normalized(
         [(1, 10, 2017, 1), (2, 10, 2017, 1), (3, None, None, None), (4, 20, 2018, 12),
          (5, 99, None, None), (6, 10, 2017, 1), (7, None, None, None)]
     )
     assert got == expected
-    inner = lookup_join(facts, files, "file_id", ("y",), how="inner", broadcast_max_rows=limit)
+    inner = lookup_join(facts, files, "file_id", ("y",), how="inner", broadcast_max_bytes=limit)
     assert sorted(r["id"] for r in inner.collect()) == [1, 2, 4, 6]
 
 
@@ -43,8 +43,8 @@ def test_lookup_join_broadcasts_only_below_the_bound(facts, files):
     def plan(df):
         return df._jdf.queryExecution().executedPlan().toString()
 
-    assert "BroadcastHashJoin" in plan(lookup_join(facts, files, "file_id", ("y",), broadcast_max_rows=10))
-    shuffled = lookup_join(facts, files, "file_id", ("y",), broadcast_max_rows=0)
+    assert "BroadcastHashJoin" in plan(lookup_join(facts, files, "file_id", ("y",), broadcast_max_bytes=1000))
+    shuffled = lookup_join(facts, files, "file_id", ("y",), broadcast_max_bytes=0)
     shuffled.collect()
     assert "SortMergeJoin" in plan(shuffled) or "ShuffledHashJoin" in plan(shuffled)
 
@@ -127,5 +127,5 @@ def test_materialized_tables_keep_their_rows_and_join_alike(spark):
     assert sorted(stored.collect()) == sorted(table.collect())
     facts = spark.range(0, 300).selectExpr("id % 120 AS k", "id")
     for bound in (0, 10_000):
-        joined = facts.join(small_side(table, broadcast_max_rows=bound), "k", "left_semi")
+        joined = facts.join(small_side(table, broadcast_max_bytes=bound), "k", "left_semi")
         assert joined.count() == facts.where("k < 97").count()
