@@ -87,6 +87,26 @@ def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
 
 
+def _runs(rows: pd.DataFrame) -> pd.DataFrame:
+    """(doc, start, n) sorted by doc and start, with runs that touch or overlap put together."""
+    doc, start, n = (rows[c].to_numpy() for c in ("doc", "start", "n"))
+    if not len(doc):
+        return rows
+    first = np.ones(len(doc), bool)
+    first[1:] = (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + n[:-1])
+    end = np.maximum.reduceat(start + n, edges := np.flatnonzero(first))
+    return pd.DataFrame({"doc": doc[edges], "start": start[edges], "n": end - start[edges]})
+
+
+def _join_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        of = np.repeat(np.arange(len(batch)), batch["starts"].str.len())
+        joined = {c: np.concatenate([np.zeros(0, np.int64), *batch[c]]) for c in ("starts", "sizes")}
+        runs = _runs(pd.DataFrame({"doc": of, "start": joined["starts"], "n": joined["sizes"]}))
+        cuts = np.searchsorted(runs["doc"], np.arange(1, len(batch)))
+        yield batch.assign(starts=np.split(runs["start"].to_numpy(), cuts), sizes=np.split(runs["n"].to_numpy(), cuts))
+
+
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         parts: list[tuple[np.ndarray, ...]] = []
@@ -98,11 +118,11 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = pd.DataFrame(dict(zip(("name", "whole", "doc", "start", "n", "state"), map(np.concatenate, zip(*parts)))))
         found = found.sort_values(["doc", "start"], kind="stable")
         again = found.duplicated(["name", "whole"])
-        found["state"] = np.where(again, _REPEAT, found["state"])
-        # A known repeat needs no company: it may go to any task.
-        lone = mixed((found["doc"].to_numpy() * 1_000_003 + found["start"].to_numpy()).view(np.uint64)).view(np.int64)
-        found["name"] = np.where(again, lone, found["name"])
-        yield found
+        yield found[~again]
+        # Known repeats need no company: they may go to any task, as whole runs.
+        known = _runs(found.loc[again, ["doc", "start", "n"]])
+        name = mixed((known["doc"].to_numpy() * 1_000_003 + known["start"].to_numpy()).view(np.uint64))
+        yield known.assign(name=name.view(np.int64), whole=0, state=_REPEAT)[found.columns]
 
 
 def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -137,13 +157,12 @@ def _fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows: list[tuple] = []
         size = 0
-        seen: set[int] = set()
-        for doc, text, wanted in zip(batch["doc_id"], batch["text"], batch["wanted"]):
+        for doc, text, segment_names, places in zip(batch["doc_id"], batch["text"], batch["names"], batch["places"]):
             data = _bytes(text)
-            for segment in wanted:
-                start, n = segment["start"], segment["n"]
-                if not segment["crowded"]:
-                    rows.append((segment["name"], doc, start, n, data[start : start + n + LENGTH - 1].tobytes()))
+            for name, place in zip(segment_names.tolist(), places.tolist()):
+                start, n, crowded = place >> 21, (place >> 1) & 0xFFFFF, place & 1
+                if not crowded:
+                    rows.append((name, doc, start, n, data[start : start + n + LENGTH - 1].tobytes()))
                     size += n + LENGTH
                     continue
                 hashes = mixed(HashedBytes(data[start : start + n + LENGTH - 1]).all_of(LENGTH)).view(np.int64)
@@ -208,34 +227,36 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(doc, spans): for each document that repeats anything, runs (start, n) of windows that
-    also start earlier. A run covers the bytes from start to start + n + LENGTH - 1."""
+    """(doc_id, starts, sizes): for each document that repeats anything, its runs of windows that
+    also start earlier. A run of n windows covers n + LENGTH - 1 bytes."""
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("doc_id IS NOT NULL")
     segments = texts.mapInPandas(_cut, _SEGMENT).repartition("name")
     settled = materialize(segments.sortWithinPartitions("name", "whole", "doc", "start").mapInPandas(_settle, _SEGMENT))
     open_ = settled.where(F.col("state") != _REPEAT)
     crowds = small_side(open_.groupBy("name").count().where(F.col("count") > _CROWD).select("name", F.lit(True).alias("crowd")))
-    listed = F.struct("start", "n", "name", F.coalesce("crowd", F.lit(False)).alias("crowded"))
-    wanted = open_.join(crowds, "name", "left").groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(listed).alias("wanted"))
+    place = F.expr("(start << 21) | (n << 1) | int(crowd IS NOT NULL)")  # one number, to keep the lists short
+    wanted = open_.join(crowds, "name", "left").groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(F.struct("name", place.alias("place"))).alias("_w"))
+    wanted = wanted.select("doc_id", F.col("_w.name").alias("names"), F.col("_w.place").alias("places"))
     fetched = texts.join(small_side(wanted), "doc_id").mapInPandas(_fetch, "name long, doc long, start long, n long, data binary")
     dealt = fetched.repartition("name").sortWithinPartitions("name", "doc", "start")
     compared = dealt.mapInPandas(_compare, "doc long, start long, n long")
     both = settled.where(F.col("state") == _REPEAT).select("doc", "start", "n").union(compared)
-    return both.groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
+    spans = both.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "n"))).alias("_s"))
+    spans = spans.select(F.col("doc").alias("doc_id"), F.col("_s.start").alias("starts"), F.col("_s.n").alias("sizes"))
+    return spans.mapInPandas(_join_runs, "doc_id long, starts array<long>, sizes array<long>")
 
 
-def removed_bytes(size: int, spans: np.ndarray | None) -> np.ndarray:
+def removed_bytes(size: int, starts: np.ndarray | None, sizes: np.ndarray | None) -> np.ndarray:
     """Which bytes of a text of ``size`` bytes its runs of repeated windows cover."""
     edges = np.zeros(size + 1, np.int64)
-    if spans is not None:
-        starts, n = np.array([(s["start"], s["n"]) for s in spans], np.int64).T
+    if starts is not None:
         np.add.at(edges, starts, 1)
-        np.add.at(edges, starts + n + LENGTH - 1, -1)
+        np.add.at(edges, starts + sizes + LENGTH - 1, -1)
     return np.cumsum(edges[:-1]) > 0
 
 
 def _with_removed(docs: DataFrame, work: Callable, schema: str) -> DataFrame:
-    spans = small_side(repeated_spans(docs).withColumnRenamed("doc", "doc_id"))
+    spans = small_side(repeated_spans(docs))
     return docs.join(spans, "doc_id", "left").mapInPandas(work, schema)
 
 
@@ -246,9 +267,9 @@ def repeat_report(docs: DataFrame) -> DataFrame:
     def report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc, text, spans in zip(batch["doc_id"], batch["text"], batch["spans"]):
+            for doc, text, starts, sizes in zip(batch["doc_id"], batch["text"], batch["starts"], batch["sizes"]):
                 data = _bytes(text)
-                gone = removed_bytes(len(data), spans)
+                gone = removed_bytes(len(data), starts, sizes)
                 runs = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
                 rows.append((doc, len(data), int(gone.sum()), runs, hashlib.sha256(data[~gone].tobytes()).hexdigest()))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
@@ -257,10 +278,10 @@ def repeat_report(docs: DataFrame) -> DataFrame:
     return _with_removed(docs.select("doc_id", "text"), report, schema)
 
 
-def kept_text(text: str, spans: np.ndarray | None) -> str:
+def kept_text(text: str, starts: np.ndarray, sizes: np.ndarray) -> str:
     """``text`` without its repeated passages; a character goes only if all its bytes do."""
     data = _bytes(text)
-    gone = removed_bytes(len(data), spans)
+    gone = removed_bytes(len(data), starts, sizes)
     if gone.any():
         characters = np.flatnonzero((data & 0xC0) != 0x80)
         gone = np.repeat(np.logical_and.reduceat(gone, characters), np.diff(np.append(characters, len(data))))
@@ -274,8 +295,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [t if s is None else kept_text(t, s) for t, s in zip(batch["text"], batch["spans"])]
-            kept = [bool(t) or s is None for t, s in zip(texts, batch["spans"])]
+            runs = list(zip(batch["starts"], batch["sizes"]))
+            texts = [t if r[0] is None else kept_text(t, *r) for t, r in zip(batch["text"], runs)]
+            kept = [bool(t) or r[0] is None for t, r in zip(texts, runs)]
             yield batch.assign(text=texts)[names][kept]
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
