@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from ..sources.tables import read_table
-from . import decontamination, language, mixing, repeats, simhash, toxicity
+from . import decontamination, language, language_model, mixing, repeats, simhash, toxicity
 
 
 def held_out(parts: int, part: int) -> Column:
@@ -62,3 +62,10 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").withColumn("held_out", held_out(4, 2))
     network = language.fit_languages(docs.where("NOT held_out"))
     return language.predict_languages(docs, network, "held_out")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 probability of every document under a model of those that are not held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = language_model.fit_language_model(docs.where(~held_out(10, 0)))
+    return language_model.score_texts(docs, model, held_out(10, 0))
