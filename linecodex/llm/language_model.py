@@ -45,25 +45,27 @@ CLASS_SEATING, WORD_SEATING = (0.5, 5.0), (0.7, 10.0)
 SWEEPS, DISCARDED = 10, 4
 #: Bytes of text handled together, unless a single text is longer.
 _CHUNK = 1 << 20
+#: Different words that a task counts before it passes their counts on.
+_WORDS = 1 << 20
 _END = np.uint64(1)
 
 
 def tokens_of(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """(first text, text of each token, word hash, rare class), chunk by chunk; the end of a
     text has the hash 1 and the class 0."""
-    encoded = [(t or "").encode("utf-8", "surrogatepass").lower() for t in texts]
     first = 0
-    while first < len(encoded):
+    while first < len(texts):
         last, size = first, 0
-        while last < len(encoded) and (last == first or size + len(encoded[last]) < _CHUNK):
-            size += len(encoded[last]) + 1
+        while last < len(texts) and (last == first or size + len(texts[last] or "") < _CHUNK):
+            size += len(texts[last] or "")
             last += 1
-        data = np.frombuffer(b" " + b" ".join(encoded[first:last]) + b" ", np.uint8)
+        encoded = [(t or "").encode("utf-8", "surrogatepass").lower() for t in texts[first:last]]
+        data = np.frombuffer(b" " + b" ".join(encoded) + b" ", np.uint8)
         space = (data == 32) | ((data >= 9) & (data <= 13))
         starts, ends = np.flatnonzero(space[:-1] & ~space[1:]) + 1, np.flatnonzero(~space[:-1] & space[1:]) + 1
         words = mixed(HashedBytes(data).of(starts, ends - starts)) | np.uint64(2)
         letters = data[ends - 1].astype(np.int64) * 31 + np.where(ends - starts > 1, data[ends - 2], 0)
-        text_ends = np.cumsum([len(t) + 1 for t in encoded[first:last]])
+        text_ends = np.cumsum([len(t) + 1 for t in encoded])
         of = np.searchsorted(text_ends, starts, side="left")
         at = np.arange(len(starts)) + of
         n = len(starts) + last - first
@@ -165,12 +167,28 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, otherwise
     return np.where(keys[at] == wanted, values[at], otherwise)
 
 
+def _add_up(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """(words, kinds, n) with every word once."""
+    words, kinds, n = (np.concatenate(p) for p in zip(*parts))
+    order = np.argsort(words)
+    words = words[order]
+    first = np.flatnonzero(np.concatenate(([True], words[1:] != words[:-1])))
+    return words[first], kinds[order[first]], np.add.reduceat(n[order], first)
+
+
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    parts: list[tuple[np.ndarray, ...]] = []
     for batch in batches:
-        chunks = [(w, k) for _, _, w, k in tokens_of(list(batch["text"]))]
-        words, kinds = (np.concatenate(c) for c in zip(*chunks)) if chunks else (np.zeros(0, np.uint64), np.zeros(0, int))
-        found, first, n = np.unique(words, return_index=True, return_counts=True)
-        yield pd.DataFrame({"word": found.view(np.int64), "kind": kinds[first], "n": n})
+        for _, _, words, kinds in tokens_of(list(batch["text"])):
+            parts.append(_add_up([(words, kinds.astype(np.int32), np.ones(len(words), np.int64))]))
+            if sum(len(w) for w, _, _ in parts) > _WORDS:
+                parts = [_add_up(parts)]
+                if len(parts[0][0]) > _WORDS // 2:
+                    yield pd.DataFrame({"word": parts[0][0].view(np.int64), "kind": parts[0][1], "n": parts[0][2]})
+                    parts = []
+    if parts:
+        words, kinds, n = _add_up(parts)
+        yield pd.DataFrame({"word": words.view(np.int64), "kind": kinds, "n": n})
 
 
 def fit_language_model(docs: DataFrame, *, seed: int = 11) -> LanguageModel:

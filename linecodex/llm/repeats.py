@@ -36,15 +36,16 @@ from pyspark.sql import functions as F
 from ..operators.joins import small_side
 from ..session import materialize
 from .suffixes import HashedBytes, mixed, repeated
+from .text import in_parts
 
 LENGTH = 100
 ANCHOR = 32
 #: Windows looked at together; bounds the memory that a long text takes.
-_SLICE = 1 << 19
+_SLICE = 1 << 18
 #: Names shared by more segments than this are split by window.
 _CROWD = 2_000
 #: Bytes of segments sorted together.
-_SORTED_BYTES = 1 << 21
+_SORTED_BYTES = 1 << 19
 
 #: Segments are open until compared with others of their name, or known to repeat an earlier
 #: one. A looping segment may repeat itself and is always looked at closely.
@@ -108,7 +109,7 @@ def _join_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in in_parts(batches, 2048):
         parts: list[tuple[np.ndarray, ...]] = []
         for doc, text in zip(batch["doc_id"], batch["text"]):
             for names, whole, start, n, state in segments_of(_bytes(text)):
@@ -154,7 +155,7 @@ def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The bytes of the segments listed with each document."""
-    for batch in batches:
+    for batch in in_parts(batches):
         rows: list[tuple] = []
         size = 0
         for doc, text, segment_names, places in zip(batch["doc_id"], batch["text"], batch["names"], batch["places"]):
@@ -168,7 +169,7 @@ def _fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 hashes = mixed(HashedBytes(data[start : start + n + LENGTH - 1]).all_of(LENGTH)).view(np.int64)
                 rows += [(h, doc, start + i, 1, data[start + i : start + i + LENGTH].tobytes()) for i, h in enumerate(hashes.tolist())]
                 size += n * LENGTH
-            if size > 8 * _SORTED_BYTES:
+            if size > 4 * _SORTED_BYTES:
                 yield pd.DataFrame(rows, columns=["name", "doc", "start", "n", "data"])
                 rows, size = [], 0
         yield pd.DataFrame(rows, columns=["name", "doc", "start", "n", "data"])
@@ -265,7 +266,7 @@ def repeat_report(docs: DataFrame) -> DataFrame:
     kept_sha256 (of the bytes that are left)."""
 
     def report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             rows = []
             for doc, text, starts, sizes in zip(batch["doc_id"], batch["text"], batch["starts"], batch["sizes"]):
                 data = _bytes(text)
@@ -294,7 +295,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     names = docs.columns
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             runs = list(zip(batch["starts"], batch["sizes"]))
             texts = [t if r[0] is None else kept_text(t, *r) for t, r in zip(batch["text"], runs)]
             kept = [bool(t) or r[0] is None for t, r in zip(texts, runs)]

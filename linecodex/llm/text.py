@@ -6,6 +6,9 @@ A NULL text has no words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,3 +24,10 @@ def utf8_words(text: str | None) -> list[bytes]:
     """The words of ``text`` as UTF-8 bytes with A-Z lower-cased (other letters stay)."""
     # bytes.lower and bytes.split know ASCII only, which is the definition above.
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
+
+
+def in_parts(batches: Iterator[pd.DataFrame], rows: int = 512) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches``, a few at a time, which bounds what a task holds besides them."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start : start + rows]
