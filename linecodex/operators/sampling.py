@@ -7,40 +7,28 @@ result and neither ever shuffles the whole table when it does not have to.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
 from .dedup import one_row_per_key
 
-#: Number of hash buckets a sampling fraction is resolved to (fractions down to 1e-6).
-SAMPLE_BUCKETS = 1_000_000
-
 
-def first_distinct(
-    rows: DataFrame, n: int, *, candidate_limits: Sequence[int] = (1_000, 100_000)
-) -> DataFrame:
-    """Up to ``n`` rows that are pairwise distinct; which ones is open (a limit, not a sample).
+def first_distinct(rows: DataFrame, n: int, key: str = "line_id") -> DataFrame:
+    """Up to ``n`` rows with distinct ``key``; which ones is open (a limit, not a sample).
 
-    ``rows`` must hold only columns that replayed copies agree on. Distinct rows are first
-    looked for among the first ``k`` rows of the input: each task stops reading after ``k``
-    rows and nothing is shuffled but the candidates, which are checkpointed so that the
-    count and the result see the same rows. If the candidates hold fewer than ``n``
-    distinct rows, although the input has more than ``k`` rows, the next, larger ``k`` is
-    tried, and in the end all of the input is deduplicated, so the answer is always exact.
+    Rows are taken from the first partitions that have any. If some turn out to be copies,
+    the rows still missing are taken from those with other keys, until there are ``n`` or no
+    more are left. At most ``n`` rows are held at a time, and no more partitions are read
+    than it takes to find them.
     """
-    spark = rows.sparkSession
-    for k in candidate_limits:
-        if k < n:
-            continue
-        ensure_checkpoint_dir(spark)
-        candidates = rows.limit(k).checkpoint(eager=True)
-        found = one_row_per_key(candidates)
-        if found.count() >= n or candidates.count() < k:
-            return found.limit(n)
-    return one_row_per_key(rows).limit(n)
+    found: dict = {}
+    while len(found) < n:
+        others = rows.where(~F.col(key).isin(list(found))) if found else rows
+        taken = others.take(n - len(found))
+        found |= {row[key]: row for row in taken}
+        if not taken:
+            break
+    return rows.sparkSession.createDataFrame(list(found.values()), rows.schema)
 
 
 def bernoulli_by_key(key: Column, fraction: float, seed: int) -> Column:
@@ -52,9 +40,10 @@ def bernoulli_by_key(key: Column, fraction: float, seed: int) -> Column:
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
-    threshold = int(round(fraction * SAMPLE_BUCKETS))
-    bucket = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(SAMPLE_BUCKETS))
-    return bucket < F.lit(threshold)
+    if fraction == 1.0:
+        return F.lit(True)
+    # The hash is spread evenly over all signed 64-bit numbers.
+    return F.xxhash64(key, F.lit(seed)) < F.lit(int(fraction * 2**64) - 2**63)
 
 
 def hash_sample(rows: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:

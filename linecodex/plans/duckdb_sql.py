@@ -265,6 +265,13 @@ OUTCOME_BY_PERIOD_SQL = (
     + "SELECT time_of_interview, final_survey_outcome, count(*) AS responder_count FROM resp GROUP BY ALL"
 )
 
+RESPONSE_BY_PERIOD_SQL = (
+    _RESP
+    + "SELECT time_of_interview, count(*) AS responder_count, "
+    + "count(*) FILTER (final_survey_outcome_code IN ('001','003','005','006','201','203','204','205')) AS completed_count, "
+    + "completed_count / count(*) AS completed_share FROM resp GROUP BY time_of_interview"
+)
+
 _HH = "full_household_identifier <> '00000000000000000000'"
 
 HOUSEHOLDS_PER_PERIOD_SQL = (

@@ -22,7 +22,7 @@ from ..operators.decode import LineDecoder, decode_lines, invalid_lines, valid_l
 from ..operators.dedup import one_row_per_key
 from ..operators.joins import lookup_join
 from ..operators.sampling import first_distinct
-from ..session import new_output_dir
+from ..session import materialize, new_output_dir
 from ..sources import sinks, tables
 from .tabulations import (
     PHONE_LABELS,
@@ -258,18 +258,45 @@ def monthly_records(lines: DataFrame, files: DataFrame) -> DataFrame:
     return decode_lines(dated, keys=("line_id", "file_id", "survey_year", "survey_month"))
 
 
+MONTH = ("survey_year", "survey_month")
+#: How Spark names the folder of a partition whose column is NULL.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _replace_months(new: DataFrame, loaded: set[tuple[int, int]], arrived: DataFrame, path: str) -> None:
+    """Make ``new`` all that the table at ``path`` holds of the ``loaded`` months.
+
+    Lines without a month have no delivery that a load could replace as a whole; those stored
+    before stay unless their line_id has ``arrived`` again.
+    """
+    spark = new.sparkSession
+    stored = tables.read_written(spark, path, new.schema)
+    undated = stored.where(F.col("survey_year").isNull()).join(arrived, "line_id", "left_anti")
+    undated = materialize(undated)  # its partition is about to be replaced
+    held = {tuple(r) for r in stored.select(*MONTH).distinct().collect()} & (loaded | {(None, None)})
+    rows = new.unionByName(undated)
+    sinks.write_partitions(rows, path, MONTH)
+    # Partitions that get no row are not touched by that, so they are emptied one by one.
+    for values in held - {tuple(r) for r in rows.select(*MONTH).distinct().collect()} if held else ():
+        folders = [f"{c}={NO_VALUE if v is None else v}" for c, v in zip(MONTH, values)]
+        nothing = spark.createDataFrame([], new.drop(*MONTH).schema)
+        sinks.write_parquet(nothing, os.path.join(path, *folders))
+
+
 def load_months(lines: DataFrame, files: DataFrame, out_dir: str) -> DecodeOutput:
     """Load decoded lines into a table partitioned by survey year and month.
 
-    Only the months present in ``lines`` are replaced; other months stay as they were.
-    Invalid lines go to a quarantine partitioned the same way.
+    The months of the files that ``lines`` came in are replaced as a whole, in the decoded
+    table and in the quarantine, which is partitioned the same way; other months stay as they
+    were. Lines without a known file are merged by line_id.
     """
     out = DecodeOutput(os.path.join(out_dir, "decoded"), os.path.join(out_dir, "quarantine"))
-    sinks.write_partitions(monthly_records(lines, files), out.decoded, ("survey_year", "survey_month"))
-    bad = lookup_join(
-        quarantined_lines(lines), files, "file_id", ("survey_year", "survey_month")
-    )
-    sinks.write_partitions(bad, out.quarantine, ("survey_year", "survey_month"))
+    months = lookup_join(lines.select("file_id").distinct(), files, "file_id", MONTH, how="inner")
+    loaded = {tuple(r) for r in months.select(*MONTH).distinct().collect()}
+    arrived = lines.select("line_id").distinct()
+    _replace_months(monthly_records(lines, files), loaded, arrived, out.decoded)
+    bad = lookup_join(quarantined_lines(lines), files, "file_id", MONTH)
+    _replace_months(bad, loaded, arrived, out.quarantine)
     return out
 
 

@@ -158,6 +158,22 @@ def outcome_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frequency(rows, ["time_of_interview", "final_survey_outcome"])
 
 
+#: Outcome codes of a completed interview: complete, labor force part complete, or a partial
+#: interview that suffices.
+COMPLETED_OUTCOMES = ("001", "003", "005", "006", "201", "203", "204", "205")
+
+
+def response_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of completed interviews per interview period, to follow response rates."""
+    keys = ["time_of_interview", "final_survey_outcome_code"]
+    counts = frequency(_responders(spark, tables_dir, *keys), keys)
+    completed = F.when(F.col(keys[1]).isin(*COMPLETED_OUTCOMES), F.col(RESPONDER_COUNT)).otherwise(0)
+    found = counts.groupBy(keys[0]).agg(
+        F.sum(RESPONDER_COUNT).alias(RESPONDER_COUNT), F.sum(completed).alias("completed_count")
+    )
+    return found.withColumn("completed_share", F.col("completed_count") / F.col(RESPONDER_COUNT))
+
+
 # --- the standard report ----------------------------------------------------------------------
 
 REPORT_LABELS = ("family_income_range", "geo_div", "race", *PHONE_LABELS)

@@ -1,8 +1,8 @@
 """Read fixed-width record files straight from storage, one row per line.
 
 Spark's text source splits large files across tasks and ends lines at LF, CRLF or CR.
-Invalid UTF-8 bytes become U+FFFD, one per byte, so fixed-width offsets stay right, and a
-byte-order mark at the start of a line is dropped.
+Invalid UTF-8 bytes become U+FFFD, one per byte, so fixed-width offsets stay right. The source
+drops a byte-order mark at the start of a file; anywhere else it is an ordinary character.
 """
 
 from __future__ import annotations
@@ -10,11 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .raw_files import BYTE_ORDER_MARK
+from .raw_files import utf8_text
 
 
 def read_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row per line of the text files at ``path``: column ``line``; empty lines kept as ''."""
-    text = F.make_valid_utf8(F.col("value"))
-    line = F.when(text.startswith(BYTE_ORDER_MARK), F.substring(text, 2, 2**31 - 1)).otherwise(text)
-    return spark.read.text(path).select(line.alias("line"))
+    return spark.read.text(path).select(utf8_text(F.col("value").cast("binary")).alias("line"))

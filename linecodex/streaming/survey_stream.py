@@ -12,8 +12,8 @@ Exactly-once output:
   ``foreachBatch`` into a ``batch_id`` partition written with dynamic partition
   overwrite. A batch that is re-run after a failure (same id, same input, same state)
   replaces its own partition instead of adding a second copy;
-* running counts are small (bounded by the codebooks), so each batch rewrites the whole
-  count table.
+* running counts are small (bounded by the codebooks), so each batch writes the whole count
+  table under its own batch id. Readers take the newest one, and a complete copy always exists.
 
 A restart from the checkpoint resumes at the first batch not committed, with the
 deduplication state of the last committed batch.
@@ -37,6 +37,7 @@ from .. import household_survey as hs
 from ..operators.decode import decode_lines, invalid_lines, valid_lines
 from ..plans.tabulations import phone_access_declined_condition, phone_elsewhere_accepted_condition
 from ..sources import sinks
+from ..sources.tables import read_written
 
 BATCH_ID = "batch_id"
 
@@ -112,16 +113,21 @@ def start_decode(lines: DataFrame, out_dir: str, *, available_now: bool = False)
 
 def read_stream_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Rows written so far by a stream sink (empty before the first non-empty batch)."""
-    if not os.path.exists(path) and "://" not in path:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return read_written(spark, path, schema)
+
+
+def read_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest complete copy of a stream's running counts."""
+    copies = spark.read.parquet(os.path.join(out_dir, "counts"))
+    newest = copies.agg(F.max(BATCH_ID)).first()[0]
+    return copies.where(F.col(BATCH_ID) == F.lit(newest)).drop(BATCH_ID)
 
 
 def _start_counts(counts: DataFrame, name: str, out_dir: str, *, available_now: bool) -> StreamingQuery:
     table = os.path.join(out_dir, "counts")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_parquet(batch.coalesce(1), table)
+        sinks.write_parquet(batch.coalesce(1), os.path.join(table, f"{BATCH_ID}={batch_id}"))
 
     return _start(
         counts, name, os.path.join(out_dir, "_checkpoint"), write_batch, available_now=available_now,

@@ -73,3 +73,27 @@ def test_monthly_reload_replaces_only_loaded_months(spark, tiny, scratch):
     expected_month = records.monthly_records(subset, files).count()
     assert after[key] == expected_month < before[key]
     assert {k: v for k, v in after.items() if k != key} == {k: v for k, v in before.items() if k != key}
+
+
+def _load(spark, rows, out_dir):
+    # Made-up deliveries: file 1 of January 2017, file 2 of February.
+    files = spark.createDataFrame([(1, 2017, 1), (2, 2017, 2)], "file_id long, survey_year int, survey_month int")
+    schema = "line_id long, file_id long, line_no long, line string"
+    lines = spark.createDataFrame([(i, f, i, line) for i, f, line in rows], schema)
+    out = records.load_months(lines, files, out_dir)
+    read = lambda path: {(r["line_id"], r["survey_month"]) for r in spark.read.parquet(path).collect()}
+    return read(out.decoded), read(out.quarantine)
+
+
+def test_reload_leaves_no_stale_rows_and_loses_no_undated_line(spark, scratch):
+    from lines import base_line, with_fields
+
+    good, bad = base_line(), with_fields((39, " X"))
+    first = _load(spark, [(1, 1, good), (2, 1, bad), (3, 2, good), (4, None, good), (5, None, bad)], scratch)
+    assert first == ({(1, 1), (3, 2), (4, None)}, {(2, 1), (5, None)})
+    # January comes again without a bad line: its quarantine empties.
+    assert _load(spark, [(1, 1, good), (2, 1, good)], scratch) == ({(1, 1), (2, 1), (3, 2), (4, None)}, {(5, None)})
+    # February comes again with nothing but bad lines: its decoded rows go.
+    assert _load(spark, [(3, 2, bad)], scratch) == ({(1, 1), (2, 1), (4, None)}, {(3, 2), (5, None)})
+    # Another undated line joins the earlier ones; one of them turns up with its file.
+    assert _load(spark, [(6, None, good), (4, 2, good)], scratch) == ({(1, 1), (2, 1), (4, 2), (6, None)}, {(5, None)})

@@ -132,3 +132,28 @@ def test_decode_raw_files_matches_decoding_python_split_lines(spark, odd, scratc
     expected = decode_lines(valid_lines(lines), keys=("raw_file_id", "line_no"))
     assert normalized(got.select(*expected.columns).collect()) == normalized(expected.collect())
     assert got.count() + spark.read.parquet(out.quarantine).count() == len(split)
+
+
+def test_each_stray_byte_takes_one_position(spark):
+    # Bytes corrupted on purpose: sequences cut short, overlong and surrogate forms.
+    bodies = [
+        (1, b"a\xe2\x82b", ["a\ufffd\ufffdb"]),
+        (2, b"\xf0\x9f\x98", ["\ufffd" * 3]),
+        (3, b"\xed\xa0\x80\xc0\xaf\xc3\xa9", ["\ufffd" * 5 + "\u00e9"]),
+        (4, b"x\n\xe2\x80\xa8", ["x", "\u2028"]),
+        (5, b"x\n\xc2\x85", ["x", "\u0085"]),
+        (6, b"\xe9" + b"long " * 200_000 + b"\xff", ["\ufffd" + "long " * 200_000 + "\ufffd"]),
+    ]
+    files = spark.createDataFrame([b[:2] for b in bodies], "raw_file_id long, body binary")
+    got = {}
+    for r in file_lines(files).orderBy("raw_file_id", "line_no").collect():
+        got.setdefault(r["raw_file_id"], []).append(r["line"])
+    assert got == {b[0]: b[2] for b in bodies}
+
+
+def test_record_files_keep_marks_inside(spark, scratch):
+    # A byte-order mark at the start of the file and another one, as text, in a later line.
+    with open(os.path.join(scratch, "records.txt"), "wb") as f:
+        f.write("\ufeffone\n\ufefftwo\n".encode() + b"th\xe2\x82ree\n")
+    got = [r["line"] for r in read_records(spark, scratch).collect()]
+    assert got == ["one", "\ufefftwo", "th\ufffd\ufffdree"]

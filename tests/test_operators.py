@@ -70,11 +70,11 @@ def test_top_k_breaks_ties_by_keys(spark):
     assert shares[("a", "x")] == 0.5 and shares[("c", "z")] == 1.0
 
 
-def test_first_distinct_falls_back_to_full_deduplication(spark):
+def test_first_distinct_looks_past_copies(spark):
     hot = [(0, "same")] * 500
     rest = [(i, f"line {i}") for i in range(1, 150)]
     rows = spark.createDataFrame(hot + rest, "line_id long, line string").coalesce(1)
-    picked = first_distinct(rows, 100, candidate_limits=(120,))
+    picked = first_distinct(rows, 100)
     assert picked.count() == 100 and picked.distinct().count() == 100
     few = first_distinct(spark.createDataFrame([(1, "a"), (1, "a")], "line_id long, line string"), 100)
     assert few.count() == 1

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sql_compare import normalized
 from linecodex.plans import records, tabulations
+from linecodex.streaming import jobs
 from linecodex.streaming import survey_stream as ss
 
 
@@ -86,20 +87,33 @@ def test_running_counts_match_batch_counts(spark, tiny, landing, scratch):
     out = os.path.join(scratch, "income")
     q = ss.start_count_by_income(lines, out, available_now=True)
     q.awaitTermination()
-    got = spark.read.parquet(os.path.join(out, "counts"))
+    got = ss.read_counts(spark, out)
     expected = tabulations.count_by_income(spark, tiny)
     assert normalized(got.collect()) == normalized(expected.collect())
 
     out2 = os.path.join(scratch, "phones")
     q = ss.start_phone_counts(lines, out2, available_now=True)
     q.awaitTermination()
-    row = spark.read.parquet(os.path.join(out2, "counts")).first()
+    row = ss.read_counts(spark, out2).first()
     assert row["elsewhere_accepted"] == tabulations.phone_elsewhere_accepted(spark, tiny).first()[0]
     assert row["declined"] == tabulations.phone_access_declined(spark, tiny).first()[0]
 
     out3 = os.path.join(scratch, "rate")
     q = ss.start_landing_rate(lines, out3, available_now=True)
     q.awaitTermination()
-    rate = spark.read.parquet(os.path.join(out3, "counts"))
+    rate = ss.read_counts(spark, out3)
     total = spark.read.parquet(f"{tiny}/survey_lines.parquet").where(F.col("arrived_at").isNotNull())
     assert rate.agg(F.sum("lines")).first()[0] == total.select("line_id").distinct().count()
+
+
+def test_streams_read_a_table_of_several_part_files(spark, tiny, scratch):
+    lines = spark.read.parquet(f"{tiny}/survey_lines.parquet")
+    lines.repartition(5).write.parquet(os.path.join(scratch, "survey_lines.parquet"))
+    decoded = jobs.stream_decode_survey_lines(spark, scratch, max_files_per_trigger=2)
+    assert normalized(decoded.collect()) == normalized(records.decoded_records(lines).collect())
+    income = jobs.stream_count_by_income(spark, scratch, max_files_per_trigger=2)
+    assert normalized(income.collect()) == normalized(tabulations.count_by_income(spark, tiny).collect())
+    phones = jobs.stream_phone_counts(spark, scratch).first()
+    assert phones["declined"] == tabulations.phone_access_declined(spark, tiny).first()[0]
+    landed = lines.where("arrived_at IS NOT NULL").select("line_id").distinct().count()
+    assert jobs.stream_landing_rate(spark, scratch).agg(F.sum("lines")).first()[0] == landed
