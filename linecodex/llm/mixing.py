@@ -30,8 +30,8 @@ from .text import word_count
 WEIGHTS = (5, 2, 1)
 #: A source gives each document at most this many times.
 MAX_EPOCHS = 3
-#: Ranges of places per source; bounds the rows of every sort to a source's 65,536th part.
-RANGES = 1 << 16
+#: Ranges of places per source; bounds the rows of every sort to a source's 8,192nd part.
+RANGES = 1 << 13
 
 SIZE, SOURCE_SIZE, TARGET, TAKEN = "size", "source_size", "target", "taken"
 _PLACE, _RANGE, _SOURCE = "_place", "_range", "_source"

@@ -154,21 +154,31 @@ def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The bytes of the segments listed with each document."""
+    """The bytes of the segments listed with each document.
+
+    Crowded segments come window by window. Of equal ones among the documents at hand only the
+    first is sent; the others are known to repeat it and go without their bytes.
+    """
     for batch in in_parts(batches):
+        batch = batch.sort_values("doc_id")
+        seen: set[int] = set()
         rows: list[tuple] = []
         size = 0
         for doc, text, segment_names, places in zip(batch["doc_id"], batch["text"], batch["names"], batch["places"]):
             data = _bytes(text)
-            for name, place in zip(segment_names.tolist(), places.tolist()):
+            for place, name in sorted(zip(places.tolist(), segment_names.tolist())):
                 start, n, crowded = place >> 21, (place >> 1) & 0xFFFFF, place & 1
                 if not crowded:
                     rows.append((name, doc, start, n, data[start : start + n + LENGTH - 1].tobytes()))
                     size += n + LENGTH
                     continue
                 hashes = mixed(HashedBytes(data[start : start + n + LENGTH - 1]).all_of(LENGTH)).view(np.int64)
-                rows += [(h, doc, start + i, 1, data[start + i : start + i + LENGTH].tobytes()) for i, h in enumerate(hashes.tolist())]
-                size += n * LENGTH
+                again = np.array([h in seen or seen.add(h) is not None for h in hashes.tolist()], bool)
+                for i in np.flatnonzero(~again).tolist():
+                    rows.append((int(hashes[i]), doc, start + i, 1, data[start + i : start + i + LENGTH].tobytes()))
+                    size += LENGTH
+                edges = np.flatnonzero(np.diff(again.astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
+                rows += [(int(hashes[a] ^ np.int64(doc)), doc, start + a, b - a, None) for a, b in edges.tolist()]
             if size > 4 * _SORTED_BYTES:
                 yield pd.DataFrame(rows, columns=["name", "doc", "start", "n", "data"])
                 rows, size = [], 0
@@ -177,6 +187,10 @@ def _fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _repeats_among(rows: pd.DataFrame) -> pd.DataFrame:
     """The repeated windows in segments sorted by name, doc and start, as (doc, start, n)."""
+    known = rows.loc[rows["data"].isna(), ["doc", "start", "n"]]
+    rows = rows[rows["data"].notna()]
+    if rows.empty:
+        return known
     n = rows["n"].to_numpy()
     text = HashedBytes(np.frombuffer(b"".join(rows["data"]), np.uint8))
     begin = np.concatenate(([0], np.cumsum(n + LENGTH - 1)[:-1]))
@@ -198,13 +212,12 @@ def _repeats_among(rows: pd.DataFrame) -> pd.DataFrame:
     new[1:] = (np.diff(found) != 1) | (of[found[1:]] != of[found[:-1]])
     edges = np.flatnonzero(new)
     at = found[edges]
-    return pd.DataFrame(
-        {
-            "doc": rows["doc"].to_numpy()[of[at]],
-            "start": rows["start"].to_numpy()[of[at]] + inside[at],
-            "n": np.diff(np.append(edges, len(found))),
-        }
-    )
+    more = {
+        "doc": rows["doc"].to_numpy()[of[at]],
+        "start": rows["start"].to_numpy()[of[at]] + inside[at],
+        "n": np.diff(np.append(edges, len(found))),
+    }
+    return pd.concat([known, pd.DataFrame(more)])
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
