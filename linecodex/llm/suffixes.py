@@ -58,9 +58,13 @@ class HashedBytes:
 
     def precedes(self, a: np.ndarray, b: np.ndarray, limit: int, on_tie: np.ndarray) -> np.ndarray:
         """Whether the suffix at a sorts before that at b by its first ``limit`` bytes."""
-        common = self.common(a, b, limit)
-        at = np.minimum(common, limit - 1)
-        return np.where(common == limit, on_tie, self.data[a + at] < self.data[b + at])
+        found = on_tie.copy()
+        # Equal suffixes are common in repetitive text, and one comparison tells them.
+        differ = np.flatnonzero(self.of(a, limit) != self.of(b, limit))
+        a, b = a[differ], b[differ]
+        at = np.minimum(self.common(a, b, limit), limit - 1)
+        found[differ] = self.data[a + at] < self.data[b + at]
+        return found
 
 
 def sort_suffixes(text: HashedBytes, starts: np.ndarray, limit: int) -> np.ndarray:
