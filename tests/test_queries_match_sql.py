@@ -49,6 +49,7 @@ PAIRS = [
     (tabulations.income_share_by_division, sql.INCOME_SHARE_BY_DIVISION_SQL),
     (tabulations.top_race_per_division, sql.TOP_RACE_PER_DIVISION_SQL),
     (tabulations.outcome_by_period, sql.OUTCOME_BY_PERIOD_SQL),
+    (tabulations.response_by_period, sql.RESPONSE_BY_PERIOD_SQL),
     (households.households_per_period, sql.HOUSEHOLDS_PER_PERIOD_SQL),
     (households.household_size_distribution, sql.HOUSEHOLD_SIZE_DISTRIBUTION_SQL),
     (households.household_conflicts, sql.HOUSEHOLD_CONFLICTS_SQL),
