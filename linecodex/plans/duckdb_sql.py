@@ -400,3 +400,85 @@ FROM (SELECT time_of_interview, full_household_identifier, count(*) AS persons F
 JOIN best b USING (time_of_interview, full_household_identifier)
 GROUP BY s.time_of_interview, s.full_household_identifier, s.persons"""
 )
+
+ANONYMOUS_EXTRACT_SQL = (
+    _RESP
+    + """, s4 AS (SELECT *, count(*) OVER (PARTITION BY time_of_interview, geo_div, family_income_range, race) AS n4 FROM resp),
+s3 AS (SELECT *, count(*) OVER (PARTITION BY time_of_interview, geo_div, family_income_range) AS n FROM s4 WHERE n4 < 5),
+s2 AS (SELECT * EXCLUDE (n), count(*) OVER (PARTITION BY time_of_interview, geo_div) AS n FROM s3 WHERE n < 5),
+s1 AS (SELECT * EXCLUDE (n), count(*) OVER (PARTITION BY time_of_interview) AS n FROM s2 WHERE n < 5),
+released AS (
+  SELECT line_id, geo_div, family_income_range, race FROM s4 WHERE n4 >= 5
+  UNION ALL SELECT line_id, geo_div, family_income_range, NULL FROM s3 WHERE n >= 5
+  UNION ALL SELECT line_id, geo_div, NULL, NULL FROM s2 WHERE n >= 5
+  UNION ALL SELECT line_id, NULL, NULL, NULL FROM s1 WHERE n >= 5
+)
+SELECT line_id, resp.time_of_interview, released.geo_div, released.family_income_range, released.race,
+  has_telephone, has_telephone_reachable, is_telephone_acceptable
+FROM released JOIN resp USING (line_id)"""
+)
+
+_INCOME_ORDER = " ".join(f"WHEN '{label}' THEN {n}" for n, label in _INCOME)
+
+INCOME_BAND_MOVES_SQL = (
+    _RESP
+    + f""", counts AS (
+  SELECT full_household_identifier AS hh, time_of_interview AS period, family_income_range AS band, count(*) AS n
+  FROM resp
+  WHERE {_HH} AND family_income_range <> 'Unknown' AND regexp_full_match(time_of_interview, '[0-9]{{4}}/(0[1-9]|1[0-2])')
+  GROUP BY ALL
+),
+bands AS (
+  SELECT * FROM counts
+  QUALIFY row_number() OVER (PARTITION BY hh, period ORDER BY n DESC, CASE band {_INCOME_ORDER} END) = 1
+),
+moves AS (
+  SELECT band AS from_income_range, lead(band) OVER (PARTITION BY hh ORDER BY period) AS to_income_range FROM bands
+)
+SELECT from_income_range, to_income_range, count(*) AS moves,
+  count(*) / sum(count(*)) OVER (PARTITION BY from_income_range) AS share
+FROM moves WHERE to_income_range IS NOT NULL GROUP BY from_income_range, to_income_range"""
+)
+
+_FIELD_CODES = " UNION ALL ".join(
+    f"SELECT y, m, '{label}' AS field, {label}_code AS code FROM dated"
+    for label in ("final_survey_outcome", *_INTEGER_LABELS, "race")
+)
+
+CODE_DRIFT_BY_MONTH_SQL = (
+    _DISTINCT_ALL
+    + f""", dated AS (SELECT survey_year AS y, survey_month AS m, dl.* FROM dl JOIN survey_files USING (file_id)),
+months AS (
+  SELECT y, m, count(*) AS lines, lag(y) OVER w AS py, lag(m) OVER w AS pm
+  FROM dated GROUP BY y, m WINDOW w AS (ORDER BY y, m)
+),
+codes AS (SELECT y, m, field, code, count(*) AS n FROM ({_FIELD_CODES}) GROUP BY ALL),
+shares AS (SELECT codes.*, n / lines AS share FROM codes JOIN months USING (y, m)),
+books AS (SELECT DISTINCT field, code FROM codes)
+SELECT months.y AS survey_year, months.m AS survey_month, books.field, py AS previous_year, pm AS previous_month, lines,
+  sum(abs(coalesce(a.share, 0) - coalesce(b.share, 0))) / 2 AS distance,
+  count(*) FILTER (a.n > 0 AND b.n IS NULL) AS new_codes
+FROM months CROSS JOIN books
+LEFT JOIN shares a ON a.y = months.y AND a.m = months.m AND a.field = books.field AND a.code = books.code
+LEFT JOIN shares b ON b.y = py AND b.m = pm AND b.field = books.field AND b.code = books.code
+WHERE py IS NOT NULL GROUP BY ALL"""
+)
+
+RESTORE_FILE_IDS_SQL = (
+    _DISTINCT_ALL
+    + """, lost AS (
+  SELECT DISTINCT d.line_id, d.line_no, d.time_of_interview, l.arrived_at
+  FROM dl d JOIN survey_lines l USING (line_id) WHERE d.file_id IS NULL
+),
+fits AS (
+  SELECT o.line_id, o.line_no, f.file_id
+  FROM lost o JOIN survey_files f ON o.time_of_interview = f.survey_year || '/' || lpad(f.survey_month::VARCHAR, 2, '0')
+  WHERE (o.arrived_at IS NULL OR o.arrived_at BETWEEN f.delivered_at AND f.delivered_at + INTERVAL 24 HOURS)
+    AND NOT EXISTS (SELECT 1 FROM survey_lines l WHERE l.file_id = f.file_id AND l.line_no = o.line_no)
+    AND EXISTS (SELECT 1 FROM survey_lines l WHERE l.file_id = f.file_id AND l.line_no > o.line_no)
+),
+claimed AS (SELECT *, count(*) OVER (PARTITION BY file_id, line_no) AS claims FROM fits)
+SELECT lost.line_id, lost.line_no, count(file_id) AS candidates,
+  CASE WHEN count(file_id) = 1 AND max(claims) = 1 THEN max(file_id) END AS file_id
+FROM lost LEFT JOIN claimed USING (line_id) GROUP BY lost.line_id, lost.line_no"""
+)

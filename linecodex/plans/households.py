@@ -7,11 +7,12 @@ before any grouping, and it never becomes a hot key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..household_survey import BLANK_HOUSEHOLD_ID
+from ..household_survey import BLANK_HOUSEHOLD_ID, GEO_DIVISION_LABELS, FAMILY_INCOME_LABELS
 from ..operators.decode import decode_lines, valid_lines
+from ..operators.tabulate import frequency, with_share
 from ..sources import tables
 
 HOUSEHOLD = ("time_of_interview", "full_household_identifier")
@@ -44,16 +45,24 @@ def household_size_distribution(spark: SparkSession, tables_dir: str) -> DataFra
     return sizes.groupBy("persons").agg(F.count(F.lit(1)).alias("households"))
 
 
-def household_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Households whose members disagree on income band or division.
+def _place(label: str, book: dict[int, str]) -> Column:
+    """A label's place in its codebook, from 1; 0 for one that is not in it."""
+    return F.array_position(F.array(*[F.lit(v) for v in book.values()]), F.col(label)).cast("int")
 
-    Label sets are collected per household; they are bounded by the codebooks (at most 17
-    income and 10 division labels), and replays cannot enlarge them.
-    """
+
+def _distinct_labels(label: str, book: dict[int, str]) -> Column:
+    """Number of distinct labels in a group: each sets one bit of a number, which plain hash
+    aggregation can hold."""
+    bit = F.call_function("shiftleft", F.lit(1), _place(label, book))
+    return F.bit_count(F.bit_or(bit)).cast("bigint")
+
+
+def household_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Households whose members disagree on income band or division."""
     members = _members(spark, tables_dir, "family_income_range", "geo_div").where(has_household_id())
     labels = members.groupBy(*HOUSEHOLD).agg(
-        F.size(F.collect_set("family_income_range")).cast("bigint").alias("income_labels"),
-        F.size(F.collect_set("geo_div")).cast("bigint").alias("division_labels"),
+        _distinct_labels("family_income_range", FAMILY_INCOME_LABELS).alias("income_labels"),
+        _distinct_labels("geo_div", GEO_DIVISION_LABELS).alias("division_labels"),
     )
     return labels.where((F.col("income_labels") > 1) | (F.col("division_labels") > 1))
 
@@ -66,19 +75,15 @@ def household_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     household-level answer, the label its members give most often (ties to the smaller
     label), the grain at which households are tabulated.
 
-    The lines are scanned once: each member is unpivoted into one (answer, label) row per
-    household-level answer, responders are counted per (household, answer, label), and per
-    household and answer the label with the largest count is picked by ``min_by`` over
-    (-count, label). Every line carries exactly one label per answer, so the counts of one
-    answer add up to the household's size. Only the blank id is left out, so no household
-    key is hot.
+    Members are first counted per combination of the four answers, which leaves few rows of
+    any household, however large. These are dealt out by household once, and all further
+    steps stay in place.
     """
     members = _members(spark, tables_dir, *HOUSEHOLD_LEVEL).where(has_household_id())
+    combinations = frequency(members, [*HOUSEHOLD, *HOUSEHOLD_LEVEL], count_name="n").repartition(*HOUSEHOLD)
     pairs = F.array(*[F.struct(F.lit(a).alias("answer"), F.col(a).alias("label")) for a in HOUSEHOLD_LEVEL])
-    cells = members.select(*HOUSEHOLD, "line_id", F.explode(pairs).alias("p")).select(
-        *HOUSEHOLD, "line_id", "p.answer", "p.label"
-    )
-    counts = cells.groupBy(*HOUSEHOLD, "answer", "label").agg(F.count_distinct("line_id").alias("n"))
+    cells = combinations.select(*HOUSEHOLD, "n", F.inline(pairs))
+    counts = cells.groupBy(*HOUSEHOLD, "answer", "label").agg(F.sum("n").alias("n"))
     best = counts.groupBy(*HOUSEHOLD, "answer").agg(
         F.min_by("label", F.struct((-F.col("n")).alias("m"), F.col("label").alias("v"))).alias("label"),
         F.sum("n").alias("persons"),
@@ -87,3 +92,29 @@ def household_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("persons").cast("bigint").alias("persons"),
         *[F.max(F.when(F.col("answer") == a, F.col("label"))).alias(a) for a in HOUSEHOLD_LEVEL],
     )
+
+
+#: Interview periods that can be put in order of time.
+DATED = r"\A[0-9]{4}/(0[1-9]|1[0-2])\z"
+
+
+def income_band_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How households move between income bands from one interview to their next.
+
+    A household's band in a period is the one most of its lines carry (ties to the lowest).
+    Lines are counted per band before they are dealt out by household, so no household has
+    more rows than periods times bands.
+    """
+    period, household = HOUSEHOLD
+    members = _members(spark, tables_dir, "family_income_range").where(has_household_id())
+    members = members.withColumn("band", _place("family_income_range", FAMILY_INCOME_LABELS))
+    members = members.where((F.col("band") > 0) & F.col(period).rlike(DATED))
+    counts = frequency(members, [*HOUSEHOLD, "band"], count_name="n").repartition(household)
+    bands = counts.groupBy(*HOUSEHOLD).agg(F.min(F.struct((-F.col("n")).alias("m"), "band"))["band"].alias("band"))
+    later = F.lead("band").over(Window.partitionBy(household).orderBy(period))
+    moves = bands.select("band", later.alias("next")).where("next IS NOT NULL").groupBy("band", "next")
+    label = lambda c: F.element_at(F.array(*[F.lit(v) for v in FAMILY_INCOME_LABELS.values()]), F.col(c))
+    named = moves.agg(F.count("*").alias("moves")).select(
+        label("band").alias("from_income_range"), label("next").alias("to_income_range"), "moves"
+    )
+    return with_share(named, ["from_income_range"], "moves")

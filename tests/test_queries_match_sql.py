@@ -5,7 +5,7 @@ import pytest
 
 from sql_compare import diff
 from linecodex.plans import duckdb_sql as sql
-from linecodex.plans import households, manifest, quality, records, tabulations
+from linecodex.plans import households, manifest, quality, records, release, tabulations
 from linecodex.streaming import jobs as streams
 
 PAIRS = [
@@ -54,6 +54,10 @@ PAIRS = [
     (households.household_size_distribution, sql.HOUSEHOLD_SIZE_DISTRIBUTION_SQL),
     (households.household_conflicts, sql.HOUSEHOLD_CONFLICTS_SQL),
     (households.household_answers, sql.HOUSEHOLD_ANSWERS_SQL),
+    (households.income_band_moves, sql.INCOME_BAND_MOVES_SQL),
+    (release.anonymous_extract, sql.ANONYMOUS_EXTRACT_SQL),
+    (manifest.code_drift_by_month, sql.CODE_DRIFT_BY_MONTH_SQL),
+    (manifest.restore_file_ids, sql.RESTORE_FILE_IDS_SQL),
     (manifest.count_by_survey_month, sql.COUNT_BY_SURVEY_MONTH_SQL),
     (manifest.income_by_survey_month, sql.INCOME_BY_SURVEY_MONTH_SQL),
     (quality.unmapped_codes_report, sql.UNMAPPED_CODES_REPORT_SQL),
