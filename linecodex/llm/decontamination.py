@@ -32,8 +32,8 @@ from ..session import materialize
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Largest bit distance of the fingerprints of a window and an item that are compared exactly.
-#: Windows as similar as that differ in a tenth of their words at most, or 9 bits on average.
-MAX_BITS = 15
+#: Windows as similar as that differ in a ninth of their words at most, or 10 bits on average.
+MAX_BITS = 21
 
 
 def _words(text: str) -> Column:
@@ -62,9 +62,10 @@ def _simhash(words: str) -> Column:
 
 
 def _blocks(bits: str) -> Column:
-    """The hexadecimal digits of a fingerprint, each with its place: sixteen blocks."""
-    padded = F.lpad(bits, 16, "0")
-    return F.transform(F.sequence(F.lit(1), F.lit(MAX_BITS + 1)), lambda i: F.concat(i.cast("string"), F.lit(":"), F.substring(padded, i, F.lit(1))))
+    """The binary digits of a fingerprint in blocks of nearly equal length, each with its place."""
+    digits = F.lpad(F.conv(bits, 16, 2), 64, "0")
+    edges = [64 * i // (MAX_BITS + 1) for i in range(MAX_BITS + 2)]
+    return F.array(*[F.concat(F.lit(f"{a}:"), F.substring(digits, a + 1, b - a)) for a, b in zip(edges, edges[1:])])
 
 
 def _distance(a: str, b: str) -> Column:
@@ -125,4 +126,5 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    return docs.join(small_side(find_items(docs, items).select("doc_id").distinct()), "doc_id", "left_anti")
+    found = small_side(find_items(docs, items).select("doc_id").distinct())
+    return docs.join(found, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])

@@ -22,8 +22,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -211,11 +213,12 @@ def predict_languages(docs: DataFrame, net: ByteNetwork, *keep: str) -> DataFram
             best = int(total.argmax())
             yield (net.languages[best], float(total[best] / size)) if size else (UNDETERMINED, 0.0)
 
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pd.DataFrame(judge(list(batch["text"])), columns=["lang_pred", "score"], index=batch.index)
-            yield pd.concat([batch.drop(columns="text"), found], axis=1)
+            langs, scores = zip(*judge(batch["text"].to_pylist())) if len(batch) else ((), ())
+            found = batch.drop_columns(["text"]).append_column("lang_pred", pa.array(langs, pa.string()))
+            yield found.append_column("score", pa.array(scores, pa.float64()))
 
     rows = docs.select("doc_id", *keep, F.col("text").cast("string").alias("text"))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "text")
-    return rows.mapInPandas(predict, f"{fields}, lang_pred string, score double")
+    schema = StructType([f for f in rows.schema if f.name != "text"])
+    return rows.mapInArrow(predict, schema.add("lang_pred", "string").add("score", "double"))

@@ -30,8 +30,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..operators.joins import small_side
 from ..session import materialize
@@ -269,27 +271,37 @@ def removed_bytes(size: int, starts: np.ndarray | None, sizes: np.ndarray | None
     return np.cumsum(edges[:-1]) > 0
 
 
-def _with_removed(docs: DataFrame, work: Callable, schema: str) -> DataFrame:
-    spans = small_side(repeated_spans(docs))
-    return docs.join(spans, "doc_id", "left").mapInPandas(work, schema)
+def _with_removed(docs: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
+    """``work`` gets the columns of ``docs``, then each document's runs: starts and sizes.
+
+    Its batches are in Arrow's form, so that columns that only pass through keep their exact values.
+    """
+    spans = small_side(repeated_spans(docs).toDF("doc_id", "_starts", "_sizes"))
+    return docs.join(spans, "doc_id", "left").mapInArrow(work, schema)
+
+
+def _runs_of(batch: pa.RecordBatch) -> Iterator[tuple[str | None, np.ndarray | None, np.ndarray | None]]:
+    """(text, starts, sizes) of each row."""
+    return zip(batch["text"].to_pylist(), batch.column(-2).to_pandas(), batch.column(-1).to_pandas())
 
 
 def repeat_report(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, n_bytes, n_removed, n_spans (runs of removed bytes) and
     kept_sha256 (of the bytes that are left)."""
+    columns = ["n_bytes", "n_removed", "n_spans", "kept_sha256"]
 
-    def report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches):
             rows = []
-            for doc, text, starts, sizes in zip(batch["doc_id"], batch["text"], batch["starts"], batch["sizes"]):
+            for text, starts, sizes in _runs_of(batch):
                 data = _bytes(text)
                 gone = removed_bytes(len(data), starts, sizes)
                 runs = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
-                rows.append((doc, len(data), int(gone.sum()), runs, hashlib.sha256(data[~gone].tobytes()).hexdigest()))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+                rows.append((len(data), int(gone.sum()), runs, hashlib.sha256(data[~gone].tobytes()).hexdigest()))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, zip(*rows))], names=["doc_id", *columns])
 
-    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    return _with_removed(docs.select("doc_id", "text"), report, schema)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return _with_removed(rows, report, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
 def kept_text(text: str, starts: np.ndarray, sizes: np.ndarray) -> str:
@@ -305,14 +317,15 @@ def kept_text(text: str, starts: np.ndarray, sizes: np.ndarray) -> str:
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut out of the texts; documents that consist of nothing
     else are left out."""
-    names = docs.columns
+    names = ["doc_id", *(c for c in docs.columns if c != "doc_id")]
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches):
-            runs = list(zip(batch["starts"], batch["sizes"]))
-            texts = [t if r[0] is None else kept_text(t, *r) for t, r in zip(batch["text"], runs)]
-            kept = [bool(t) or r[0] is None for t, r in zip(texts, runs)]
-            yield batch.assign(text=texts)[names][kept]
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return _with_removed(docs, cut, schema)
+            texts = [t if starts is None else kept_text(t, starts, sizes) for t, starts, sizes in _runs_of(batch)]
+            kept = [bool(t) or not repeats for t, repeats in zip(texts, batch.column(-1).is_valid().to_pylist())]
+            whole = batch.select(range(len(names)))
+            at = names.index("text")
+            yield whole.set_column(at, "text", pa.array(texts, whole.column(at).type)).filter(pa.array(kept))
+
+    schema = StructType([docs.schema[c] for c in names])
+    return _with_removed(docs.select(*[f"`{c}`" for c in names]), cut, schema).select(*[f"`{c}`" for c in docs.columns])

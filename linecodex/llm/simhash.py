@@ -178,4 +178,4 @@ def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
     their group; rows without a doc_id stay."""
     found = near_duplicates(docs, **options)
     extra = materialize(found.where("doc_id != component_id").select("doc_id").distinct())
-    return docs.join(extra, "doc_id", "left_anti")
+    return docs.join(extra, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])

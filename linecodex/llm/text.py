@@ -7,11 +7,15 @@ A NULL text has no words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import TypeVar
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Batch = TypeVar("Batch", pd.DataFrame, pa.RecordBatch)
+
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
@@ -26,8 +30,8 @@ def utf8_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-def in_parts(batches: Iterator[pd.DataFrame], rows: int = 512) -> Iterator[pd.DataFrame]:
+def in_parts(batches: Iterator[Batch], rows: int = 512) -> Iterator[Batch]:
     """The rows of ``batches``, a few at a time, which bounds what a task holds besides them."""
     for batch in batches:
         for start in range(0, len(batch), rows):
-            yield batch.iloc[start : start + rows]
+            yield batch[start : start + rows]

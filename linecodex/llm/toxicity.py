@@ -23,8 +23,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: Labelled texts that are learned from, at most about so many, picked by a hash of their ids.
 MAX_TEXTS = 16_000
@@ -187,28 +189,33 @@ def fit_toxicity(labelled: DataFrame, *, max_texts: int = MAX_TEXTS, seed: int =
     return ToxicityModel(terms, weights, bias)
 
 
+def _scores(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Each batch with the scores of its texts, before they are squeezed between 0 and 1.
+
+    Batches stay in Arrow's form, so that columns that only pass through keep their exact values.
+    """
+    features = Features(model.terms)
+    for batch in batches:
+        yield batch, np.array([model.bias + model.weights[features(t)].sum() for t in batch["text"].to_pylist()], np.float64)
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with the column ``score`` (0 to 1) in place of ``text``; whole texts count."""
 
-    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        features = Features(model.terms)
-        for batch in batches:
-            found = np.array([model.bias + model.weights[features(t)].sum() for t in batch["text"]])
-            yield batch.drop(columns="text").assign(score=1 / (1 + np.exp(-np.clip(found, -30, 30))))
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, found in _scores(batches, model):
+            score = 1 / (1 + np.exp(-np.clip(found, -30, 30)))
+            yield batch.drop_columns(["text"]).append_column("score", pa.array(score))
 
     rows = docs.drop("score").withColumn("text", F.col("text").cast("string"))
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "text"]
-    return rows.mapInPandas(judge, ", ".join([*fields, "score double"]))
+    return rows.mapInArrow(judge, StructType([f for f in rows.schema if f.name != "text"]).add("score", "double"))
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` without the texts that count as toxic."""
 
-    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        features, least = Features(model.terms), np.log(THRESHOLD / (1 - THRESHOLD))
-        for batch in batches:
-            scores = np.array([model.bias + model.weights[features(t)].sum() for t in batch["text"]])
-            yield batch[scores < least]
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, found in _scores(batches, model):
+            yield batch.filter(pa.array(found < np.log(THRESHOLD / (1 - THRESHOLD))))
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInPandas(keep, schema)
+    return docs.mapInArrow(keep, docs.schema)
