@@ -1,23 +1,21 @@
 """Score texts with a hierarchical Pitman-Yor language model.
 
 A text is a sequence of lower-case words and one end. Its probability is a product over its
-tokens, each in two steps:
-
-* the class of the token given the class of the token before it. The ``FREQUENT`` most common
-  words are classes of their own, so for them this is a bigram model; other words form
-  ``RARE`` classes by their last two letters. Every preceding class is a restaurant of its own,
-  and all of these share one parent restaurant;
-* a rare word given its class: one restaurant per class, whose parent spreads half of its mass
-  evenly over the known words and keeps half for words never seen.
+tokens, each given the token before it (the end, for the first one). Every preceding word is a
+restaurant of its own, whose dishes are the words that follow it. All of these restaurants share
+one parent, and the parent's own base spreads half of its mass evenly over the known words and
+keeps half for words never seen.
 
 Customers (the counted tokens) are seated at tables by Gibbs sampling: in each sweep every
 dish's customers are seated anew, given all others; a customer opens a new table in proportion
-to what the parent gives the dish, and each table is a customer of the parent. Predictive
-probabilities are averaged over the sweeps after the first ones.
+to what the parent gives the dish, and each table is a customer of the parent. Tables are
+averaged over the sweeps after the first ones. The parent is seated anew after each round of
+sweeps, from the tables of all restaurants.
 
-The counts cover all training texts. What the driver and the tasks hold has a fixed bound: the
-counts between classes, how many words of a class occur how often, and the ``CACHED`` most
-common words with their counts. Tokens of all other words look their counts up by a join.
+Words, pairs of words and tables are counted, seated and looked up in Spark, so the model grows
+with the texts. Restaurants with many dishes are split by dish: each piece takes the other pieces
+to have as many tables a dish as itself. Tasks hold only the most common words and pairs, up to
+a fixed number; all others are looked up by joins.
 
 Defined cases: a NULL or empty text is just an end; rows that repeat a doc_id are scored as
 one document, their tokens and scores added up; with nothing to learn from, all words are
@@ -37,22 +35,25 @@ from pyspark.sql import functions as F
 from ..session import materialize
 from .suffixes import HashedBytes, mixed
 
-FREQUENT, RARE = 960, 63
-CLASSES = 1 + FREQUENT + RARE  # class 0 is the end of a text
-CACHED = 1 << 19
-#: Discount and concentration of the restaurants of classes, and of words within a class.
-CLASS_SEATING, WORD_SEATING = (0.5, 5.0), (0.7, 10.0)
+#: The most common words and pairs of words that every task holds.
+CACHED, CACHED_PAIRS = 1 << 19, 1 << 20
+#: Discount and concentration of all restaurants.
+DISCOUNT, STRENGTH = 0.7, 10.0
 SWEEPS, DISCARDED = 10, 4
+#: How often all restaurants are seated with a new parent.
+ROUNDS = 2
+#: Dishes of one restaurant that are seated together.
+_PIECE = 1 << 13
 #: Bytes of text handled together, unless a single text is longer.
 _CHUNK = 1 << 20
-#: Different words that a task counts before it passes their counts on.
-_WORDS = 1 << 20
+#: Tokens that a task counts before it passes their counts on.
+_TOKENS = 1 << 22
 _END = np.uint64(1)
 
 
-def tokens_of(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """(first text, text of each token, word hash, rare class), chunk by chunk; the end of a
-    text has the hash 1 and the class 0."""
+def tokens_of(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first text, text of each token, word hash), chunk by chunk; the end of a text has the
+    hash 1."""
     first = 0
     while first < len(texts):
         last, size = first, 0
@@ -63,22 +64,50 @@ def tokens_of(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.nda
         data = np.frombuffer(b" " + b" ".join(encoded) + b" ", np.uint8)
         space = (data == 32) | ((data >= 9) & (data <= 13))
         starts, ends = np.flatnonzero(space[:-1] & ~space[1:]) + 1, np.flatnonzero(~space[:-1] & space[1:]) + 1
-        words = mixed(HashedBytes(data).of(starts, ends - starts)) | np.uint64(2)
-        letters = data[ends - 1].astype(np.int64) * 31 + np.where(ends - starts > 1, data[ends - 2], 0)
         text_ends = np.cumsum([len(t) + 1 for t in encoded])
-        of = np.searchsorted(text_ends, starts, side="left")
-        at = np.arange(len(starts)) + of
+        in_text = np.searchsorted(text_ends, starts, side="left")
+        at = np.arange(len(starts)) + in_text
         n = len(starts) + last - first
-        found = np.full(n, _END), np.zeros(n, np.int64), np.zeros(n, np.int64)
-        found[0][at], found[1][at] = words, 1 + FREQUENT + letters % RARE
-        found[2][at] = of
-        closing = np.bincount(of, minlength=last - first).cumsum() + np.arange(last - first)
-        found[2][closing] = np.arange(last - first)
-        yield first, found[2], found[0], found[1]
+        words, of = np.full(n, _END), np.zeros(n, np.int64)
+        words[at] = mixed(HashedBytes(data).of(starts, ends - starts)) | np.uint64(2)
+        of[at] = in_text
+        closing = np.bincount(in_text, minlength=last - first).cumsum() + np.arange(last - first)
+        of[closing] = np.arange(last - first)
+        yield first, of, words
         first = last
 
 
-def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
+def _before(words: np.ndarray) -> np.ndarray:
+    return np.concatenate(([_END], words[:-1]))
+
+
+def _pair(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mixed(before * np.uint64(0x9E3779B97F4A7C15) + words)
+
+
+def _count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counted() -> pd.DataFrame:
+        before, words = (np.concatenate(p) for p in zip(*held))
+        key = _pair(before, words)
+        order = np.argsort(key)
+        key = key[order]
+        edges = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+        at = order[edges]
+        n = np.diff(np.append(edges, len(key)))
+        return pd.DataFrame({"before": before[at].view(np.int64), "word": words[at].view(np.int64), "n": n})
+
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    for batch in batches:
+        for _, _, words in tokens_of(list(batch["text"])):
+            held.append((_before(words), words))
+            if sum(len(w) for _, w in held) > _TOKENS:
+                yield counted()
+                held = []
+    if held:
+        yield counted()
+
+
+def seat(customers: np.ndarray, new_table: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Number of tables that each dish's customers take, seated one after the other.
 
     ``new_table`` weighs opening a table against joining one of the n - discount * tables. From
@@ -90,202 +119,222 @@ def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, random:
         n, t = seated[active], tables[active]
         group = np.minimum(np.maximum(1, n // 8), customers[active] - n)
         weight = new_table[active]
-        opened = random.binomial(group, weight / (weight + n - discount * t))
+        chance = weight / (weight + n - DISCOUNT * t)
+        opened = (random.random(len(active)) < chance).astype(np.int64)
+        several = np.flatnonzero(group > 1)
+        opened[several] = random.binomial(group[several], chance[several])
         tables[active], seated[active] = t + opened, n + group
         active = active[seated[active] < customers[active]]
     return tables
 
 
-def class_probabilities(counts: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """P(class | class before), from the counts between classes."""
-    discount, strength = CLASS_SEATING
-    before, after = np.nonzero(counts)
-    customers, total = counts[before, after], counts.sum(axis=1)
-    parent = np.full(len(counts), 1 / len(counts))
-    tables = np.ones_like(customers)
-    average = np.zeros(counts.shape)
+def _sweep(rows: pd.DataFrame) -> pd.DataFrame:
+    """Seat the dishes of whole pieces of restaurants, given in order."""
+    before, piece, n, parent, ones, many = (rows[c].to_numpy() for c in ("before", "piece", "n", "parent", "ones", "many"))
+    new = np.concatenate(([True], (before[1:] != before[:-1]) | (piece[1:] != piece[:-1])))
+    first, room = np.flatnonzero(new), np.cumsum(new) - 1
+    share = many[first] / np.bincount(room)
+    random = np.random.default_rng(rows["word"].to_numpy()[:1].view(np.uint64))
+    tables, mean = np.ones(len(rows), np.int64), np.zeros(len(rows))
     for sweep in range(SWEEPS):
-        per_room = np.bincount(before, tables, len(counts))
-        tables = seat(customers, (strength + discount * per_room)[before] * parent[after], discount, random)
-        per_room = np.bincount(before, tables, len(counts))
-        sent = np.bincount(after, tables, len(counts)).astype(np.int64)
-        upper = seat(sent, np.full(len(sent), strength / len(sent)), discount, random)
-        parent = (sent - discount * upper + (strength + discount * upper.sum()) / len(sent)) / (strength + sent.sum())
+        in_room = ones[first] + share * np.bincount(room, tables)
+        tables = seat(n, (STRENGTH + DISCOUNT * in_room)[room] * parent, random)
         if sweep >= DISCARDED:
-            left = (strength + discount * per_room)[:, None] * parent
-            left[before, after] += customers - discount * tables
-            average += left / (strength + total)[:, None]
-    return average / (SWEEPS - DISCARDED)
+            mean += tables / (SWEEPS - DISCARDED)
+    return pd.DataFrame({"before": before, "word": rows["word"].to_numpy(), "n": n, "tables": tables, "mean": mean})
 
 
-def word_probabilities(kind: np.ndarray, count: np.ndarray, words: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """P(word | class) of a word that occurs ``count`` times, and per class that of a new word.
+def _sweep_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        if len(rows):
+            before, piece = rows["before"].to_numpy(), rows["piece"].to_numpy()
+            last = int(np.argmax((before == before[-1]) & (piece == piece[-1])))
+            if last:
+                yield _sweep(rows[:last])
+            rest = rows[last:]
+    if rest is not None:
+        yield _sweep(rest)
+
+
+def _seated(dishes: DataFrame) -> DataFrame:
+    """(before, word, n, tables, mean) of dishes with several customers.
+
+    ``dishes`` has before, word, n, parent (what the parent gives the word), and how many dishes
+    of the restaurant have one customer (ones) and several (many).
+    """
+    piece = F.pmod(F.xxhash64("word"), F.ceil(F.col("many") / _PIECE)).cast("long")
+    dealt = dishes.select("before", "word", "n", "parent", "ones", "many", piece.alias("piece"))
+    dealt = dealt.repartition("before", "piece").sortWithinPartitions("before", "piece", "word")
+    return dealt.mapInPandas(_sweep_pieces, "before long, word long, n long, tables long, mean double")
+
+
+def _parent(sent: DataFrame) -> tuple[DataFrame, float]:
+    """(word, parent), the parent's probability of each word, and that of a new word.
 
-    ``words`` says how many words of the class occur so often; up to 64 of them are seated.
+    ``sent`` has the customers n of each word: its tables in all restaurants.
     """
-    discount, strength = WORD_SEATING
-    total, known = np.bincount(kind, count * words, CLASSES), np.bincount(kind, words, CLASSES)
-    of = np.repeat(np.arange(len(kind)), np.minimum(words, 64))
-    share = words / np.minimum(words, 64)
-    opened, average, new = np.ones(len(kind)), np.zeros(len(kind)), np.zeros(CLASSES)
-    for sweep in range(SWEEPS):
-        fresh = strength + discount * np.bincount(kind, opened * words, CLASSES)
-        each = 0.5 * fresh / np.maximum(known, 1)
-        opened = np.bincount(of, seat(count[of], each[kind[of]], discount, random), len(kind)) * share / words
-        if sweep >= DISCARDED:
-            fresh = strength + discount * np.bincount(kind, opened * words, CLASSES)
-            average += (count - discount * opened + (0.5 * fresh / np.maximum(known, 1))[kind]) / (strength + total)[kind]
-            new += np.where(known > 0, 0.5, 1.0) * fresh / (strength + total)
-    return average / (SWEEPS - DISCARDED), new / (SWEEPS - DISCARDED)
+    known, total, ones = sent.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 1)).first()
+    each = 0.5 / max(known, 1)
+    room = [F.lit(v).alias(c) for c, v in (("parent", each), ("ones", ones), ("many", known - ones))]
+    several = _seated(sent.where("n > 1").select(F.lit(0).cast("long").alias("before"), "word", "n", *room))
+    single = sent.where("n = 1").select("word", "n", F.lit(1.0).alias("mean"))
+    seated = materialize(several.select("word", "n", "mean").unionByName(single))
+    fresh = STRENGTH + DISCOUNT * (seated.agg(F.sum("mean")).first()[0] or 0)
+    share = (F.col("n") - DISCOUNT * F.col("mean") + fresh * each) / (STRENGTH + total)
+    return seated.select("word", share.alias("parent")), (0.5 if known else 1.0) * fresh / (STRENGTH + total)
 
 
 @dataclass
 class LanguageModel:
-    vocabulary: DataFrame  # (word, kind, n) of all training words
+    """P(word | before) = own / (STRENGTH + n of before) + rest of before * parent of word."""
+
+    vocabulary: DataFrame  # (word, n, parent, rest) of all training words
+    pairs: DataFrame  # (before, word, own) of all training pairs
     n_tokens: int
     n_words: int
-    frequent: np.ndarray  # sorted hashes of the words that are classes
-    frequent_class: np.ndarray
-    cached: np.ndarray  # sorted hashes of common words, and their counts
-    cached_count: np.ndarray
-    after: np.ndarray  # log10 P(class | class before)
-    places: np.ndarray  # sorted class * 2**40 + count, and log10 P(word | class)
-    within: np.ndarray
-
-    def classes(self, words: np.ndarray, kinds: np.ndarray) -> np.ndarray:
-        return _look_up(self.frequent, self.frequent_class, words, kinds)
+    new_word: float  # what the parent gives a word never seen
 
-    def word_score(self, kinds: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """log10 P(word | class) for words of rare classes by their count, 0 if unknown."""
-        return self.within[np.searchsorted(self.places, (kinds << 40) + counts)]
 
-
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
-    if not len(keys):
-        return otherwise
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], otherwise)
+def fit_language_model(docs: DataFrame) -> LanguageModel:
+    """Learn from all texts of ``docs``."""
+    texts = docs.select(F.col("text").cast("string").alias("text"))
+    counted = texts.mapInPandas(_count_pairs, "before long, word long, n long")
+    pairs = materialize(counted.groupBy("before", "word").agg(F.sum("n").alias("n")))
+    ones, many = F.count_if(F.col("n") == 1).alias("ones"), F.count_if(F.col("n") > 1).alias("many")
+    words = materialize(pairs.groupBy("word").agg(F.sum("n").alias("n"), ones, many))
+    rooms = materialize(pairs.groupBy("before").agg(ones, many))
+    n_words, n_tokens = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+
+    several = pairs.where("n > 1").join(rooms, "before")
+    sent = words.select("word", (F.col("ones") + F.col("many")).alias("n"))
+    for _ in range(ROUNDS):
+        seated = materialize(_seated(several.join(_parent(sent)[0], "word")))
+        tables = seated.groupBy("word").agg(F.sum("tables").alias("tables"))
+        sent = words.join(tables, "word", "left").select("word", (F.col("ones") + F.coalesce("tables", F.lit(0))).alias("n"))
+        sent = materialize(sent)
+    parent, new_word = _parent(sent)
+
+    tables = seated.groupBy("before").agg(F.sum("mean").alias("mean"))
+    in_room = rooms.join(tables, "before", "left").select(
+        F.col("before").alias("word"), (F.col("ones") + F.coalesce("mean", F.lit(0.0))).alias("tables")
+    )
+    # Every word is followed by one token, so its count is also that of its restaurant.
+    rest = (STRENGTH + DISCOUNT * F.col("tables")) / (STRENGTH + F.col("n"))
+    vocabulary = words.join(parent, "word").join(in_room, "word").select("word", "n", "parent", rest.alias("rest"))
+    own = seated.select("before", "word", "n", (F.col("n") - DISCOUNT * F.col("mean")).alias("own"))
+    own = own.unionByName(pairs.where("n = 1").select("before", "word", "n", F.lit(1 - DISCOUNT).alias("own")))
+    return LanguageModel(materialize(vocabulary), own, n_tokens, n_words, new_word)
 
 
-def _add_up(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-    """(words, kinds, n) with every word once."""
-    words, kinds, n = (np.concatenate(p) for p in zip(*parts))
-    order = np.argsort(words)
-    words = words[order]
-    first = np.flatnonzero(np.concatenate(([True], words[1:] != words[:-1])))
-    return words[first], kinds[order[first]], np.add.reduceat(n[order], first)
+def _most_common(counted: DataFrame, limit: int) -> pd.DataFrame:
+    """The rows with the largest n, at most ``limit``; rows of equal n are taken or left together."""
+    sizes = counted.groupBy("n").agg(F.count("*").alias("rows")).toArrow().to_pandas().sort_values("n", ascending=False)
+    taken = sizes["n"][sizes["rows"].cumsum() <= limit]
+    return counted.where(F.col("n") >= (int(taken.min()) if len(taken) else 1 << 62)).toArrow().to_pandas()
 
 
-def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    parts: list[tuple[np.ndarray, ...]] = []
-    for batch in batches:
-        for _, _, words, kinds in tokens_of(list(batch["text"])):
-            parts.append(_add_up([(words, kinds.astype(np.int32), np.ones(len(words), np.int64))]))
-            if sum(len(w) for w, _, _ in parts) > _WORDS:
-                parts = [_add_up(parts)]
-                if len(parts[0][0]) > _WORDS // 2:
-                    yield pd.DataFrame({"word": parts[0][0].view(np.int64), "kind": parts[0][1], "n": parts[0][2]})
-                    parts = []
-    if parts:
-        words, kinds, n = _add_up(parts)
-        yield pd.DataFrame({"word": words.view(np.int64), "kind": kinds, "n": n})
-
-
-def fit_language_model(docs: DataFrame, *, seed: int = 11) -> LanguageModel:
-    """Learn from all texts of ``docs``."""
-    texts = docs.select(F.col("text").cast("string").alias("text"))
-    counted = texts.mapInPandas(_count_words, "word long, kind int, n long")
-    vocabulary = materialize(counted.groupBy("word").agg(F.first("kind").alias("kind"), F.sum("n").alias("n")))
-    n_words, n_tokens = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    top = vocabulary.orderBy(F.col("n").desc(), "word").limit(CACHED).toArrow().to_pandas()
-    word, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    by_hash = np.argsort(word)
-    frequent = word[word != _END][:FREQUENT]
-    order = np.argsort(frequent)
-    frequent, frequent_class = frequent[order], 1 + order
-    model = LanguageModel(vocabulary, n_tokens, n_words, frequent, frequent_class, word[by_hash], n[by_hash], *[np.zeros(0)] * 3)
-
-    def count_classes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(CLASSES * CLASSES, np.int64)
-        for batch in batches:
-            for _, _, words, kinds in tokens_of(list(batch["text"])):
-                found = _look_up(frequent, frequent_class, words, kinds)
-                total += np.bincount(np.concatenate(([0], found[:-1])) * CLASSES + found, minlength=len(total))
-        cells = np.flatnonzero(total)
-        yield pd.DataFrame({"cell": cells, "n": total[cells]})
-
-    cells = texts.mapInPandas(count_classes, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow().to_pandas()
-    counts = np.zeros(CLASSES * CLASSES, np.int64)
-    counts[cells["cell"]] = cells["n"]
-    random = np.random.default_rng(seed)
-    model.after = np.log10(class_probabilities(counts.reshape(CLASSES, CLASSES), random)).astype(np.float32)
-
-    own_class = [int(w) for w in np.append(frequent, _END).astype(np.uint64).view(np.int64)]
-    rare = vocabulary.join(F.broadcast(docs.sparkSession.createDataFrame([(w,) for w in own_class], "word long")), "word", "left_anti")
-    often = rare.groupBy("kind", "n").agg(F.count("*").alias("words")).toArrow().to_pandas().sort_values(["kind", "n"])
-    kind, count = often["kind"].to_numpy(dtype=np.int64), often["n"].to_numpy(dtype=np.int64)
-    known, new = word_probabilities(kind, count, often["words"].to_numpy(dtype=np.int64), random)
-    places = np.concatenate(((kind << 40) + count, np.arange(CLASSES) << 40))
-    by_place = np.argsort(places)
-    model.places, model.within = places[by_place], np.log10(np.concatenate((known, new)))[by_place]
-    return model
+def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted key is among the sorted keys, or -1."""
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, at, -1)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, held_out: Column) -> DataFrame:
     """Per document: doc_id, held_out, n_tokens, n_known (tokens that occur in training),
     train_tokens, base_score (unigram counts plus 0.1) and score, both log10 of the text's
     probability."""
-    vocabulary, model.vocabulary = model.vocabulary, None  # tasks get the arrays only
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """One row per document with what is known here, and one per word to be looked up."""
-        m = shared.value
-        for batch in batches:
-            docs_, held = batch["doc_id"].to_numpy(), batch["held_out"].to_numpy()
-            for first, of, words, kinds in tokens_of(list(batch["text"])):
-                classes = m.classes(words, kinds)
-                count = _look_up(m.cached, m.cached_count, words, np.full(len(words), -1))
-                score = m.after[np.concatenate(([0], classes[:-1])), classes].astype(np.float64)
-                rare, here = classes > FREQUENT, count >= 0
-                score[rare & here] += m.word_score(classes[rare & here], count[rare & here])
-                base = np.where(here, np.log10(np.maximum(count, 0) + 0.1), 0)
-                n = of[-1] + 1
-                sums = {c: np.bincount(of, v, n) for c, v in (("score", score), ("base", base), ("known", here), ("tokens", np.ones(len(of))))}
-                own = docs_[first : first + n]
-                summary = pd.DataFrame({"doc_id": own, "held_out": held[first : first + n], "word": np.arange(n) * 4 + first, "kind": 0, **sums})
-                missing = np.flatnonzero(~here)
-                order = missing[np.lexsort((words[missing], of[missing]))]
-                new = np.ones(len(order), bool)
-                new[1:] = (of[order[1:]] != of[order[:-1]]) | (words[order[1:]] != words[order[:-1]])
-                edges = np.flatnonzero(new)
-                at = order[edges]
-                asked = {"doc_id": own[of[at]], "held_out": held[first : first + n][of[at]], "word": words[at].view(np.int64), "kind": classes[at]}
-                times = np.diff(np.append(edges, len(order)))
-                yield pd.concat([summary, pd.DataFrame({**asked, "score": 0.0, "base": 0.0, "known": times, "tokens": 0})])
-
-    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        m = shared.value
+    top, top_pairs = _most_common(model.vocabulary, CACHED), _most_common(model.pairs, CACHED_PAIRS)
+    top["word"] = top["word"].to_numpy().view(np.uint64)
+    top = top.sort_values("word")
+    pair = _pair(*(top_pairs[c].to_numpy().view(np.uint64) for c in ("before", "word")))
+    by_pair = np.argsort(pair)
+    held = [top[c].to_numpy() for c in ("word", "n", "parent", "rest")] + [pair[by_pair], top_pairs["own"].to_numpy()[by_pair]]
+    shared = docs.sparkSession.sparkContext.broadcast(held)
+
+    def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+        """Tokens with what is known here: whether both words are, and then whether the pair is."""
+        known, count, parent, rest, pairs, own = shared.value
         for batch in batches:
-            asked = (batch["kind"] > 0).to_numpy()
-            count, times = batch["n"].fillna(0).to_numpy(dtype=np.int64)[asked], batch["known"].to_numpy()[asked]
-            score, base, known = (batch[c].to_numpy(copy=True) for c in ("score", "base", "known"))
-            score[asked] = times * m.word_score(batch["kind"].to_numpy(dtype=np.int64)[asked], count)
-            base[asked] = times * np.log10(count + 0.1)
-            known[asked] = times * (count > 0)
-            yield batch.assign(score=score, base=base, known=known)[["doc_id", "held_out", "score", "base", "known", "tokens"]]
+            ids, held = batch["doc_id"].to_numpy(), batch["held_out"].to_numpy()
+            for first, of, words in tokens_of(list(batch["text"])):
+                before = _before(words)
+                at = _places(known, words)
+                at_before = np.concatenate((_places(known, before[:1]), at[:-1]))
+                common = np.flatnonzero((at >= 0) & (at_before >= 0))
+                rare = np.flatnonzero((at < 0) | (at_before < 0))
+                scale = 1 / (STRENGTH + count[at_before[common]])
+                left = rest[at_before[common]] * parent[at[common]]
+                place = _places(pairs, _pair(before[common], words[common]))
+                keys = lambda i: {
+                    "doc_id": ids[first + of[i]],
+                    "held_out": held[first + of[i]],
+                    "before": before[i].view(np.int64),
+                    "word": words[i].view(np.int64),
+                }
+                yield ids[first :], held[first :], of, keys, common, rare, scale, left, place, own, count[at[common]]
+
+    def ask_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Tokens of common words whose pair is to be looked up."""
+        for _, _, _, keys, common, _, scale, left, place, _, _ in tokens(batches):
+            asked = place < 0
+            yield pd.DataFrame({**keys(common[asked]), "scale": scale[asked], "left": left[asked]})
+
+    def ask_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """One row per document with what is known here, and the tokens with a rare word."""
+        for ids, held, of, keys, common, rare, scale, left, place, own, count in tokens(batches):
+            n = of[-1] + 1
+            found = place >= 0
+            score = np.log10(own[place[found]] * scale[found] + left[found])
+            sums = {
+                "score": np.bincount(of[common[found]], score, n),
+                "base": np.bincount(of[common], np.log10(count + 0.1), n),
+                "known": np.bincount(of[common], minlength=n),
+                "tokens": np.bincount(of, minlength=n),
+            }
+            # No word has the hash 4 * i; such keys spread these rows over the joins' tasks.
+            nowhere = np.arange(n) * 4
+            yield pd.DataFrame({"doc_id": ids[:n], "held_out": held[:n], "before": nowhere, "word": nowhere, **sums})
+            yield pd.DataFrame({**keys(rare), "score": 0.0, "base": 0.0, "known": 0, "tokens": 0})
 
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"), held_out.alias("held_out"))
-    fields = "doc_id long, held_out boolean, {}score double, base double, known double, tokens double"
-    looked = rows.mapInPandas(look, fields.format("word long, kind int, "))
-    counted = looked.join(vocabulary.select("word", "n"), "word", "left").mapInPandas(settle, fields.format(""))
-    sums = counted.groupBy("doc_id", "held_out").agg(*[F.sum(c).alias(c) for c in ("score", "base", "known", "tokens")])
+    fields = "doc_id long, held_out boolean, before long, word long, "
+    own = model.pairs.select("before", "word", "own")
+    asked = rows.mapInPandas(ask_pairs, fields + "scale double, left double").join(own, ["before", "word"], "left")
+    zero = F.lit(0).cast("long")
+    asked = asked.select(
+        "doc_id",
+        "held_out",
+        F.log10(F.coalesce("own", F.lit(0.0)) * F.col("scale") + F.col("left")).alias("score"),
+        F.lit(0.0).alias("base"),
+        zero.alias("known"),
+        zero.alias("tokens"),
+    )
+    follows = model.vocabulary.select("word", "n", "parent")
+    leads = model.vocabulary.select(F.col("word").alias("before"), F.col("n").alias("n_before"), "rest")
+    rare = rows.mapInPandas(ask_words, fields + "score double, base double, known long, tokens long")
+    rare = rare.join(follows, "word", "left").join(leads, "before", "left").join(own, ["before", "word"], "left")
+    chance = F.coalesce("own", F.lit(0.0)) / (STRENGTH + F.coalesce("n_before", F.lit(0)))
+    chance += F.coalesce("rest", F.lit(1.0)) * F.coalesce("parent", F.lit(model.new_word))
+    summed = F.col("tokens") > 0
+    rare = rare.select(
+        "doc_id",
+        "held_out",
+        F.when(summed, F.col("score")).otherwise(F.log10(chance)).alias("score"),
+        F.when(summed, F.col("base")).otherwise(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("base"),
+        F.when(summed, F.col("known")).otherwise(F.col("n").isNotNull().cast("long")).alias("known"),
+        "tokens",
+    )
+    sums = asked.unionByName(rare).groupBy("doc_id", "held_out").agg(*[F.sum(c).alias(c) for c in ("score", "base", "known", "tokens")])
     norm = float(np.log10(model.n_tokens + 0.1 * (model.n_words + 1)))
     return sums.select(
         "doc_id",
         "held_out",
-        F.col("tokens").cast("long").alias("n_tokens"),
-        F.col("known").cast("long").alias("n_known"),
+        F.col("tokens").alias("n_tokens"),
+        F.col("known").alias("n_known"),
         F.lit(model.n_tokens).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("tokens") * norm).alias("base_score"),
         "score",

@@ -65,12 +65,24 @@ def test_language_model_counts_and_beats_single_words(documents, monkeypatch):
     assert sum(x.score for x in held) > sum(x.base_score for x in held)
 
 
-def test_probabilities_add_up_to_one():
-    import numpy as np
-
-    random_ = np.random.default_rng(0)
-    after = language_model.class_probabilities(random_.poisson(0.3, (50, 50)), random_)
-    assert np.allclose(after.sum(axis=1), 1)
-    kind, count, words = np.array([3, 3, 3]), np.array([1, 2, 9]), np.array([50, 10, 2])
-    known, new = language_model.word_probabilities(kind, count, words, random_)
-    assert abs((known * words).sum() + new[3] - 1) < 1e-9
+def test_rare_words_are_scored_by_the_word_before_them(documents):
+    # Made-up words with equal endings, each seen four times and always behind the same word.
+    common = " ".join(f"common{i}" for i in range(1000))
+    rows = [(i, common) for i in range(5)] + [(10 + i, f"left{i % 50}xx right{i % 50}xx") for i in range(200)]
+    model = language_model.fit_language_model(documents(rows))
+    asked = documents([(1, "left7xx right7xx"), (2, "left7xx right8xx")])
+    got = {x.doc_id: x.score for x in language_model.score_texts(asked, model, F.lit(True)).collect()}
+    assert got[1] > got[2] + 1
+
+
+def test_probabilities_add_up_to_one(documents, monkeypatch):
+    monkeypatch.setattr(language_model, "_PIECE", 8)  # so that restaurants are split
+    r = random.Random(6)
+    model = language_model.fit_language_model(documents([(i, sentence(r, "xx", 40)) for i in range(100)]))
+    words = {x.word: x for x in model.vocabulary.collect()}
+    assert abs(sum(x.parent for x in words.values()) + model.new_word - 1) < 1e-9
+    own = dict.fromkeys(words, 0.0)
+    for x in model.pairs.collect():
+        own[x.before] += x.own
+    for word, x in words.items():
+        assert abs(own[word] / (language_model.STRENGTH + x.n) + x.rest - 1) < 1e-9
