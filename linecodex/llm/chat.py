@@ -23,17 +23,19 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import AddedToken, Tokenizer
 from tokenizers.processors import ByteLevel
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 _TURN = re.compile(f"{re.escape(START)}(.*?){re.escape(SEPARATOR)}(.*?){re.escape(END)}", re.DOTALL)
-#: Turns rendered together. Longer conversations come in several parts, cut between turns,
-#: where no token reaches across; their tokens are those of the whole.
-PART_TURNS = 4096
+#: Turns, and characters of text, rendered together. Longer conversations come in several parts,
+#: cut between turns, where no token reaches across; their tokens are those of the whole.
+PART_TURNS, PART_CHARS = 4096, 1 << 20
 
 
 def escape(text: str) -> str:
@@ -75,11 +77,55 @@ def loss_mask(offsets: np.ndarray, spans: np.ndarray) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, int, list[tuple[str, str]]]]:
+    """(conv_id, part, turns) of sorted turns; parts rise within a task and from task to task."""
+    turns: list[tuple[str, str]] = []
+    current, chars, part = None, 0, TaskContext.get().partitionId() << 32
+    for batch in batches:
+        for conv_id, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))):
+            if turns and (conv_id != current or len(turns) >= PART_TURNS or chars >= PART_CHARS):
+                yield current, part, turns
+                turns, chars, part = [], 0, part + 1
+            current = conv_id
+            turns.append((role, text))
+            chars += len(role) + len(text)
+    if turns:
+        yield current, part, turns
+
+
+def _together(parts: Iterator[tuple[object, int, list[tuple[str, str]]]]) -> Iterator[list]:
+    """Parts in lists of about as many turns and characters as one part may have."""
+    held, turns, chars = [], 0, 0
+    for part in parts:
+        held.append(part)
+        turns += len(part[2])
+        chars += sum(len(role) + len(text) for role, text in part[2])
+        if turns >= PART_TURNS or chars >= PART_CHARS:
+            yield held
+            held, turns, chars = [], 0, 0
+    if held:
+        yield held
+
+
+def _in_order(turns: DataFrame) -> DataFrame:
+    """All turns sorted over all tasks, where only long conversations are spread over several."""
+    filled = turns.select("conv_id", "turn", *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")])
+    sizes = filled.groupBy("conv_id").agg(F.count("*").alias("turns"), F.sum(F.length("text")).alias("chars"))
+    long = sizes.where((F.col("turns") > PART_TURNS) | (F.col("chars") > PART_CHARS))
+    long = long.select(F.col("conv_id").alias("long_id"), F.lit(True).alias("long"))
+    marked = filled.join(long, F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
+    # Beginnings sort like the whole texts, and are short enough to sample.
+    place = [F.when(F.col("long"), c) for c in (F.col("turn"), F.substring("role", 1, 50), F.substring("text", 1, 50))]
+    dealt = marked.repartitionByRange("conv_id", *place)
+    return dealt.sortWithinPartitions("conv_id", "turn", "role", "text").select("conv_id", "role", "text")
+
+
 def format_conversations(
     turns: DataFrame, *, tokenizer_file: str | None = None, learned_role: str = "assistant"
 ) -> DataFrame:
-    """One row per conversation and part: conv_id, part, text, token_ids, token_starts,
-    token_ends (character positions in the text) and loss_mask, all in token order.
+    """One row per conversation and part: conv_id, part (rising from the first to the last part of
+    a conversation), text, token_ids, token_starts, token_ends (character positions in the text)
+    and loss_mask, all in token order.
 
     ``tokenizer_file`` is a byte-level tokenizer definition, read once here and sent to the
     tasks; by default ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
@@ -88,32 +134,28 @@ def format_conversations(
     with open(path, encoding="utf-8") as file:
         definition = turns.sparkSession.sparkContext.broadcast(file.read())
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = load_tokenizer(definition.value)
-        for batch in batches:
-            rendered = [render([(t["role"], t["text"]) for t in part], learned_role) for part in batch["turns"]]
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = None
+        for parts in _together(_parts(batches)):
+            tokenizer = tokenizer or load_tokenizer(definition.value)
+            rendered = [render(part, learned_role) for _, _, part in parts]
             encoded = tokenizer.encode_batch([text for text, _ in rendered], add_special_tokens=False)
             offsets = [np.array(e.offsets, dtype=np.int64).reshape(-1, 2) for e in encoded]
-            yield pd.DataFrame(
+            numbers = pa.list_(pa.int32())
+            yield pa.RecordBatch.from_pydict(
                 {
-                    "conv_id": batch["conv_id"],
-                    "part": batch["part"],
+                    "conv_id": pa.array([conv_id for conv_id, _, _ in parts], id_type),
+                    "part": pa.array([part for _, part, _ in parts], pa.int64()),
                     "text": [text for text, _ in rendered],
-                    "token_ids": [e.ids for e in encoded],
-                    "token_starts": [o[:, 0] for o in offsets],
-                    "token_ends": [o[:, 1] for o in offsets],
-                    "loss_mask": [loss_mask(o, spans) for o, (_, spans) in zip(offsets, rendered)],
+                    "token_ids": pa.array([e.ids for e in encoded], numbers),
+                    "token_starts": pa.array([o[:, 0].astype(np.int32) for o in offsets], numbers),
+                    "token_ends": pa.array([o[:, 1].astype(np.int32) for o in offsets], numbers),
+                    "loss_mask": pa.array([loss_mask(o, spans) for o, (_, spans) in zip(offsets, rendered)], pa.list_(pa.bool_())),
                 }
             )
 
-    filled = turns.select(
-        "conv_id",
-        F.floor(F.coalesce("turn", F.lit(0)) / PART_TURNS).cast("long").alias("part"),
-        F.struct("turn", *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")]).alias("t"),
-    )
-    parts = filled.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list("t")).alias("turns"))
-    ids = turns.schema["conv_id"].dataType.simpleString()
-    return parts.mapInPandas(
+    ids, id_type = turns.schema["conv_id"].dataType.simpleString(), to_arrow_type(turns.schema["conv_id"].dataType)
+    return _in_order(turns).mapInArrow(
         encode,
         f"conv_id {ids}, part long, text string, token_ids array<int>, token_starts array<int>, "
         "token_ends array<int>, loss_mask array<boolean>",
@@ -133,30 +175,54 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     loss_chars and loss_sha256 of the text under the loss mask; formatted_chars.
     """
 
-    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What each part adds to the digests of its conversation."""
         for batch in batches:
-            rows = []
-            for parts in batch["parts"]:
-                turns, loss = hashlib.sha256(), hashlib.sha256()
-                n_turns = loss_chars = chars = 0
-                for p in parts:
-                    chars += len(p["text"])
-                    for role, text in _TURN.findall(p["text"]):
-                        n_turns += 1
-                        turns.update(f"{unescape(role)}\n{unescape(text)}\n".encode("utf-8", "surrogatepass"))
-                    for text in learned_texts(p["text"], *[np.asarray(p[c]) for c in ("token_starts", "token_ends", "loss_mask")]):
-                        loss_chars += len(text)
-                        loss.update(text.encode("utf-8", "surrogatepass"))
-                rows.append((n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars))
-            columns = ["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-            found = pd.DataFrame(rows, columns=columns)
-            found.insert(0, "conv_id", batch["conv_id"].to_numpy())
-            yield found
-
-    part = F.struct("part", "text", "token_starts", "token_ends", "loss_mask")
-    whole = formatted.groupBy("conv_id").agg(F.array_sort(F.collect_list(part)).alias("parts"))
+            found: dict[str, list] = {c: [] for c in ("n_turns", "turns", "loss_chars", "loss", "chars")}
+            for i in range(batch.num_rows):
+                text = batch.column("text")[i].as_py()
+                tokens = [batch.column(c)[i].values.to_numpy(zero_copy_only=False) for c in ("token_starts", "token_ends", "loss_mask")]
+                turns = _TURN.findall(text)
+                loss = "".join(learned_texts(text, *tokens))
+                found["n_turns"].append(len(turns))
+                found["turns"].append("".join(f"{unescape(a)}\n{unescape(b)}\n" for a, b in turns).encode("utf-8", "surrogatepass"))
+                found["loss_chars"].append(len(loss))
+                found["loss"].append(loss.encode("utf-8", "surrogatepass"))
+                found["chars"].append(len(text))
+            if batch.num_rows:
+                yield pa.RecordBatch.from_pydict({"conv_id": batch.column("conv_id"), "part": batch.column("part"), **found})
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Carry the digests of a conversation from part to part, so that none is held whole."""
+        columns = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+        open_ = kind = None
+        for batch in batches:
+            done, kind = [], batch.schema.field("conv_id").type
+            names = ("conv_id", "n_turns", "turns", "loss_chars", "loss", "chars")
+            for row in zip(*(batch.column(c) for c in names)):
+                conv_id, n_turns, turns, loss_chars, loss, chars = (v.as_py() for v in row)
+                if open_ is None or open_[0] != conv_id:
+                    done += [open_] if open_ else []
+                    open_ = [conv_id, 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
+                open_[1] += n_turns
+                open_[2].update(turns)
+                open_[3] += loss_chars
+                open_[4].update(loss)
+                open_[5] += chars
+            if done:
+                yield finished(done, columns, kind)
+        if open_:
+            yield finished([open_], columns, kind)
+
+    def finished(rows: list[list], columns: list[str], kind: pa.DataType) -> pa.RecordBatch:
+        values = [[v.hexdigest() if hasattr(v, "hexdigest") else v for v in column] for column in zip(*rows)]
+        return pa.RecordBatch.from_arrays([pa.array(values[0], kind), *map(pa.array, values[1:])], columns)
+
     ids = formatted.schema["conv_id"].dataType.simpleString()
-    return whole.mapInPandas(
+    added = formatted.select("conv_id", "part", "text", "token_starts", "token_ends", "loss_mask").mapInArrow(
+        read, f"conv_id {ids}, part long, n_turns long, turns binary, loss_chars long, loss binary, chars long"
+    )
+    return added.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(
         digest,
         f"conv_id {ids}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
     )

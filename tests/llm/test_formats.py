@@ -24,6 +24,20 @@ def test_chat_round_trip(spark):
         assert (got[conv].loss_chars, got[conv].loss_sha256) == (len(learned), digest(learned))
 
 
+def test_long_conversations_are_never_held_whole(spark):
+    # Invented turns without numbers: two long conversations, and one of a single turn.
+    rows = [(c, None, "assistant", f"{i:06d} ok") for c in (1 << 60, None) for i in range(10_000)] + [(5, None, "user", "a")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(5)
+    formatted = chat.format_conversations(turns)
+    assert max(r.n for r in formatted.selectExpr("size(split(text, 'im_end')) - 1 AS n").collect()) <= chat.PART_TURNS
+    got = {r.conv_id: r for r in chat.conversation_digests(formatted).collect()}
+    learned = "".join(f"{i:06d} ok" for i in range(10_000))
+    for conv in (1 << 60, None):
+        assert got[conv].n_turns == 10_000
+        assert got[conv].loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
+    assert got[5].n_turns == 1 and len(got) == 3
+
+
 def test_escape_is_reversible():
     for text in ("<|", "<\\|", "<\\\\|a<|b|>", "<<||", "\\<|"):
         assert "<|" not in chat.escape(text) and chat.unescape(chat.escape(text)) == text
