@@ -95,7 +95,7 @@ class ToxicityModel:
     bias: float
 
 
-def _mine_terms(sample: DataFrame) -> list[str]:
+def _mine_terms(labelled: DataFrame) -> list[str]:
     """The lexicon: terms whose log-odds between toxic and other texts stand out most."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -107,11 +107,11 @@ def _mine_terms(sample: DataFrame) -> list[str]:
             for toxic, found in counts.items():
                 yield pd.DataFrame({"term": list(found), "toxic": toxic, "n": list(found.values())})
 
-    totals = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    totals = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     bad, good = totals.get(1, 0), totals.get(0, 0)
     if not bad or not good:
         return []
-    counted = sample.mapInPandas(count, "term string, toxic int, n long").groupBy("term")
+    counted = labelled.mapInPandas(count, "term string, toxic int, n long").groupBy("term")
     counted = counted.agg(F.sum(F.expr("n * toxic")).alias("b"), F.sum(F.expr("n * (1 - toxic)")).alias("g"))
     # Likelihood ratio of "more often in toxic texts" against "equally often", as deviations.
     hits, others = F.expr("double(b + g)"), F.expr(f"double({bad + good} - b - g)")
@@ -167,7 +167,7 @@ def fit_toxicity(labelled: DataFrame, *, max_texts: int = MAX_TEXTS, seed: int =
     share = min(1.0, max_texts / max(1, known.count()))
     place = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
     sample = known.where(place < share)
-    terms = _mine_terms(sample)
+    terms = _mine_terms(known)
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         features = Features(terms)

@@ -43,6 +43,14 @@ def test_toxicity_of_held_out_texts(documents):
     assert toxicity.fit_toxicity(labelled.where("toxic = 0")).terms == []
 
 
+def test_lexicon_covers_texts_outside_the_sample(documents):
+    r = random.Random(4)
+    bad = [f"{a}{b}" for a in ("grumble", "snork", "blather") for b in ("fax", "wit", "skull")]  # invented insults
+    rows = [(i, sentence(r, "xx") + (" " + bad[i // 4 % 9] if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(720)]
+    labelled = documents([]).sparkSession.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert set(bad) <= set(toxicity.fit_toxicity(labelled, max_texts=72).terms)
+
+
 def test_language_model_counts_and_beats_single_words(documents, monkeypatch):
     monkeypatch.setattr(language_model, "CACHED", 40)  # so that most words are looked up by a join
     r = random.Random(5)
