@@ -6,12 +6,14 @@ learn from them, so the scores of those rows can be judged.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import materialize
 from ..sources.tables import read_table
-from . import decontamination, language, language_model, mixing, repeats, simhash, toxicity
+from . import alignment, decontamination, language, language_model, mixing, near_vectors, repeats, simhash, toxicity
 
 
 def held_out(parts: int, part: int) -> Column:
@@ -69,3 +71,19 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     model = language_model.fit_language_model(docs.where(~held_out(10, 0)))
     return language_model.score_texts(docs, model, held_out(10, 0))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a sentence-piece tokenizer cut every document, side by side.
+
+    ``tokenizer_dir`` holds byte_bpe_50k.json and piece_bpe_32k.model; by default the folder
+    that TOKENIZER_DIR names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    files = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.compare_tokenizers(read_table(spark, tables_dir, "documents"), alignment.TokenizerPair.read(*files))
+
+
+def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and group of every embedding among all that point nearly the same way."""
+    return near_vectors.near_vectors(read_table(spark, tables_dir, "embeddings"))

@@ -85,7 +85,7 @@ def _cell_masks(distance: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
-def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def smallest_members(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The smallest member of each of ``n`` nodes' components under the links (a, b)."""
     root = np.arange(n)
     while True:
@@ -112,12 +112,12 @@ def _links_in_cells(cells: np.ndarray, ids: np.ndarray, bits: np.ndarray, distan
         right.append(near + step)
         gathered += len(near)
         if gathered > _LINKS:
-            root = _roots(len(cells), np.concatenate(left), np.concatenate(right))
+            root = smallest_members(len(cells), np.concatenate(left), np.concatenate(right))
             tied = np.flatnonzero(root != np.arange(len(root)))
             left, right, gathered = [tied], [root[tied]], 0
         step += 1
         rows = rows[rows + step < len(cells)]
-    root = _roots(len(cells), np.concatenate(left), np.concatenate(right))
+    root = smallest_members(len(cells), np.concatenate(left), np.concatenate(right))
     tied = np.flatnonzero(root != np.arange(len(root)))
     return pd.DataFrame({"a": ids[tied], "b": ids[root[tied]]})
 
