@@ -24,7 +24,8 @@ empty result; columns other than doc_id and text are ignored.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -42,7 +43,9 @@ from .text import in_parts
 #: Pairs of tokens whose counts are sent to every task (17 bytes each).
 FREQUENT_PAIRS = 1 << 20
 #: Texts cut at a time.
-_ROWS = 128
+_ROWS = 512
+#: Distinct words encoded as one text.
+_RUN = 1000
 _SEPARATORS = (",", "|", ";")
 _FOUND = "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, times array<int>"
 
@@ -77,22 +80,63 @@ class _Cutter:
         # A token's number and what may follow it, for the text that lists all groups.
         numbers = range(max(len(self.a_bytes), len(self.b_bytes)))
         self.written = pa.array([f"{i}{s}" for s in _SEPARATORS for i in numbers])
+        # Neither kind of token goes on from a word into the space behind it, unless a piece says so.
+        crossing = any("▁" in self.b.id_to_piece(i).lstrip("▁") for i in range(self.b.get_piece_size()))
+        self.words = re.compile(r"\A\b\B" if crossing else r"(?<=\S)(?= )")
 
     def _piece(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
+    def _encode_a(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_b(self, texts: list[str]) -> list[list[int]]:
+        return self.b.encode([t[1:] for t in texts], num_threads=1)  # it adds the space itself
+
     def cut(self, texts: list[str | None]) -> tuple[np.ndarray, pa.ListArray, pa.ListArray]:
         """Which texts have tokens, and the token numbers of those by either tokenizer."""
-        filled = [t or "" for t in texts]
-        a = pa.array([e.ids for e in self.a.encode_batch_fast([f" {t}" for t in filled], add_special_tokens=False)], pa.list_(pa.int64()))
-        b = pa.array(self.b.encode(filled, num_threads=1), pa.list_(pa.int64()))
-        whole = pa.array([f" {t}".encode() for t in filled])
+        words = pa.array([self.words.split(f" {t or ''}") for t in texts], pa.list_(pa.string()))
+        distinct = words.values.dictionary_encode()
+        a, b = (
+            _of_texts(words, _word_tokens(distinct.dictionary, *tokenizer).take(distinct.indices))
+            for tokenizer in ((self._encode_a, self.a_bytes), (self._encode_b, self.b_bytes))
+        )
+        whole = pa.array([f" {t or ''}".encode() for t in texts], pa.binary())
         same = pc.and_(pc.equal(_spelled(a, self.a_bytes), whole), pc.equal(_spelled(b, self.b_bytes), whole))
         same = pc.and_(same, pc.greater(pc.binary_length(whole), 1))
         return same.to_numpy(zero_copy_only=False), a.filter(same), b.filter(same)
 
 
+def _of_texts(words: pa.ListArray, tokens: pa.ListArray) -> pa.ListArray:
+    """The tokens of each text, put together from those of its words."""
+    return pa.ListArray.from_arrays(tokens.offsets.take(words.offsets), tokens.values)
+
+
+def _word_tokens(words: pa.Array, encode: Callable[[list[str]], list[list[int]]], as_bytes: pa.Array) -> pa.ListArray:
+    """The tokens of each distinct word, with the space before it.
+
+    Words are strung together and encoded many at a time, then cut apart where their bytes end.
+    Words that end in white space, which could run on into the next, and runs that are not given
+    back byte for byte are encoded one by one.
+    """
+    numbers = pa.list_(pa.int64())
+    open_end = pc.match_substring_regex(words, r"\s\z").to_numpy(zero_copy_only=False)
+    runs = np.array_split(np.flatnonzero(~open_end), np.arange(_RUN, np.count_nonzero(~open_end), _RUN))
+    texts = ["".join(words.take(pa.array(run)).to_pylist()) for run in runs]
+    tokens = pa.array(encode(texts), numbers)
+    whole = pc.equal(_spelled(tokens, as_bytes), pa.array([t.encode() for t in texts], pa.binary())).to_pylist()
+    single = np.concatenate([np.flatnonzero(open_end), *(run for run, same in zip(runs, whole) if not same)])
+    together = np.concatenate([np.arange(0), *(run for run, same in zip(runs, whole) if same)])
+    ids = pc.list_flatten(tokens.filter(pa.array(whole, pa.bool_())))
+    ends = np.cumsum(pc.binary_length(as_bytes).take(ids).to_numpy())
+    word_ends = np.cumsum(pc.binary_length(words.take(pa.array(together))).to_numpy())
+    starts = np.append(0, np.searchsorted(ends, word_ends, side="right")).astype(np.int32)
+    others = pa.array(encode(words.take(pa.array(single)).to_pylist()), numbers)
+    found = pa.concat_arrays([pa.ListArray.from_arrays(pa.array(starts), ids), others])
+    return found.take(pa.array(np.argsort(np.concatenate([together, single]))))
+
+
 @lru_cache(maxsize=1)
 def _cutter(pair: TokenizerPair) -> _Cutter:
     """Loaded once per Python process, whatever the number of its tasks."""
@@ -104,13 +148,14 @@ def _spelled(tokens: pa.ListArray, as_bytes: pa.Array) -> pa.Array:
 
 
 def _token_table(tokens: pa.ListArray, as_bytes: pa.Array, name: str) -> pa.Table:
-    """One row per token: its text, the byte where it ends there, its number and its place."""
+    """One row per token: its text with the byte where it ends there, its number and its place."""
     ids, text = pc.list_flatten(tokens), pc.list_parent_indices(tokens)
     ends = pc.cumulative_sum(pc.binary_length(as_bytes).cast(pa.int64()).take(ids))
     # The sum goes on from text to text; take off what it was before each text's first token.
     before = pa.concat_arrays([pa.array([0], pa.int64()), ends]).take(tokens.offsets.slice(0, len(tokens)))
-    place = pa.array(np.arange(len(ids)))
-    return pa.table({"text": text, "end": pc.subtract(ends, before.take(text)), name: ids, f"{name}_place": place})
+    end = pc.subtract(ends, before.take(text))
+    key = pc.bit_wise_or(pc.shift_left(text.cast(pa.int64()), 40), end)
+    return pa.table({"text_end": key, "text": text, name: ids, f"{name}_place": pa.array(np.arange(len(ids)))})
 
 
 def _grouped(tokens: pa.Table, common: pa.Table, name: str) -> pa.Table:
@@ -141,7 +186,7 @@ def _aligned(texts: list[str | None], cutter: _Cutter) -> dict[str, pa.Array]:
     has, a_tokens, b_tokens = cutter.cut(texts)
     n = len(a_tokens)
     a, b = _token_table(a_tokens, cutter.a_bytes, "a"), _token_table(b_tokens, cutter.b_bytes, "b")
-    common = a.join(b, ["text", "end"], join_type="inner", use_threads=False)
+    common = a.join(b.drop("text"), "text_end", join_type="inner", use_threads=False)
     a, b = _grouped(a, common, "a"), _grouped(b, common, "b")
     links = a.join(b.select(["group", "b"]), "group", join_type="inner", use_threads=False)
     pair = pc.add(pc.multiply(links["a"], len(cutter.b_bytes)), links["b"])
