@@ -24,6 +24,7 @@ empty result; columns other than doc_id and text are ignored.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -35,7 +36,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from ..session import new_output_dir
 from .text import in_parts
@@ -46,6 +47,8 @@ FREQUENT_PAIRS = 1 << 20
 _ROWS = 512
 #: Distinct words encoded as one text.
 _RUN = 1000
+#: Where byte-level tokenizers cut a text before they merge bytes.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _SEPARATORS = (",", "|", ";")
 _FOUND = "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, times array<int>"
 
@@ -67,29 +70,31 @@ class _Cutter:
     """Both tokenizers, with the bytes that each of their tokens stands for."""
 
     def __init__(self, pair: TokenizerPair):
-        self.a = Tokenizer.from_str(pair.byte_level)
-        self.a.encode_special_tokens = True
+        model = json.loads(pair.byte_level)["model"]
         self.b = SentencePieceProcessor(model_proto=pair.pieces)
         # Byte-level entries write each byte as a character: itself if it can be seen, else one from U+0100 on.
         seen = [*range(33, 127), *range(161, 173), *range(174, 256)]
         unseen = [b for b in range(256) if b not in seen]
         byte = {chr(b): b for b in seen} | {chr(256 + i): b for i, b in enumerate(unseen)}
-        entries = (self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size()))
-        self.a_bytes = pa.array([bytes(byte[c] for c in entry) for entry in entries], pa.binary())
+        entries = {i: bytes(byte[c] for c in entry) for entry, i in model["vocab"].items()}
+        self.a_bytes = pa.array([entries.get(i, b"") for i in range(max(entries) + 1)], pa.binary())
+        # Entries are numbered in the order of their merges, which is all that encoding needs.
+        ranks = {v: i for i, v in entries.items()}
+        self.a = Encoding("byte_level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.b_bytes = pa.array([self._piece(i) for i in range(self.b.get_piece_size())], pa.binary())
         # A token's number and what may follow it, for the text that lists all groups.
         numbers = range(max(len(self.a_bytes), len(self.b_bytes)))
         self.written = pa.array([f"{i}{s}" for s in _SEPARATORS for i in numbers])
         # Neither kind of token goes on from a word into the space behind it, unless a piece says so.
         crossing = any("▁" in self.b.id_to_piece(i).lstrip("▁") for i in range(self.b.get_piece_size()))
-        self.words = re.compile(r"\A\b\B" if crossing else r"(?<=\S)(?= )")
+        self.words = re.compile(r"\A\b\B" if crossing else r"(?<=\S)(?= +\S)")
 
     def _piece(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
     def _encode_a(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
+        return [self.a.encode_ordinary(t) for t in texts]
 
     def _encode_b(self, texts: list[str]) -> list[list[int]]:
         return self.b.encode([t[1:] for t in texts], num_threads=1)  # it adds the space itself
@@ -186,7 +191,7 @@ def _aligned(texts: list[str | None], cutter: _Cutter) -> dict[str, pa.Array]:
     has, a_tokens, b_tokens = cutter.cut(texts)
     n = len(a_tokens)
     a, b = _token_table(a_tokens, cutter.a_bytes, "a"), _token_table(b_tokens, cutter.b_bytes, "b")
-    common = a.join(b.drop("text"), "text_end", join_type="inner", use_threads=False)
+    common = a.select(["text_end", "text", "a_place"]).join(b.select(["text_end", "b_place"]), "text_end", join_type="inner", use_threads=False)
     a, b = _grouped(a, common, "a"), _grouped(b, common, "b")
     links = a.join(b.select(["group", "b"]), "group", join_type="inner", use_threads=False)
     pair = pc.add(pc.multiply(links["a"], len(cutter.b_bytes)), links["b"])
