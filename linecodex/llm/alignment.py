@@ -87,7 +87,7 @@ class _Cutter:
         self.written = pa.array([f"{i}{s}" for s in _SEPARATORS for i in numbers])
         # Neither kind of token goes on from a word into the space behind it, unless a piece says so.
         crossing = any("▁" in self.b.id_to_piece(i).lstrip("▁") for i in range(self.b.get_piece_size()))
-        self.words = re.compile(r"\A\b\B" if crossing else r"(?<=\S)(?= +\S)")
+        self.words = re.compile(r"(?!)" if crossing else r"(?<=\S)(?= +\S)")
 
     def _piece(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)

@@ -32,7 +32,7 @@ def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityMod
     """Learn toxicity from the labelled documents that are not held out."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    return toxicity.fit_toxicity(docs.join(labels.where(~held_out(4, 2)), "doc_id"))
+    return toxicity.fit_toxicity(toxicity.marked_texts(docs, labels.where(~held_out(4, 2))))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ can be learned, every text is ``und``.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,7 +34,6 @@ UNDETERMINED = "und"
 #: hash of their ids, and windows taken from each.
 TEXTS_PER_LANGUAGE = 600
 WINDOWS_PER_TEXT = 3
-_LETTER = re.compile(r"[^\W\d_]")
 #: Windows evaluated together; bounds the memory of a task.
 _BATCH = 1024
 
@@ -51,6 +49,11 @@ def windows_of(text: str) -> tuple[np.ndarray, np.ndarray]:
     return padded.reshape(n, WINDOW), sizes
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; number signs such as ² and ½ are none."""
+    return any(map(str.isalpha, text))
+
+
 @dataclass
 class ByteNetwork:
     languages: list[str]
@@ -162,7 +165,7 @@ def fit_languages(labelled: DataFrame, *, texts_per_language: int = TEXTS_PER_LA
         for batch in batches:
             rows = []
             for doc_id, text, lang in zip(batch["doc_id"], batch["text"], batch["lang"]):
-                if _LETTER.search(text):
+                if has_letter(text):
                     windows, _ = windows_of(text)
                     random = np.random.default_rng(int(doc_id if pd.notna(doc_id) else 0) % (1 << 32))
                     chosen = random.choice(len(windows), min(WINDOWS_PER_TEXT, len(windows)), replace=False)
@@ -200,7 +203,7 @@ def predict_languages(docs: DataFrame, net: ByteNetwork, *keep: str) -> DataFram
 
         ready = 0
         for i, text in enumerate(texts):
-            if net.languages and text and _LETTER.search(text):
+            if net.languages and text and has_letter(text):
                 windows, size = windows_of(text)
                 for start in range(0, len(windows), _BATCH):
                     waiting.append((i, windows[start : start + _BATCH], size[start : start + _BATCH]))

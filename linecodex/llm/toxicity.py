@@ -28,10 +28,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-#: Labelled texts that are learned from, at most about so many, picked by a hash of their ids.
-MAX_TEXTS = 16_000
-#: Entries of the lexicon, and how many of them vote in the label model.
-MAX_TERMS, MAX_VOTERS = 4_000, 400
+from .text import in_parts
+
+#: Marked documents that are learned from, at most about so many, picked by a hash of their ids;
+#: the lexicon is mined from all of them, the label model and classifier take a part.
+MAX_MARKED, MAX_TEXTS = 100_000, 16_000
+#: Entries of the lexicon that vote in the label model.
+MAX_VOTERS = 400
 #: A lexicon entry is in so many texts at least, and its share of toxic texts stands out by so many deviations.
 MIN_TEXTS, MIN_DEVIATIONS = 5, 4.5
 #: Texts with this score or more count as toxic.
@@ -121,7 +124,7 @@ def _mine_terms(labelled: DataFrame) -> list[str]:
     deviations = F.sqrt(F.greatest(2 * gain, F.lit(0.0)))
     more_often = F.expr(f"b * {good} > g * {bad}")
     best = counted.where(F.expr(f"b + g >= {MIN_TEXTS}") & more_often & (deviations > MIN_DEVIATIONS))
-    return [r["term"] for r in best.orderBy(deviations.desc(), "term").limit(MAX_TERMS).collect()]
+    return [r["term"] for r in best.orderBy(deviations.desc(), "term").collect()]
 
 
 def posterior_labels(votes: np.ndarray, marks: np.ndarray, rounds: int = 25) -> np.ndarray:
@@ -161,12 +164,24 @@ def _fit_linear(rows: np.ndarray, columns: np.ndarray, target: np.ndarray, width
     return weights, bias
 
 
+def _at_most(rows: DataFrame, limit: int, seed: int) -> DataFrame:
+    """About ``limit`` rows, picked by a hash of their doc_id, or all if there are fewer."""
+    share = min(1.0, limit / max(1, rows.count()))
+    place = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
+    return rows.where(place < share)
+
+
+def marked_texts(docs: DataFrame, marks: DataFrame, *, max_marked: int = MAX_MARKED, seed: int = 5) -> DataFrame:
+    """(doc_id, text, toxic) to learn from. Only the marks travel, and their number is bounded,
+    so the texts stay where they are read."""
+    marks = marks.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    return docs.select("doc_id", "text").join(F.broadcast(_at_most(marks, max_marked, seed)), "doc_id")
+
+
 def fit_toxicity(labelled: DataFrame, *, max_texts: int = MAX_TEXTS, seed: int = 3) -> ToxicityModel:
     """Learn from (doc_id, text, toxic), where toxic is 1 or 0."""
     known = labelled.where("toxic IN (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    share = min(1.0, max_texts / max(1, known.count()))
-    place = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
-    sample = known.where(place < share)
+    sample = _at_most(known, max_texts, seed)
     terms = _mine_terms(known)
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -182,9 +197,10 @@ def fit_toxicity(labelled: DataFrame, *, max_texts: int = MAX_TEXTS, seed: int =
     of = np.repeat(np.arange(len(rows)), rows["found"].str.len().to_numpy(dtype=np.int64))
     columns = np.concatenate(rows["found"].to_numpy()).astype(np.int64)
     voters = np.r_[: min(MAX_VOTERS, len(terms)), len(terms) : width]
-    votes = np.zeros((len(rows), width), np.float32)
-    votes[of, columns] = 1
-    posterior = posterior_labels(votes[:, voters], rows["toxic"].to_numpy())
+    votes = np.zeros((len(rows), len(voters)), np.float32)
+    voting = np.isin(columns, voters)
+    votes[of[voting], np.searchsorted(voters, columns[voting])] = 1
+    posterior = posterior_labels(votes, rows["toxic"].to_numpy())
     weights, bias = _fit_linear(of, columns, posterior, width)
     return ToxicityModel(terms, weights, bias)
 
@@ -195,7 +211,7 @@ def _scores(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator
     Batches stay in Arrow's form, so that columns that only pass through keep their exact values.
     """
     features = Features(model.terms)
-    for batch in batches:
+    for batch in in_parts(batches):
         yield batch, np.array([model.bias + model.weights[features(t)].sum() for t in batch["text"].to_pylist()], np.float64)
 
 

@@ -18,10 +18,10 @@ def test_language_of_held_out_texts(documents):
     r = random.Random(1)
     rows = [(i, sentence(r, lang := ("xx", "yy")[i % 2]), lang) for i in range(160)]
     net = language.fit_languages(documents(rows[:120]))
-    odd = [(900, None, None), (901, "12 34 !", None), (902, "", None), (903, "ka " * 5000, None)]
+    odd = [(900, None, None), (901, "12 34 !", None), (902, "", None), (904, "² ½ ①", None), (903, "ka " * 5000, None)]
     got = {x.doc_id: (x.lang_pred, x.score) for x in language.predict_languages(documents(rows[120:] + odd), net).collect()}
     assert sum(got[i][0] == lang for i, _, lang in rows[120:]) >= 38
-    assert got[900] == got[901] == got[902] == ("und", 0.0) and got[903][0] == "xx"
+    assert got[900] == got[901] == got[902] == got[904] == ("und", 0.0) and got[903][0] == "xx"
     nothing = language.fit_languages(documents([(1, "abc", None)]))
     assert language.predict_languages(documents([(1, "abc")]), nothing).first().lang_pred == "und"
 
@@ -43,6 +43,15 @@ def test_toxicity_of_held_out_texts(documents):
     assert toxicity.fit_toxicity(labelled.where("toxic = 0")).terms == []
 
 
+def test_marks_are_bounded_before_they_meet_the_texts(documents):
+    spark = documents([]).sparkSession
+    marks = spark.createDataFrame([(i, (0, 1, None, 7)[i % 4], "x") for i in range(2000)], "doc_id long, toxic int, text string")
+    texts = documents([(i, f"text {i}") for i in range(2000)])
+    assert toxicity.marked_texts(texts, marks).count() == 1000
+    some = toxicity.marked_texts(texts, marks, max_marked=200).collect()
+    assert 140 < len(some) < 260 and all(r.toxic == r.doc_id % 4 and r.text == f"text {r.doc_id}" for r in some)
+
+
 def test_lexicon_covers_texts_outside_the_sample(documents):
     r = random.Random(4)
     bad = [f"{a}{b}" for a in ("grumble", "snork", "blather") for b in ("fax", "wit", "skull")]  # invented insults
