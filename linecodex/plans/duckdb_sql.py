@@ -482,3 +482,18 @@ SELECT lost.line_id, lost.line_no, count(file_id) AS candidates,
   CASE WHEN count(file_id) = 1 AND max(claims) = 1 THEN max(file_id) END AS file_id
 FROM lost LEFT JOIN claimed USING (line_id) GROUP BY lost.line_id, lost.line_no"""
 )
+
+STREAM_ANNOUNCE_HOUSEHOLDS_SQL = (
+    _DEC
+    + f"""members AS (
+  SELECT DISTINCT line_id, time_of_interview, full_household_identifier, arrived_at
+  FROM rows_decoded WHERE valid AND arrived_at IS NOT NULL AND {_HH}
+), landed AS (
+  SELECT *, lead(arrived_at) OVER listed AS next_at, row_number() OVER listed AS responders FROM members
+  WINDOW listed AS (PARTITION BY time_of_interview, full_household_identifier ORDER BY arrived_at, line_id)
+)
+SELECT time_of_interview, full_household_identifier,
+  row_number() OVER (PARTITION BY time_of_interview, full_household_identifier ORDER BY arrived_at) AS announcement,
+  arrived_at + INTERVAL 24 HOUR AS announced_at, responders
+FROM landed WHERE next_at IS NULL OR next_at > arrived_at + INTERVAL 24 HOUR"""
+)

@@ -66,3 +66,12 @@ def stream_landing_rate(
     out = out_dir or new_output_dir(spark, "stream_landing")
     _run(ss.start_landing_rate(_source(spark, tables_dir, max_files_per_trigger), out, available_now=True))
     return ss.read_counts(spark, out)
+
+
+def stream_announce_households(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, *, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Households announced once their lines stop arriving, and again when late lines follow."""
+    out = out_dir or new_output_dir(spark, "stream_households")
+    _run(ss.start_announce_households(_source(spark, tables_dir, max_files_per_trigger), out, available_now=True))
+    return ss.read_announcements(spark, out)

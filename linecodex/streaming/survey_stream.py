@@ -26,12 +26,16 @@ Their cost is bounded by the batch: cap it with ``max_files_per_trigger`` on the
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from .. import household_survey as hs
 from ..operators.decode import decode_lines, invalid_lines, valid_lines
@@ -167,3 +171,72 @@ def start_landing_rate(lines: DataFrame, out_dir: str, *, available_now: bool =
         F.count(F.lit(1)).alias("lines")
     )
     return _start_counts(counts, "landing_rate", out_dir, available_now=available_now)
+
+
+HOUSEHOLD = ("time_of_interview", "full_household_identifier")
+ANNOUNCEMENT_SCHEMA = StructType(
+    [StructField(c, StringType()) for c in HOUSEHOLD]
+    + [StructField("announcement", LongType()), StructField("announced_at", TimestampType()), StructField("responders", LongType())]
+)
+#: A household is complete for now when no line of it has landed for so many microseconds: a day.
+QUIET = 24 * 3600 * 1_000_000
+
+
+def announcements(arrived: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(announced_at, responders): when lines that arrived at these times, in microseconds, had
+    been quiet for long enough, and how many had arrived by then."""
+    arrived = np.sort(arrived)
+    last = np.flatnonzero(np.append(np.diff(arrived) > QUIET, True))
+    return arrived[last] + QUIET, last + 1
+
+
+def _announce(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Remember a household's lines and give all its announcements anew, as a late line can
+    change earlier ones."""
+    known = dict(zip(*state.get)) if state.exists else {}
+    before = len(known)
+    for batch in rows:
+        known |= dict(zip(batch["line_id"].tolist(), batch["micros"].tolist()))
+    if len(known) > before:  # replayed lines change nothing
+        state.update((list(known), list(known.values())))
+        at, responders = announcements(np.array(list(known.values()), np.int64))
+        found = {"announcement": np.arange(1, len(at) + 1), "micros": at, "responders": responders}
+        yield pd.DataFrame({**dict(zip(HOUSEHOLD, key)), **found})
+
+
+def start_announce_households(lines: DataFrame, out_dir: str, *, available_now: bool = False) -> StreamingQuery:
+    """Keep the announcements of all households up to date.
+
+    State holds the line ids and arrival times of each household. Every micro-batch writes all
+    announcements of the households it touched; those of the newest batch count. Lines without
+    household id or arrival time are left out; no line is too late.
+    """
+    micros = F.unix_micros("arrived_at").alias("micros")
+    landed = valid_lines(lines.where(F.col("arrived_at").isNotNull()).select("line_id", "line", "arrived_at"))
+    members = decode_lines(landed.select("line_id", "line", micros), keys=("line_id", "micros"), names=HOUSEHOLD)
+    members = members.where(F.col(HOUSEHOLD[1]) != hs.BLANK_HOUSEHOLD_ID)
+    found = members.groupBy(*HOUSEHOLD).applyInPandasWithState(
+        _announce,
+        f"{HOUSEHOLD[0]} string, {HOUSEHOLD[1]} string, announcement long, micros long, responders long",
+        "ids array<long>, micros array<long>",
+        "update",
+        GroupStateTimeout.NoTimeout,
+    )
+    found = found.select(*HOUSEHOLD, "announcement", F.timestamp_micros("micros").alias("announced_at"), "responders")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        tagged = batch.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
+        sinks.write_partitions(tagged, os.path.join(out_dir, "announcements"), (BATCH_ID,))
+
+    checkpoint = os.path.join(out_dir, "_checkpoint")
+    return _start(found, "announce_households", checkpoint, write_batch, available_now=available_now, output_mode="update")
+
+
+def read_announcements(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The announcements that hold now: for every household those of its newest batch.
+
+    One whose ``announced_at`` lies ahead is due then, unless more lines land before.
+    """
+    written = read_written(spark, os.path.join(out_dir, "announcements"), StructType([*ANNOUNCEMENT_SCHEMA, StructField(BATCH_ID, LongType())]))
+    newest = F.max(BATCH_ID).over(Window.partitionBy(*HOUSEHOLD))
+    return written.withColumn("newest", newest).where(F.col("newest") == F.col(BATCH_ID)).drop("newest", BATCH_ID)

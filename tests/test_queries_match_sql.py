@@ -70,6 +70,7 @@ PAIRS = [
     (streams.stream_count_by_income, sql.COUNT_BY_INCOME_SQL),
     (streams.stream_phone_counts, sql.STREAM_PHONE_COUNTS_SQL),
     (streams.stream_landing_rate, sql.STREAM_LANDING_RATE_SQL),
+    (streams.stream_announce_households, sql.STREAM_ANNOUNCE_HOUSEHOLDS_SQL),
 ]
 
 
