@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .joins import BROADCAST_MAX_BYTES, lookup_join, table_bytes
 
 
@@ -33,13 +34,17 @@ class ModeModel:
     tables: tuple[DataFrame, ...]
 
 
-def _mode_table(train: DataFrame, keys: Sequence[str], target: str, id_col: str, min_support: int) -> DataFrame:
+def _counts(rows: DataFrame, keys: Sequence[str], target: str, id_col: str) -> DataFrame:
+    """Distinct ids per ``keys`` and ``target``; rows that were counted before are added up."""
+    n = F.count_distinct(id_col) if id_col in rows.columns else F.sum("n")
+    return rows.groupBy(*keys, target).agg(n.alias("n"))
+
+
+def _mode_table(counts: DataFrame, keys: Sequence[str], target: str, min_support: int) -> DataFrame:
     """Most common ``target`` per ``keys`` (ties to the smaller value), where support suffices.
 
-    Two aggregations, no window: counts per (keys, value), then per key the value with the
-    largest count, picked by ``min_by`` over (-count, value).
+    No window: the value with the largest count is picked by ``min_by`` over (-count, value).
     """
-    counts = train.groupBy(*keys, target).agg(F.count_distinct(id_col).alias("n"))
     best = counts.groupBy(*keys).agg(
         F.min_by(target, F.struct((-F.col("n")).alias("m"), F.col(target).alias("v"))).alias(target),
         F.sum("n").alias("support"),
@@ -51,15 +56,19 @@ def fit_modes(train: DataFrame, target: str, steps: Sequence[Step], *, id_col: s
     """Fit the ladder on rows whose ``target`` is known.
 
     The last, key-less step is always added, so every row gets a prediction. Each table has
-    one row per key that occurs (per cell of a few codebooks, or per household).
+    one row per key that occurs (per cell of a few codebooks, or per household). A step whose
+    keys are among those of the step before it is counted from that step's counts, which are
+    stored, not from the rows.
     """
     steps = (*steps, Step(()))
-    fitted = []
+    fitted, before = [], train.select(id_col)
     for step in steps:
+        source = before if {*step.keys, target} <= {*before.columns} else train
+        counts = _counts(source, step.keys, target, id_col)
         if step.keys:
-            fitted.append(_mode_table(train, step.keys, target, id_col, step.min_support))
+            before = materialize(counts)
+            fitted.append(_mode_table(before, step.keys, target, step.min_support))
         else:
-            counts = train.groupBy(target).agg(F.count_distinct(id_col).alias("n"))
             fitted.append(counts.orderBy(F.col("n").desc(), F.col(target).asc()).limit(1).select(target))
     return ModeModel(target, tuple(steps), tuple(fitted))
 

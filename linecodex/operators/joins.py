@@ -68,9 +68,10 @@ def small_side(table: DataFrame, *, broadcast_max_bytes: int = BROADCAST_MAX_BYT
     For tables derived from large inputs (such as keys found by an aggregation): a reliable
     checkpoint in the shared folder materializes it, so measuring it and joining with it read
     the same stored rows instead of computing the aggregation twice. A table too large to
-    broadcast is joined by shuffle and hashing, which does not sort the larger side.
+    broadcast is joined by shuffle; which way, and how skewed keys are split, is left to
+    adaptive execution, as a hash table of one key's rows might not fit a task.
     """
     stored = materialize(table)
     if table_bytes(stored) <= broadcast_max_bytes:
         return F.broadcast(stored)
-    return stored.hint("shuffle_hash")
+    return stored

@@ -21,8 +21,9 @@ HOUSEHOLD_BUCKETS = 64
 #: Relative standard deviation of each group's sketch; the sum of 64 independent estimates
 #: has about an eighth of it, 0.5%.
 HOUSEHOLD_BUCKET_RSD = 0.04
-#: Relative standard deviation of the per-group sketches of the heavy-group estimate.
-GROUP_RSD = 0.01
+#: The heavy-group estimate splits each group's lines by hash into so many parts, and sketches
+#: each with this relative standard deviation; their sum has a quarter of it, 1%.
+GROUP_PARTS, GROUP_RSD = 16, 0.04
 
 
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,14 +51,15 @@ def approx_top_division_race(
 ) -> DataFrame:
     """Heavy (division, race) groups and estimated sizes in one pass without deduplication.
 
-    Each group's size is a sketch of its distinct line_ids, so replays need no shuffle of
-    line_ids; the total is the sum of the group estimates (every line is in one group).
+    Each group's size is estimated from sketches of its distinct line_ids, so replays need no
+    shuffle of line_ids. A group's lines are split by hash, so that several tasks merge the
+    sketches of a large group; the estimates of its parts add up, as do those of all groups.
     Groups whose estimate reaches ``(1 - slack) * min_share`` of the total are reported.
     """
     rows = decode_lines(_valid(spark, tables_dir), names=("geo_div", "race"))
-    sizes = rows.groupBy("geo_div", "race").agg(
-        F.approx_count_distinct("line_id", GROUP_RSD).cast("double").alias("responder_count_estimate")
-    )
+    part = F.pmod(F.xxhash64("line_id"), F.lit(GROUP_PARTS)).alias("part")
+    parts = rows.groupBy("geo_div", "race", part).agg(F.approx_count_distinct("line_id", GROUP_RSD).alias("n"))
+    sizes = parts.groupBy("geo_div", "race").agg(F.sum("n").cast("double").alias("responder_count_estimate"))
     # The grouped table is bounded by the codebooks (at most 10 x 27 rows): one window is cheap.
     total = F.sum("responder_count_estimate").over(Window.partitionBy(F.lit(0)))
     with_total = sizes.withColumn("_total", total)
