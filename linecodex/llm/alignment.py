@@ -10,8 +10,9 @@ the number of their text, running sums of token lengths within each text give th
 tokens end, a hash join on (text, end) finds the common ends, and another joins the tokens of
 each group. Pairs are counted per part by grouping; Spark adds up the counts.
 
-Every text is tokenized once. What was found is written to the shared folder, as both the
-counts and the report need it. For the report, the most frequent pairs go to every task,
+Tokens never reach from a word into the space behind it, so each distinct word of a part is
+tokenized once. What was found is written to the shared folder, as both the counts and the
+report need it. For the report, the most frequent pairs go to every task,
 ``FREQUENT_PAIRS`` at most; links of all other pairs are joined with their counts by shuffle.
 No such pair is frequent, so none lands in one task more often than the frequent ones.
 
@@ -126,9 +127,10 @@ def _word_tokens(words: pa.Array, encode: Callable[[list[str]], list[list[int]]]
     back byte for byte are encoded one by one.
     """
     numbers = pa.list_(pa.int64())
-    open_end = pc.match_substring_regex(words, r"\s\z").to_numpy(zero_copy_only=False)
+    written = words.to_pylist()
+    open_end = np.array([w[-1:].isspace() for w in written], bool)
     runs = np.array_split(np.flatnonzero(~open_end), np.arange(_RUN, np.count_nonzero(~open_end), _RUN))
-    texts = ["".join(words.take(pa.array(run)).to_pylist()) for run in runs]
+    texts = ["".join([written[i] for i in run]) for run in runs]
     tokens = pa.array(encode(texts), numbers)
     whole = pc.equal(_spelled(tokens, as_bytes), pa.array([t.encode() for t in texts], pa.binary())).to_pylist()
     single = np.concatenate([np.flatnonzero(open_end), *(run for run, same in zip(runs, whole) if not same)])
@@ -137,7 +139,7 @@ def _word_tokens(words: pa.Array, encode: Callable[[list[str]], list[list[int]]]
     ends = np.cumsum(pc.binary_length(as_bytes).take(ids).to_numpy())
     word_ends = np.cumsum(pc.binary_length(words.take(pa.array(together))).to_numpy())
     starts = np.append(0, np.searchsorted(ends, word_ends, side="right")).astype(np.int32)
-    others = pa.array(encode(words.take(pa.array(single)).to_pylist()), numbers)
+    others = pa.array(encode([written[i] for i in single]), numbers)
     found = pa.concat_arrays([pa.ListArray.from_arrays(pa.array(starts), ids), others])
     return found.take(pa.array(np.argsort(np.concatenate([together, single]))))
 

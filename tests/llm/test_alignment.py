@@ -23,6 +23,8 @@ TEXTS = [
     "The quick brown fox jumps over the lazy dog",
     "supercalifragilistic " * 400,
     "\x00\x07 odd",
+    "ends in a wide space\u3000",
+    "   many   spaces   \u00a0  x",
 ]
 
 
