@@ -12,10 +12,13 @@ to what the parent gives the dish, and each table is a customer of the parent. T
 averaged over the sweeps after the first ones. The parent is seated anew after each round of
 sweeps, from the tables of all restaurants.
 
-Words, pairs of words and tables are counted, seated and looked up in Spark, so the model grows
-with the texts. Restaurants with many dishes are split by dish: each piece takes the other pieces
-to have as many tables a dish as itself. Tasks hold only the most common words and pairs, up to
-a fixed number; all others are looked up by joins.
+The pairs of words are dealt into buckets by the preceding word, each small enough for one task,
+and stay there: a round of seating sends out only how many tables each word has. Restaurants
+with many customers are spread over several buckets, and each takes the others to have as many
+tables a customer as itself. Pairs travel and are stored as compressed lists in which the most
+common words are short numbers. Tasks hold only the most common words and pairs, up to a fixed
+number; for seating, every other word takes the average of what the parent gives such words. For
+scoring, all words and pairs count with their own values.
 
 Defined cases: a NULL or empty text is just an end; rows that repeat a doc_id are scored as
 one document, their tokens and scores added up; with nothing to learn from, all words are
@@ -24,30 +27,34 @@ unknown; an empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import new_output_dir
 from .suffixes import HashedBytes, mixed
 
 #: The most common words and pairs of words that every task holds.
-CACHED, CACHED_PAIRS = 1 << 19, 1 << 20
+CACHED, CACHED_PAIRS = 1 << 20, 1 << 20
 #: Discount and concentration of all restaurants.
 DISCOUNT, STRENGTH = 0.7, 10.0
 SWEEPS, DISCARDED = 10, 4
 #: How often all restaurants are seated with a new parent.
 ROUNDS = 2
-#: Dishes of one restaurant that are seated together.
-_PIECE = 1 << 13
+#: Customers of one restaurant that are seated together.
+_PIECE = 1 << 17
+#: Training tokens of one bucket.
+_BUCKET = 1 << 21
 #: Bytes of text handled together, unless a single text is longer.
 _CHUNK = 1 << 20
-#: Tokens that a task counts before it passes their counts on.
-_TOKENS = 1 << 22
+#: Tokens that a task gathers before it passes them on.
+_TOKENS = 1 << 21
 _END = np.uint64(1)
 
 
@@ -85,26 +92,103 @@ def _pair(before: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mixed(before * np.uint64(0x9E3779B97F4A7C15) + words)
 
 
-def _count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    def counted() -> pd.DataFrame:
-        before, words = (np.concatenate(p) for p in zip(*held))
-        key = _pair(before, words)
-        order = np.argsort(key)
-        key = key[order]
-        edges = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
-        at = order[edges]
-        n = np.diff(np.append(edges, len(key)))
-        return pd.DataFrame({"before": before[at].view(np.int64), "word": words[at].view(np.int64), "n": n})
+def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted key is among the sorted keys, or -1."""
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, at, -1)
+
 
-    held: list[tuple[np.ndarray, np.ndarray]] = []
+def _gathered(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]]:
+    """(rows without their text, row of each token, word before it, word), many tokens at a time."""
+    rows, tokens, n_rows, n_tokens = [], [], 0, 0
     for batch in batches:
-        for _, _, words in tokens_of(list(batch["text"])):
-            held.append((_before(words), words))
-            if sum(len(w) for _, w in held) > _TOKENS:
-                yield counted()
-                held = []
-    if held:
-        yield counted()
+        other = batch.drop(columns="text")
+        for first, of, words in tokens_of(list(batch["text"])):
+            tokens.append((of + n_rows, _before(words), words))
+            rows.append(other[first : first + of[-1] + 1])
+            n_rows, n_tokens = n_rows + len(rows[-1]), n_tokens + len(words)
+            if n_tokens >= _TOKENS:
+                yield pd.concat(rows, ignore_index=True), *map(np.concatenate, zip(*tokens))
+                rows, tokens, n_rows, n_tokens = [], [], 0, 0
+    if tokens:
+        yield pd.concat(rows, ignore_index=True), *map(np.concatenate, zip(*tokens))
+
+
+def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for _, _, _, words in _gathered(batches):
+        word, n = np.unique(words, return_counts=True)
+        yield pd.DataFrame({"word": word.view(np.int64), "n": n})
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed byte by byte: all first bytes, all second ones, and so on."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes())
+
+
+def _unpacked(data: bytes, dtype: type) -> np.ndarray:
+    columns = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(columns.T).view(dtype).ravel()
+
+
+class CommonWords:
+    """The most common words, numbered from the most common one on."""
+
+    def __init__(self, counted: pd.DataFrame) -> None:
+        counted = counted.sort_values(["n", "word"], ascending=False)
+        self.words, self.n = counted["word"].to_numpy().view(np.uint64), counted["n"].to_numpy()
+        self.order = np.argsort(self.words)
+        self.by_hash = self.words[self.order]
+
+    def numbers(self, words: np.ndarray) -> np.ndarray:
+        """The number of each word, -1 for all others."""
+        at = _places(self.by_hash, words)
+        return np.where(at >= 0, self.order[at], -1) if len(self.order) else at
+
+    def aligned(self, rows: pd.DataFrame, column: str) -> np.ndarray:
+        """``column`` of ``rows``, which hold these words in any order, by number."""
+        values = np.zeros(len(self.words))
+        values[self.numbers(rows["word"].to_numpy().view(np.uint64))] = rows[column]
+        return values
+
+    def pack(self, words: np.ndarray, numbers: np.ndarray) -> dict[str, bytes]:
+        return {"": _packed((numbers + 1).astype(np.uint32)), "_rare": _packed(words[numbers < 0])}
+
+    def unpack(self, row: dict, name: str) -> np.ndarray:
+        numbers = _unpacked(row[name], np.uint32).astype(np.int64) - 1
+        words = np.empty(len(numbers), np.uint64)
+        words[numbers >= 0] = self.words[numbers[numbers >= 0]]
+        words[numbers < 0] = _unpacked(row[f"{name}_rare"], np.uint64)
+        return words
+
+    def deal(self, before: np.ndarray, word: np.ndarray, buckets: int, **more: np.ndarray) -> Iterator[dict]:
+        """One row of compressed lists for each bucket. A pair's bucket depends on the word before
+        and, in large restaurants, on the word."""
+        leads, follows = self.numbers(before), self.numbers(word)
+        room = before.copy()
+        large = np.flatnonzero(leads >= 0)
+        large = large[self.n[leads[large]] >= _PIECE]
+        pieces = (self.n[leads[large]] // _PIECE + 1).astype(np.uint64)
+        room[large] += mixed(word[large]) % pieces
+        bucket = (mixed(room) % np.uint64(buckets)).astype(np.int64)
+        order = np.lexsort((before, leads, bucket))
+        edges = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+        for i in np.split(order, edges[1:]) if len(order) else []:
+            lists = {f"before{k}": v for k, v in self.pack(before[i], leads[i]).items()}
+            lists |= {f"word{k}": v for k, v in self.pack(word[i], follows[i]).items()}
+            yield {"bucket": bucket[i[0]], **lists, **{k: _packed(v[i]) for k, v in more.items()}}
+
+
+_LISTS = "bucket int, before binary, before_rare binary, word binary, word_rare binary"
+
+
+def _summed(before: np.ndarray, word: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each pair once, in order, with the sum of its n."""
+    order = np.lexsort((word, before))
+    before, word = before[order], word[order]
+    edges = np.flatnonzero(np.concatenate(([True], (before[1:] != before[:-1]) | (word[1:] != word[:-1]))))
+    return before[edges], word[edges], np.add.reduceat(n[order].astype(np.int64), edges)
 
 
 def seat(customers: np.ndarray, new_table: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -128,62 +212,61 @@ def seat(customers: np.ndarray, new_table: np.ndarray, random: np.random.Generat
     return tables
 
 
-def _sweep(rows: pd.DataFrame) -> pd.DataFrame:
-    """Seat the dishes of whole pieces of restaurants, given in order."""
-    before, piece, n, parent, ones, many = (rows[c].to_numpy() for c in ("before", "piece", "n", "parent", "ones", "many"))
-    new = np.concatenate(([True], (before[1:] != before[:-1]) | (piece[1:] != piece[:-1])))
-    first, room = np.flatnonzero(new), np.cumsum(new) - 1
-    share = many[first] / np.bincount(room)
-    random = np.random.default_rng(rows["word"].to_numpy()[:1].view(np.uint64))
-    tables, mean = np.ones(len(rows), np.int64), np.zeros(len(rows))
+def _seat_bucket(
+    before: np.ndarray, word: np.ndarray, n: np.ndarray, common: CommonWords, parents: np.ndarray, other: float
+) -> np.ndarray:
+    """Tables of each pair, summed over the sweeps that count. The pairs are in order."""
+    starts = np.concatenate(([True], before[1:] != before[:-1]))
+    room, host = np.cumsum(starts) - 1, common.numbers(before[starts])
+    here = np.bincount(room, n)
+    whole = np.where(host >= 0, common.n[host], here) if len(common.n) else here
+    ones, several = np.bincount(room, n == 1), np.flatnonzero(n > 1)
+    customers, of, number = n[several], room[several], common.numbers(word[several])
+    parent = np.where(number >= 0, parents[number], other) if len(parents) else np.full(len(several), other)
+    random = np.random.default_rng(int(word[0]))
+    tables, total = np.ones(len(several), np.int64), np.full(len(n), SWEEPS - DISCARDED)
+    total[several] = 0
     for sweep in range(SWEEPS):
-        in_room = ones[first] + share * np.bincount(room, tables)
-        tables = seat(n, (STRENGTH + DISCOUNT * in_room)[room] * parent, random)
+        in_room = (ones + np.bincount(of, tables, len(ones))) * whole / here
+        tables = seat(customers, (STRENGTH + DISCOUNT * in_room)[of] * parent, random)
         if sweep >= DISCARDED:
-            mean += tables / (SWEEPS - DISCARDED)
-    return pd.DataFrame({"before": before, "word": rows["word"].to_numpy(), "n": n, "tables": tables, "mean": mean})
+            total[several] += tables
+    return total
 
 
-def _sweep_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    rest = None
-    for batch in batches:
-        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-        if len(rows):
-            before, piece = rows["before"].to_numpy(), rows["piece"].to_numpy()
-            last = int(np.argmax((before == before[-1]) & (piece == piece[-1])))
-            if last:
-                yield _sweep(rows[:last])
-            rest = rows[last:]
-    if rest is not None:
-        yield _sweep(rest)
-
-
-def _seated(dishes: DataFrame) -> DataFrame:
-    """(before, word, n, tables, mean) of dishes with several customers.
-
-    ``dishes`` has before, word, n, parent (what the parent gives the word), and how many dishes
-    of the restaurant have one customer (ones) and several (many).
-    """
-    piece = F.pmod(F.xxhash64("word"), F.ceil(F.col("many") / _PIECE)).cast("long")
-    dealt = dishes.select("before", "word", "n", "parent", "ones", "many", piece.alias("piece"))
-    dealt = dealt.repartition("before", "piece").sortWithinPartitions("before", "piece", "word")
-    return dealt.mapInPandas(_sweep_pieces, "before long, word long, n long, tables long, mean double")
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read again."""
+    path = new_output_dir(df.sparkSession, "language-model")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _parent(sent: DataFrame) -> tuple[DataFrame, float]:
-    """(word, parent), the parent's probability of each word, and that of a new word.
+    """``sent`` with the parent's probability of each word, and that of a new word.
 
-    ``sent`` has the customers n of each word: its tables in all restaurants.
+    ``sent`` has the customers of each word: its tables in all restaurants.
     """
-    known, total, ones = sent.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 1)).first()
+    known, total = sent.agg(F.count("*"), F.coalesce(F.sum("customers"), F.lit(0))).first()
     each = 0.5 / max(known, 1)
-    room = [F.lit(v).alias(c) for c, v in (("parent", each), ("ones", ones), ("many", known - ones))]
-    several = _seated(sent.where("n > 1").select(F.lit(0).cast("long").alias("before"), "word", "n", *room))
-    single = sent.where("n = 1").select("word", "n", F.lit(1.0).alias("mean"))
-    seated = materialize(several.select("word", "n", "mean").unionByName(single))
-    fresh = STRENGTH + DISCOUNT * (seated.agg(F.sum("mean")).first()[0] or 0)
-    share = (F.col("n") - DISCOUNT * F.col("mean") + fresh * each) / (STRENGTH + total)
-    return seated.select("word", share.alias("parent")), (0.5 if known else 1.0) * fresh / (STRENGTH + total)
+
+    def seated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if not len(rows):
+                continue
+            random = np.random.default_rng(rows["word"].to_numpy()[:1].view(np.uint64))
+            tables, mean = np.ones(len(rows)), np.zeros(len(rows))
+            for sweep in range(SWEEPS):
+                weight = (STRENGTH + DISCOUNT * known * tables.mean()) * each
+                tables = seat(rows["customers"].to_numpy(), np.full(len(rows), weight), random)
+                if sweep >= DISCARDED:
+                    mean += tables / (SWEEPS - DISCARDED)
+            yield rows.assign(mean=mean)
+
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in sent.schema)
+    placed = _stored(sent.mapInPandas(seated, f"{fields}, mean double"))
+    fresh = STRENGTH + DISCOUNT * (placed.agg(F.sum("mean")).first()[0] or 0)
+    share = (F.col("customers") - DISCOUNT * F.col("mean") + fresh * each) / (STRENGTH + total)
+    return placed.withColumn("parent", share).drop("mean"), (0.5 if known else 1.0) * fresh / (STRENGTH + total)
 
 
 @dataclass
@@ -191,147 +274,226 @@ class LanguageModel:
     """P(word | before) = own / (STRENGTH + n of before) + rest of before * parent of word."""
 
     vocabulary: DataFrame  # (word, n, parent, rest) of all training words
-    pairs: DataFrame  # (before, word, own) of all training pairs
+    seated: DataFrame  # all training pairs with their tables, as compressed lists by bucket
+    common: Broadcast[CommonWords]
+    buckets: int
     n_tokens: int
     n_words: int
     new_word: float  # what the parent gives a word never seen
 
+    def pairs_from(self, least: int) -> DataFrame:
+        """(before, word, n, own) of all training pairs that occur at least so often."""
+        common = self.common
+
+        def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for row in _rows(batches):
+                before, word, n, tables = _seated_pairs(row, common.value)
+                i = np.flatnonzero(n >= least)
+                own = n[i] - DISCOUNT * tables[i]
+                yield pd.DataFrame({"before": before[i].view(np.int64), "word": word[i].view(np.int64), "n": n[i], "own": own})
+
+        return self.seated.mapInPandas(rows, "before long, word long, n long, own double")
+
+    @property
+    def pairs(self) -> DataFrame:
+        return self.pairs_from(1)
+
+
+def _rows(batches: Iterator[pd.DataFrame]) -> Iterator[dict]:
+    for batch in batches:
+        yield from batch.to_dict("records")
+
+
+def _seated_pairs(row: dict, common: CommonWords) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(before, word, n, mean tables) of a bucket."""
+    n, tables = _unpacked(row["n"], np.int64), _unpacked(row["tables"], np.int64)
+    return common.unpack(row, "before"), common.unpack(row, "word"), n, tables / (SWEEPS - DISCARDED)
+
 
 def fit_language_model(docs: DataFrame) -> LanguageModel:
     """Learn from all texts of ``docs``."""
     texts = docs.select(F.col("text").cast("string").alias("text"))
-    counted = texts.mapInPandas(_count_pairs, "before long, word long, n long")
-    pairs = materialize(counted.groupBy("before", "word").agg(F.sum("n").alias("n")))
-    ones, many = F.count_if(F.col("n") == 1).alias("ones"), F.count_if(F.col("n") > 1).alias("many")
-    words = materialize(pairs.groupBy("word").agg(F.sum("n").alias("n"), ones, many))
-    rooms = materialize(pairs.groupBy("before").agg(ones, many))
+    words = _stored(texts.mapInPandas(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     n_words, n_tokens = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-
-    several = pairs.where("n > 1").join(rooms, "before")
-    sent = words.select("word", (F.col("ones") + F.col("many")).alias("n"))
-    for _ in range(ROUNDS):
-        seated = materialize(_seated(several.join(_parent(sent)[0], "word")))
-        tables = seated.groupBy("word").agg(F.sum("tables").alias("tables"))
-        sent = words.join(tables, "word", "left").select("word", (F.col("ones") + F.coalesce("tables", F.lit(0))).alias("n"))
-        sent = materialize(sent)
+    least = _least(words.groupBy("n").agg(F.count("*").alias("rows")), CACHED)
+    common = docs.sparkSession.sparkContext.broadcast(CommonWords(words.where(F.col("n") >= least).toArrow().to_pandas()))
+    buckets = n_tokens // _BUCKET + 1
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, _, before, word in _gathered(batches):
+            before, word, n = _summed(before, word, np.ones(len(word), np.int64))
+            for row in common.value.deal(before, word, buckets, n=n):
+                yield pd.DataFrame([row])
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lists = [(common.value.unpack(r, "before"), common.value.unpack(r, "word"), _unpacked(r["n"], np.int64)) for r in _rows(batches)]
+        if lists:
+            before, word, n = _summed(*map(np.concatenate, zip(*lists)))
+            for row in common.value.deal(before, word, buckets, n=n):
+                yield pd.DataFrame([row])
+
+    dealt = texts.mapInPandas(deal, f"{_LISTS}, n binary").repartitionById(buckets, F.col("bucket"))
+    pairs = _stored(dealt.mapInPandas(merge, f"{_LISTS}, n binary"))
+
+    def tables_sent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Tables that each word has and that its own restaurant has, in one bucket."""
+        for row in _rows(batches):
+            before, word, n, tables = _seated_pairs(row, common.value)
+            both, of = np.unique(np.concatenate((word, before)), return_inverse=True)
+            sums = [np.bincount(i, v, len(both)) for i, v in ((of[: len(word)], tables), (of[len(word) :], tables), (of[len(word) :], n))]
+            yield pd.DataFrame({"word": both.view(np.int64), "customers": sums[0], "room": sums[1], "n": sums[2].astype(np.int64)})
+
+    sent = words.withColumn("customers", F.col("n"))
+    for last in range(ROUNDS, 0, -1):
+        parent, new_word = _parent(sent)
+        held = parent.where(F.col("n") >= least).select("word", "parent").toArrow().to_pandas()
+        parents = docs.sparkSession.sparkContext.broadcast(common.value.aligned(held, "parent"))
+        other = (1 - new_word - float(held["parent"].sum())) / max(n_words - len(held), 1)
+        seated = pairs.mapInPandas(_seating(common, parents, other), f"{_LISTS}, n binary, tables binary")
+        if last == 1:
+            seated = _stored(seated)
+        sums = [F.sum(c).alias(c) for c in ("customers", "room", "n")]
+        sent = seated.mapInPandas(tables_sent, "word long, customers double, room double, n long").groupBy("word").agg(*sums)
+        sent = _stored(sent.withColumn("customers", F.greatest(F.round("customers"), F.lit(1)).cast("long")))
     parent, new_word = _parent(sent)
-
-    tables = seated.groupBy("before").agg(F.sum("mean").alias("mean"))
-    in_room = rooms.join(tables, "before", "left").select(
-        F.col("before").alias("word"), (F.col("ones") + F.coalesce("mean", F.lit(0.0))).alias("tables")
-    )
     # Every word is followed by one token, so its count is also that of its restaurant.
-    rest = (STRENGTH + DISCOUNT * F.col("tables")) / (STRENGTH + F.col("n"))
-    vocabulary = words.join(parent, "word").join(in_room, "word").select("word", "n", "parent", rest.alias("rest"))
-    own = seated.select("before", "word", "n", (F.col("n") - DISCOUNT * F.col("mean")).alias("own"))
-    own = own.unionByName(pairs.where("n = 1").select("before", "word", "n", F.lit(1 - DISCOUNT).alias("own")))
-    return LanguageModel(materialize(vocabulary), own, n_tokens, n_words, new_word)
+    rest = (STRENGTH + DISCOUNT * F.col("room")) / (STRENGTH + F.col("n"))
+    vocabulary = parent.select("word", "n", "parent", rest.alias("rest"))
+    return LanguageModel(vocabulary, seated, common, buckets, n_tokens, n_words, new_word)
 
 
-def _most_common(counted: DataFrame, limit: int) -> pd.DataFrame:
-    """The rows with the largest n, at most ``limit``; rows of equal n are taken or left together."""
-    sizes = counted.groupBy("n").agg(F.count("*").alias("rows")).toArrow().to_pandas().sort_values("n", ascending=False)
-    taken = sizes["n"][sizes["rows"].cumsum() <= limit]
-    return counted.where(F.col("n") >= (int(taken.min()) if len(taken) else 1 << 62)).toArrow().to_pandas()
+def _seating(common: Broadcast[CommonWords], parents: Broadcast[np.ndarray], other: float) -> Callable:
+    def seated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for row in _rows(batches):
+            before, word, n = common.value.unpack(row, "before"), common.value.unpack(row, "word"), _unpacked(row["n"], np.int64)
+            order = np.lexsort((word, before))
+            tables = np.empty_like(n)
+            tables[order] = _seat_bucket(before[order], word[order], n[order], common.value, parents.value, other)
+            yield pd.DataFrame([row | {"tables": _packed(tables)}])
 
+    return seated
 
-def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted key is among the sorted keys, or -1."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
+
+def _least(sizes: DataFrame, limit: int) -> int:
+    """The smallest n so that at most ``limit`` rows have it or more; ``sizes`` has the rows of each n."""
+    by_n = sizes.toArrow().to_pandas().sort_values("n", ascending=False)
+    taken = by_n["n"][by_n["rows"].cumsum() <= limit]
+    return int(taken.min()) if len(taken) else 1 << 62
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, held_out: Column) -> DataFrame:
     """Per document: doc_id, held_out, n_tokens, n_known (tokens that occur in training),
     train_tokens, base_score (unigram counts plus 0.1) and score, both log10 of the text's
     probability."""
-    top, top_pairs = _most_common(model.vocabulary, CACHED), _most_common(model.pairs, CACHED_PAIRS)
-    top["word"] = top["word"].to_numpy().view(np.uint64)
-    top = top.sort_values("word")
+    spark, common, buckets = docs.sparkSession, model.common, model.buckets
+
+    def sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for row in _rows(batches):
+            n, rows = np.unique(_unpacked(row["n"], np.int64), return_counts=True)
+            yield pd.DataFrame({"n": n, "rows": rows})
+
+    by_n = model.seated.mapInPandas(sizes, "n long, rows long").groupBy("n").agg(F.sum("rows").alias("rows"))
+    top_pairs = model.pairs_from(_least(by_n, CACHED_PAIRS)).toArrow().to_pandas()
     pair = _pair(*(top_pairs[c].to_numpy().view(np.uint64) for c in ("before", "word")))
     by_pair = np.argsort(pair)
-    held = [top[c].to_numpy() for c in ("word", "n", "parent", "rest")] + [pair[by_pair], top_pairs["own"].to_numpy()[by_pair]]
-    shared = docs.sparkSession.sparkContext.broadcast(held)
-
-    def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
-        """Tokens with what is known here: whether both words are, and then whether the pair is."""
-        known, count, parent, rest, pairs, own = shared.value
+    least = int(common.value.n.min()) if len(common.value.n) else 1 << 62
+    top = model.vocabulary.where(F.col("n") >= least).toArrow().to_pandas()
+    values = [common.value.aligned(top, c) for c in ("parent", "rest")]
+    shared = spark.sparkContext.broadcast([*values, pair[by_pair], top_pairs["own"].to_numpy()[by_pair]])
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """One row per document with what is known here, and lists of the tokens whose pair isn't."""
+        parent, rest, pairs, own = shared.value
+        for docs, of, before, word in _gathered(batches):
+            follows = common.value.numbers(word)
+            known = np.flatnonzero(follows >= 0)
+            place = _places(pairs, _pair(before, word))
+            found = np.flatnonzero((place >= 0) & (follows >= 0))
+            leads = common.value.numbers(before[found])
+            found, leads = found[leads >= 0], leads[leads >= 0]
+            chance = own[place[found]] / (STRENGTH + common.value.n[leads]) + rest[leads] * parent[follows[found]]
+            yield docs.assign(
+                bucket=np.arange(len(docs)) % buckets,
+                score=np.bincount(of[found], np.log10(chance), len(docs)),
+                base=np.bincount(of[known], np.log10(common.value.n[follows[known]] + 0.1), len(docs)),
+                known=np.bincount(of[known], minlength=len(docs)),
+                tokens=np.bincount(of, minlength=len(docs)),
+                **dict.fromkeys(("before", "before_rare", "word", "word_rare", "doc")),
+            )
+            asked = np.ones(len(word), bool)
+            asked[found] = False
+            ids = docs["doc_id"].to_numpy()[of[asked]]
+            for row in common.value.deal(before[asked], word[asked], buckets, doc=ids):
+                yield pd.DataFrame([row | dict.fromkeys(("doc_id", "held_out", "score", "base", "known", "tokens"))])
+
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Scores of common words, summed by document; other words one by one, to be looked up.
+
+        The bucket's pairs come first.
+        """
+        parent, rest, _, _ = shared.value
+        pairs, own = np.empty(0, np.uint64), np.empty(0)
+        rooms, customers, left = np.empty(0, np.uint64), np.empty(0), np.empty(0)
+        nothing = {"held_out": None, "base": 0.0, "known": 0, "tokens": 0}
         for batch in batches:
-            ids, held = batch["doc_id"].to_numpy(), batch["held_out"].to_numpy()
-            for first, of, words in tokens_of(list(batch["text"])):
-                before = _before(words)
-                at = _places(known, words)
-                at_before = np.concatenate((_places(known, before[:1]), at[:-1]))
-                common = np.flatnonzero((at >= 0) & (at_before >= 0))
-                rare = np.flatnonzero((at < 0) | (at_before < 0))
-                scale = 1 / (STRENGTH + count[at_before[common]])
-                left = rest[at_before[common]] * parent[at[common]]
-                place = _places(pairs, _pair(before[common], words[common]))
-                keys = lambda i: {
-                    "doc_id": ids[first + of[i]],
-                    "held_out": held[first + of[i]],
-                    "before": before[i].view(np.int64),
-                    "word": words[i].view(np.int64),
-                }
-                yield ids[first :], held[first :], of, keys, common, rare, scale, left, place, own, count[at[common]]
-
-    def ask_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Tokens of common words whose pair is to be looked up."""
-        for _, _, _, keys, common, _, scale, left, place, _, _ in tokens(batches):
-            asked = place < 0
-            yield pd.DataFrame({**keys(common[asked]), "scale": scale[asked], "left": left[asked]})
-
-    def ask_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """One row per document with what is known here, and the tokens with a rare word."""
-        for ids, held, of, keys, common, rare, scale, left, place, own, count in tokens(batches):
-            n = of[-1] + 1
-            found = place >= 0
-            score = np.log10(own[place[found]] * scale[found] + left[found])
-            sums = {
-                "score": np.bincount(of[common[found]], score, n),
-                "base": np.bincount(of[common], np.log10(count + 0.1), n),
-                "known": np.bincount(of[common], minlength=n),
-                "tokens": np.bincount(of, minlength=n),
-            }
-            # No word has the hash 4 * i; such keys spread these rows over the joins' tasks.
-            nowhere = np.arange(n) * 4
-            yield pd.DataFrame({"doc_id": ids[:n], "held_out": held[:n], "before": nowhere, "word": nowhere, **sums})
-            yield pd.DataFrame({**keys(rare), "score": 0.0, "base": 0.0, "known": 0, "tokens": 0})
-
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text"), held_out.alias("held_out"))
-    fields = "doc_id long, held_out boolean, before long, word long, "
-    own = model.pairs.select("before", "word", "own")
-    asked = rows.mapInPandas(ask_pairs, fields + "scale double, left double").join(own, ["before", "word"], "left")
-    zero = F.lit(0).cast("long")
-    asked = asked.select(
-        "doc_id",
-        "held_out",
-        F.log10(F.coalesce("own", F.lit(0.0)) * F.col("scale") + F.col("left")).alias("score"),
-        F.lit(0.0).alias("base"),
-        zero.alias("known"),
-        zero.alias("tokens"),
+            sums = batch[batch["before"].isna()]
+            # No word has the hash 4 * i; such keys spread these rows over the join's tasks.
+            yield sums[["doc_id", "held_out", "score", "base", "known", "tokens"]].assign(word=np.arange(len(sums)) * 4, own=None, rest=None)
+            for row in batch[batch["before"].notna()].to_dict("records"):
+                if row["tables"] is not None:
+                    before, word, n, tables = _seated_pairs(row, common.value)
+                    key = _pair(before, word)
+                    order = np.argsort(key)
+                    pairs, own = key[order], (n - DISCOUNT * tables)[order]
+                    rooms, of = np.unique(before, return_inverse=True)
+                    customers = np.bincount(of, n)
+                    left = (STRENGTH + DISCOUNT * np.bincount(of, tables)) / (STRENGTH + customers)
+                    continue
+                before, word = common.value.unpack(row, "before"), common.value.unpack(row, "word")
+                doc, of = np.unique(_unpacked(row["doc"], np.int64), return_inverse=True)
+                leads, follows = common.value.numbers(before), common.value.numbers(word)
+                n, spread = np.zeros(len(word)), np.ones(len(word))
+                room = _places(rooms, before)
+                for i, at, counts, rests in ((leads < 0) & (room >= 0), room, customers, left), (leads >= 0, leads, common.value.n, rest):
+                    n[i], spread[i] = counts[at[i]], rests[at[i]]
+                place = _places(pairs, _pair(before, word))
+                mine = np.zeros(len(word))
+                mine[place >= 0] = own[place[place >= 0]]
+                mine /= STRENGTH + n
+                i, rare = np.flatnonzero(follows >= 0), np.flatnonzero(follows < 0)
+                score = np.bincount(of[i], np.log10(mine[i] + spread[i] * parent[follows[i]]), len(doc))
+                yield pd.DataFrame({"doc_id": doc, "score": score, "word": doc * 4, "own": None, "rest": None, **nothing})
+                yield pd.DataFrame(
+                    {"doc_id": doc[of[rare]], "score": 0.0, "word": word[rare].view(np.int64), "own": mine[rare], "rest": spread[rare], **nothing}
+                )
+
+    no_id = F.lit(-(1 << 63)).cast("long")
+    rows = docs.select(
+        F.coalesce(F.col("doc_id").cast("long"), no_id).alias("doc_id"),
+        F.col("text").cast("string").alias("text"),
+        held_out.alias("held_out"),
     )
-    follows = model.vocabulary.select("word", "n", "parent")
-    leads = model.vocabulary.select(F.col("word").alias("before"), F.col("n").alias("n_before"), "rest")
-    rare = rows.mapInPandas(ask_words, fields + "score double, base double, known long, tokens long")
-    rare = rare.join(follows, "word", "left").join(leads, "before", "left").join(own, ["before", "word"], "left")
-    chance = F.coalesce("own", F.lit(0.0)) / (STRENGTH + F.coalesce("n_before", F.lit(0)))
-    chance += F.coalesce("rest", F.lit(1.0)) * F.coalesce("parent", F.lit(model.new_word))
-    summed = F.col("tokens") > 0
-    rare = rare.select(
+    sums = "doc_id long, held_out boolean, score double, base double, known long, tokens long"
+    dealt = rows.mapInPandas(deal, f"{_LISTS}, doc binary, {sums}").unionByName(model.seated, allowMissingColumns=True)
+    dealt = dealt.repartitionById(buckets, F.col("bucket")).sortWithinPartitions(F.col("tables").isNull())
+    asked = dealt.mapInPandas(look_up, f"{sums}, word long, own double, rest double")
+    rare = model.vocabulary.where(F.col("n") < least).select("word", "n", "parent")
+    looked_up = F.col("own").isNotNull()
+    chance = F.col("own") + F.col("rest") * F.coalesce("parent", F.lit(model.new_word))
+    scored = asked.join(rare, "word", "left").select(
         "doc_id",
         "held_out",
-        F.when(summed, F.col("score")).otherwise(F.log10(chance)).alias("score"),
-        F.when(summed, F.col("base")).otherwise(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("base"),
-        F.when(summed, F.col("known")).otherwise(F.col("n").isNotNull().cast("long")).alias("known"),
+        F.when(looked_up, F.log10(chance)).otherwise(F.col("score")).alias("score"),
+        F.when(looked_up, F.log10(F.coalesce("n", F.lit(0)) + 0.1)).otherwise(F.col("base")).alias("base"),
+        F.when(looked_up, F.col("n").isNotNull().cast("long")).otherwise(F.col("known")).alias("known"),
         "tokens",
     )
-    sums = asked.unionByName(rare).groupBy("doc_id", "held_out").agg(*[F.sum(c).alias(c) for c in ("score", "base", "known", "tokens")])
+    summed = scored.groupBy("doc_id").agg(
+        F.max("held_out").alias("held_out"), *[F.sum(c).alias(c) for c in ("score", "base", "known", "tokens")]
+    )
     norm = float(np.log10(model.n_tokens + 0.1 * (model.n_words + 1)))
-    return sums.select(
-        "doc_id",
+    return summed.select(
+        F.nullif("doc_id", no_id).alias("doc_id"),
         "held_out",
         F.col("tokens").alias("n_tokens"),
         F.col("known").alias("n_known"),
