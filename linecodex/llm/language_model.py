@@ -54,7 +54,7 @@ _BUCKET = 1 << 21
 #: Bytes of text handled together, unless a single text is longer.
 _CHUNK = 1 << 20
 #: Tokens that a task gathers before it passes them on.
-_TOKENS = 1 << 21
+_TOKENS = 1 << 19
 _END = np.uint64(1)
 
 
@@ -162,17 +162,20 @@ class CommonWords:
         words[numbers < 0] = _unpacked(row[f"{name}_rare"], np.uint64)
         return words
 
-    def deal(self, before: np.ndarray, word: np.ndarray, buckets: int, **more: np.ndarray) -> Iterator[dict]:
-        """One row of compressed lists for each bucket. A pair's bucket depends on the word before
-        and, in large restaurants, on the word."""
-        leads, follows = self.numbers(before), self.numbers(word)
+    def deal(
+        self, before: np.ndarray, word: np.ndarray, leads: np.ndarray, follows: np.ndarray, buckets: int, **more: np.ndarray
+    ) -> Iterator[dict]:
+        """One row of compressed lists for each bucket; ``leads`` and ``follows`` number the words.
+
+        A pair's bucket depends on the word before and, in large restaurants, on the word.
+        """
         room = before.copy()
         large = np.flatnonzero(leads >= 0)
         large = large[self.n[leads[large]] >= _PIECE]
         pieces = (self.n[leads[large]] // _PIECE + 1).astype(np.uint64)
         room[large] += mixed(word[large]) % pieces
         bucket = (mixed(room) % np.uint64(buckets)).astype(np.int64)
-        order = np.lexsort((before, leads, bucket))
+        order = np.argsort((bucket << 32) + leads, kind="stable")
         edges = np.flatnonzero(np.diff(bucket[order], prepend=-1))
         for i in np.split(order, edges[1:]) if len(order) else []:
             lists = {f"before{k}": v for k, v in self.pack(before[i], leads[i]).items()}
@@ -183,12 +186,18 @@ class CommonWords:
 _LISTS = "bucket int, before binary, before_rare binary, word binary, word_rare binary"
 
 
-def _summed(before: np.ndarray, word: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each pair once, in order, with the sum of its n."""
-    order = np.lexsort((word, before))
-    before, word = before[order], word[order]
-    edges = np.flatnonzero(np.concatenate(([True], (before[1:] != before[:-1]) | (word[1:] != word[:-1]))))
-    return before[edges], word[edges], np.add.reduceat(n[order].astype(np.int64), edges)
+def _numbers(common: CommonWords, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the word before each word and of the words, which are whole texts."""
+    follows = common.numbers(words)
+    return np.concatenate((common.numbers(np.array([_END])), follows[:-1])), follows
+
+
+def _merged(before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts equal pairs together, and where in it each pair begins."""
+    key = _pair(before, word)
+    order = np.argsort(key)
+    key = key[order]
+    return order, np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
 
 
 def seat(customers: np.ndarray, new_table: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -215,7 +224,7 @@ def seat(customers: np.ndarray, new_table: np.ndarray, random: np.random.Generat
 def _seat_bucket(
     before: np.ndarray, word: np.ndarray, n: np.ndarray, common: CommonWords, parents: np.ndarray, other: float
 ) -> np.ndarray:
-    """Tables of each pair, summed over the sweeps that count. The pairs are in order."""
+    """Tables of each pair, summed over the sweeps that count. Pairs of one restaurant are together."""
     starts = np.concatenate(([True], before[1:] != before[:-1]))
     room, host = np.cumsum(starts) - 1, common.numbers(before[starts])
     here = np.bincount(room, n)
@@ -321,15 +330,21 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, _, before, word in _gathered(batches):
-            before, word, n = _summed(before, word, np.ones(len(word), np.int64))
-            for row in common.value.deal(before, word, buckets, n=n):
+            leads, follows = _numbers(common.value, word)
+            order, edges = _merged(before, word)
+            i, n = order[edges], np.diff(np.append(edges, len(order)))
+            for row in common.value.deal(before[i], word[i], leads[i], follows[i], buckets, n=n):
                 yield pd.DataFrame([row])
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lists = [(common.value.unpack(r, "before"), common.value.unpack(r, "word"), _unpacked(r["n"], np.int64)) for r in _rows(batches)]
         if lists:
-            before, word, n = _summed(*map(np.concatenate, zip(*lists)))
-            for row in common.value.deal(before, word, buckets, n=n):
+            before, word, n = map(np.concatenate, zip(*lists))
+            order, edges = _merged(before, word)
+            i, n = order[edges], np.add.reduceat(n[order], edges)
+            before, word = before[i], word[i]
+            numbers = common.value.numbers(before), common.value.numbers(word)
+            for row in common.value.deal(before, word, *numbers, buckets, n=n):
                 yield pd.DataFrame([row])
 
     dealt = texts.mapInPandas(deal, f"{_LISTS}, n binary").repartitionById(buckets, F.col("bucket"))
@@ -366,7 +381,7 @@ def _seating(common: Broadcast[CommonWords], parents: Broadcast[np.ndarray], oth
     def seated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in _rows(batches):
             before, word, n = common.value.unpack(row, "before"), common.value.unpack(row, "word"), _unpacked(row["n"], np.int64)
-            order = np.lexsort((word, before))
+            order = np.argsort(before, kind="stable")
             tables = np.empty_like(n)
             tables[order] = _seat_bucket(before[order], word[order], n[order], common.value, parents.value, other)
             yield pd.DataFrame([row | {"tables": _packed(tables)}])
@@ -405,13 +420,12 @@ def score_texts(docs: DataFrame, model: LanguageModel, held_out: Column) -> Data
         """One row per document with what is known here, and lists of the tokens whose pair isn't."""
         parent, rest, pairs, own = shared.value
         for docs, of, before, word in _gathered(batches):
-            follows = common.value.numbers(word)
+            leads, follows = _numbers(common.value, word)
             known = np.flatnonzero(follows >= 0)
-            place = _places(pairs, _pair(before, word))
-            found = np.flatnonzero((place >= 0) & (follows >= 0))
-            leads = common.value.numbers(before[found])
-            found, leads = found[leads >= 0], leads[leads >= 0]
-            chance = own[place[found]] / (STRENGTH + common.value.n[leads]) + rest[leads] * parent[follows[found]]
+            found = np.flatnonzero((leads >= 0) & (follows >= 0))
+            place = _places(pairs, _pair(before[found], word[found]))
+            found, place = found[place >= 0], place[place >= 0]
+            chance = own[place] / (STRENGTH + common.value.n[leads[found]]) + rest[leads[found]] * parent[follows[found]]
             yield docs.assign(
                 bucket=np.arange(len(docs)) % buckets,
                 score=np.bincount(of[found], np.log10(chance), len(docs)),
@@ -420,10 +434,9 @@ def score_texts(docs: DataFrame, model: LanguageModel, held_out: Column) -> Data
                 tokens=np.bincount(of, minlength=len(docs)),
                 **dict.fromkeys(("before", "before_rare", "word", "word_rare", "doc")),
             )
-            asked = np.ones(len(word), bool)
-            asked[found] = False
+            asked = np.delete(np.arange(len(word)), found)
             ids = docs["doc_id"].to_numpy()[of[asked]]
-            for row in common.value.deal(before[asked], word[asked], buckets, doc=ids):
+            for row in common.value.deal(before[asked], word[asked], leads[asked], follows[asked], buckets, doc=ids):
                 yield pd.DataFrame([row | dict.fromkeys(("doc_id", "held_out", "score", "base", "known", "tokens"))])
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
