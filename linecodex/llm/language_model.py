@@ -333,8 +333,7 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
             leads, follows = _numbers(common.value, word)
             order, edges = _merged(before, word)
             i, n = order[edges], np.diff(np.append(edges, len(order)))
-            for row in common.value.deal(before[i], word[i], leads[i], follows[i], buckets, n=n):
-                yield pd.DataFrame([row])
+            yield pd.DataFrame(common.value.deal(before[i], word[i], leads[i], follows[i], buckets, n=n))
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lists = [(common.value.unpack(r, "before"), common.value.unpack(r, "word"), _unpacked(r["n"], np.int64)) for r in _rows(batches)]
@@ -344,8 +343,7 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
             i, n = order[edges], np.add.reduceat(n[order], edges)
             before, word = before[i], word[i]
             numbers = common.value.numbers(before), common.value.numbers(word)
-            for row in common.value.deal(before, word, *numbers, buckets, n=n):
-                yield pd.DataFrame([row])
+            yield pd.DataFrame(common.value.deal(before, word, *numbers, buckets, n=n))
 
     dealt = texts.mapInPandas(deal, f"{_LISTS}, n binary").repartitionById(buckets, F.col("bucket"))
     pairs = _stored(dealt.mapInPandas(merge, f"{_LISTS}, n binary"))
@@ -436,8 +434,9 @@ def score_texts(docs: DataFrame, model: LanguageModel, held_out: Column) -> Data
             )
             asked = np.delete(np.arange(len(word)), found)
             ids = docs["doc_id"].to_numpy()[of[asked]]
-            for row in common.value.deal(before[asked], word[asked], leads[asked], follows[asked], buckets, doc=ids):
-                yield pd.DataFrame([row | dict.fromkeys(("doc_id", "held_out", "score", "base", "known", "tokens"))])
+            if len(asked):
+                lists = common.value.deal(before[asked], word[asked], leads[asked], follows[asked], buckets, doc=ids)
+                yield pd.DataFrame(lists).assign(**dict.fromkeys(("doc_id", "held_out", "score", "base", "known", "tokens")))
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Scores of common words, summed by document; other words one by one, to be looked up.

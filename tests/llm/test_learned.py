@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from linecodex.llm import language, language_model, toxicity
@@ -103,3 +104,14 @@ def test_probabilities_add_up_to_one(documents, monkeypatch):
         own[x.before] += x.own
     for word, x in words.items():
         assert abs(own[word] / (language_model.STRENGTH + x.n) + x.rest - 1) < 1e-9
+
+
+def test_tables_match_seating_one_customer_at_a_time():
+    for customers, weight in ((2, 0.5), (12, 3.0), (300, 0.1), (300, 20.0)):
+        chance = np.zeros(customers + 2)  # of each number of tables, exactly
+        chance[1], tables = 1.0, np.arange(customers + 2)
+        for seated in range(1, customers):
+            opens = weight / (weight + np.maximum(seated - language_model.DISCOUNT * tables, 0))
+            chance = chance * (1 - opens) + np.roll(chance * opens, 1)
+        got = language_model.seat(np.full(20000, customers), np.full(20000, weight), np.random.default_rng(7))
+        assert abs(got.mean() / (chance @ tables) - 1) < 0.05
