@@ -3,8 +3,8 @@
 Landing is at-least-once and a replayed row may arrive in any later micro-batch, so every
 stream first drops line_ids it has already seen, with Spark's stateful deduplication. The
 state holds one entry per distinct line_id and has no watermark, because a row may land
-arbitrarily late and must still count; on a large deployment use the RocksDB state store
-provider so that this state lives on local disk and in the checkpoint, not in memory.
+arbitrarily late and must still count. It grows with all lines ever landed, so streams keep it
+in RocksDB, on local disk and in the checkpoint, with a fixed share of memory.
 
 Exactly-once output:
 
@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -79,10 +80,35 @@ def landed_lines(
     return reader.parquet(folder)
 
 
+_STATE = "spark.sql.streaming.stateStore"
+#: Where streams keep their state. A checkpoint begun with other settings keeps its own.
+STATE_ON_DISK = {
+    f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE}.rocksdb.boundedMemoryUsage": "true",
+}
+
+
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for what starts inside; the session has its own again afterwards."""
+    own = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in own.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def _start(frame: DataFrame, name: str, checkpoint: str, handler, *, available_now: bool, output_mode: str = "append") -> StreamingQuery:
     writer = frame.writeStream.queryName(name).outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.foreachBatch(handler).start()
+    with _settings(frame.sparkSession, STATE_ON_DISK):
+        return writer.foreachBatch(handler).start()
 
 
 @dataclass(frozen=True)
@@ -131,7 +157,8 @@ def _start_counts(counts: DataFrame, name: str, out_dir: str, *, available_now:
     table = os.path.join(out_dir, "counts")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_parquet(batch.coalesce(1), os.path.join(table, f"{BATCH_ID}={batch_id}"))
+        # Only the finished counts go to one task; coalescing would keep all state in that task.
+        sinks.write_parquet(batch.repartition(1), os.path.join(table, f"{BATCH_ID}={batch_id}"))
 
     return _start(
         counts, name, os.path.join(out_dir, "_checkpoint"), write_batch, available_now=available_now,

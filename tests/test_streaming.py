@@ -1,6 +1,7 @@
 """Streams over a landing folder: files arriving in batches, replays in later batches,
 stops, restarts and a batch that is re-run after a crash."""
 
+import datetime as dt
 import glob
 import os
 
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from lines import with_fields
 from sql_compare import normalized
 from linecodex.plans import records, tabulations
 from linecodex.streaming import jobs
@@ -117,3 +119,16 @@ def test_streams_read_a_table_of_several_part_files(spark, tiny, scratch):
     assert phones["declined"] == tabulations.phone_access_declined(spark, tiny).first()[0]
     landed = lines.where("arrived_at IS NOT NULL").select("line_id").distinct().count()
     assert jobs.stream_landing_rate(spark, scratch).agg(F.sum("lines")).first()[0] == landed
+
+
+def test_streams_keep_their_state_on_disk(spark, tiny, scratch):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    own, in_memory = spark.conf.get(key), "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(key, in_memory)
+    try:
+        jobs.stream_landing_rate(spark, tiny, scratch)
+        assert spark.conf.get(key) == in_memory
+    finally:
+        spark.conf.set(key, own)
+    state = glob.glob(os.path.join(scratch, "_checkpoint", "state", "**", "*"), recursive=True)
+    assert any(f.endswith(".zip") for f in state) and not any(f.endswith(".delta") for f in state)
