@@ -30,12 +30,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from .. import household_survey as hs
@@ -209,47 +206,37 @@ ANNOUNCEMENT_SCHEMA = StructType(
 QUIET = 24 * 3600 * 1_000_000
 
 
-def announcements(arrived: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(announced_at, responders): when lines that arrived at these times, in microseconds, had
-    been quiet for long enough, and how many had arrived by then."""
-    arrived = np.sort(arrived)
-    last = np.flatnonzero(np.append(np.diff(arrived) > QUIET, True))
-    return arrived[last] + QUIET, last + 1
-
-
-def _announce(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Remember a household's lines and give all its announcements anew, as a late line can
-    change earlier ones."""
-    known = dict(zip(*state.get)) if state.exists else {}
-    before = len(known)
-    for batch in rows:
-        known |= dict(zip(batch["line_id"].tolist(), batch["micros"].tolist()))
-    if len(known) > before:  # replayed lines change nothing
-        state.update((list(known), list(known.values())))
-        at, responders = announcements(np.array(list(known.values()), np.int64))
-        found = {"announcement": np.arange(1, len(at) + 1), "micros": at, "responders": responders}
-        yield pd.DataFrame({**dict(zip(HOUSEHOLD, key)), **found})
+def announcements(households: DataFrame) -> DataFrame:
+    """When the lines of each household had been quiet for long enough, and how many had arrived
+    by then. ``seen`` holds its lines as (line_id, micros); of a line that came at several times
+    the last one counts."""
+    size = F.size("seen")
+    last = lambda x, i: (i == size - 1) | ~x["line_id"].eqNullSafe(F.get("seen", i + 1)["line_id"])
+    times = F.sort_array(F.transform(F.filter("seen", last), lambda x: x["micros"]))
+    arrived = households.withColumn("seen", F.sort_array("seen")).select(*HOUSEHOLD, times.alias("micros"))
+    quiet = lambda n: (n == F.size("micros")) | (F.get("micros", n) - F.get("micros", n - 1) > QUIET)
+    ends = F.filter(F.sequence(F.lit(1), F.size("micros")), quiet)
+    return arrived.select(*HOUSEHOLD, "micros", F.posexplode(ends).alias("place", "n")).select(
+        *HOUSEHOLD,
+        (F.col("place") + 1).cast("long").alias("announcement"),
+        F.timestamp_micros(F.get("micros", F.col("n") - 1) + QUIET).alias("announced_at"),
+        F.col("n").cast("long").alias("responders"),
+    )
 
 
 def start_announce_households(lines: DataFrame, out_dir: str, *, available_now: bool = False) -> StreamingQuery:
     """Keep the announcements of all households up to date.
 
     State holds the line ids and arrival times of each household. Every micro-batch writes all
-    announcements of the households it touched; those of the newest batch count. Lines without
-    household id or arrival time are left out; no line is too late.
+    announcements of the households it touched, as a late line can change earlier ones; those of
+    the newest batch count. Lines without household id or arrival time are left out; no line is
+    too late.
     """
     micros = F.unix_micros("arrived_at").alias("micros")
     landed = valid_lines(lines.where(F.col("arrived_at").isNotNull()).select("line_id", "line", "arrived_at"))
     members = decode_lines(landed.select("line_id", "line", micros), keys=("line_id", "micros"), names=HOUSEHOLD)
     members = members.where(F.col(HOUSEHOLD[1]) != hs.BLANK_HOUSEHOLD_ID)
-    found = members.groupBy(*HOUSEHOLD).applyInPandasWithState(
-        _announce,
-        f"{HOUSEHOLD[0]} string, {HOUSEHOLD[1]} string, announcement long, micros long, responders long",
-        "ids array<long>, micros array<long>",
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
-    found = found.select(*HOUSEHOLD, "announcement", F.timestamp_micros("micros").alias("announced_at"), "responders")
+    found = announcements(members.groupBy(*HOUSEHOLD).agg(F.collect_set(F.struct("line_id", "micros")).alias("seen")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))

@@ -121,6 +121,28 @@ def test_streams_read_a_table_of_several_part_files(spark, tiny, scratch):
     assert jobs.stream_landing_rate(spark, scratch).agg(F.sum("lines")).first()[0] == landed
 
 
+def test_households_are_announced_again_after_late_lines(spark, scratch):
+    """Households made up for the test; their lines land in two micro-batches."""
+    hour = lambda h: dt.datetime(2016, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=h)
+    line = lambda household: with_fields((1, household), (71, "00001"))
+    first = [(1, line("1"), hour(0)), (2, line("1"), hour(50)), (1, line("1"), hour(0)), (3, line("2"), hour(5)), (4, line("2"), None)]
+    late = [(5, line("1"), hour(24)), (6, line("1"), hour(30)), (3, line("2"), hour(5)), (7, line("3"), hour(9))]
+    out, folder = os.path.join(scratch, "out"), os.path.join(scratch, "landing")
+    expected = [{"1": [(1, 24, 1), (2, 74, 2)], "2": [(1, 29, 1)]}, {"1": [(1, 74, 4)], "2": [(1, 29, 1)], "3": [(1, 33, 1)]}]
+    for rows, known in zip((first, late), expected):
+        spark.createDataFrame(rows, "line_id long, line string, arrived_at timestamp").coalesce(1).write.mode("append").parquet(folder)
+        lines = ss.landed_lines(spark, folder, spark.read.parquet(folder).schema)
+        query = ss.start_announce_households(lines, out, available_now=True)
+        query.awaitTermination()
+        # Kept by Spark's own aggregation: calling Python for every household takes too long.
+        assert [s["operatorName"] for s in query.lastProgress["stateOperators"]] == ["stateStoreSave"]
+        got = {}
+        for r in ss.read_announcements(spark, out).orderBy("announcement").collect():
+            after = r["announced_at"].astimezone(dt.timezone.utc) - hour(0)
+            got.setdefault(r["full_household_identifier"][0], []).append((r["announcement"], after / dt.timedelta(hours=1), r["responders"]))
+        assert got == known
+
+
 def test_streams_keep_their_state_on_disk(spark, tiny, scratch):
     key = "spark.sql.streaming.stateStore.providerClass"
     own, in_memory = spark.conf.get(key), "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
