@@ -85,3 +85,18 @@ def test_report_after_deliveries_in_any_order(spark, scratch, order):
     left = spark.createDataFrame(DELIVERIES["c"] + DELIVERIES["d"], SCHEMA)
     expected = rows_of(survey_report_from_cells(report_cells(left)), "responder_count")
     assert rows_of(replacements.current_report(spark, scratch + "/ledger"), "responder_count") == expected
+
+
+@pytest.mark.parametrize("order,backlog", [("abcd", 4), ("dcba", 4), ("cabd", 2), ("bcad", 3), ("dcab", 1)])
+def test_a_backlog_is_worked_in_as_if_one_by_one(spark, scratch, order, backlog):
+    names, later = order[:backlog], order[backlog:]
+    lines = spark.createDataFrame([(n, *row) for n in names for row in DELIVERIES[n]], f"delivery string, {SCHEMA}")
+    known = [(n, REPLACES.get(n), i) for i, n in enumerate(names, 1)]
+    deliveries = spark.createDataFrame(known, "delivery string, replaces string, place int")
+    for _ in range(2):  # the second time changes nothing
+        replacements.work_in_backlog(scratch + "/ledger", lines, deliveries)
+    for name in later:
+        replacements.work_in(scratch + "/ledger", name, spark.createDataFrame(DELIVERIES[name], SCHEMA), replaces=REPLACES.get(name))
+    left = spark.createDataFrame(DELIVERIES["c"] + DELIVERIES["d"], SCHEMA)
+    expected = rows_of(survey_report_from_cells(report_cells(left)), "responder_count")
+    assert rows_of(replacements.current_report(spark, scratch + "/ledger"), "responder_count") == expected
