@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from ..household_survey import LAYOUT
 from ..operators.label_models import summed
+from ..session import new_output_dir
+from ..sources.sinks import write_parquet
 
 #: How many characters a line may have gained (or lost, below zero).
 SHIFTS = (-2, -1, 1, 2)
@@ -51,14 +53,14 @@ def _length(line: Column) -> Column:
     return F.length(F.regexp_replace(line, r"\r\z", ""))
 
 
-def usual_texts(lines: DataFrame) -> UsualTexts:
-    """Count the texts of every field, and the lengths, over all of ``lines``."""
+def usual_texts(lines: DataFrame, total: int) -> UsualTexts:
+    """Count the texts of every field, and the lengths, over all of ``lines``, ``total`` in number."""
     texts = [F.substring("line", *mark) for mark in _MARKS]
     texts = [F.regexp_replace(t, "[0-9]", "9") if m[0] == _ID_2.position else t for t, m in zip(texts, _MARKS)]
     texts.append(_length(F.col("line")).cast("string"))
     found = F.array(*[F.struct(F.lit(i).alias("field"), t.alias("text")) for i, t in enumerate(texts)])
     counts = lines.select(F.inline(found)).groupBy("field", "text").agg(F.count("*").alias("n"))
-    total = max(1, lines.count())
+    total = max(1, total)
     rows = counts.where(F.col("n") * _RARE >= total).toPandas().sort_values(["field", "text"])
     usual = []
     for i in range(len(texts)):
@@ -74,30 +76,56 @@ def _fit(texts: pa.Array, usual: tuple[pa.Array, np.ndarray]) -> np.ndarray:
     return logs[pc.fill_null(pc.index_in(texts, known), len(known)).to_numpy()]
 
 
+def _fits_of_fields(lines: pa.Array, usual: UsualTexts, shift: int) -> np.ndarray:
+    """Log-likelihood of the text ``shift`` characters beside the place of each field."""
+    columns = []
+    for (position, width), texts in zip(_MARKS, usual.fields):
+        start = position - 1 + shift
+        text = pc.utf8_slice_codeunits(lines, max(start, 0), max(start + width, 0))
+        if position == _ID_2.position:
+            text = pc.replace_substring_regex(text, "[0-9]", "9")
+        columns.append(_fit(text, texts))
+    return np.column_stack(columns)
+
+
+def _fits_of_lengths(lines: pa.Array, usual: UsualTexts) -> dict[int, np.ndarray]:
+    """Log-likelihood of each line's length without a shift of so many characters."""
+    size, of = np.unique(pc.utf8_length(pc.replace_substring_regex(lines, r"\r\z", "")).to_numpy(), return_inverse=True)
+    return {shift: _fit(pa.array((size - shift).astype(str), pa.string()), usual.lengths)[of][:, None] for shift in (0, *SHIFTS)}
+
+
+def _from_here_on(fits: np.ndarray) -> np.ndarray:
+    return np.cumsum(fits[..., ::-1], axis=-1)[..., ::-1]
+
+
 def _fits(lines: pa.Array, usual: UsualTexts) -> np.ndarray:
     """Log-likelihood of each line under every one of ``CHANGES``."""
-
-    def of_fields(shift: int) -> np.ndarray:
-        columns = []
-        for (position, width), texts in zip(_MARKS, usual.fields):
-            start = position - 1 + shift
-            text = pc.utf8_slice_codeunits(lines, max(start, 0), max(start + width, 0))
-            if position == _ID_2.position:
-                text = pc.replace_substring_regex(text, "[0-9]", "9")
-            columns.append(_fit(text, texts))
-        return np.column_stack(columns)
-
-    size = pc.utf8_length(pc.replace_substring_regex(lines, r"\r\z", "")).to_numpy()
-    length = lambda shift: _fit(pa.array((size - shift).astype(str)), usual.lengths)[:, None]
-    here = of_fields(0)
+    length, here = _fits_of_lengths(lines, usual), _fits_of_fields(lines, usual, 0)
     before = np.cumsum(here, axis=1) - here  # of the fields left of each one
-    found = [here.sum(axis=1, keepdims=True) + length(0)]
+    found = [here.sum(axis=1, keepdims=True) + length[0]]
     for shift in SHIFTS:
-        after = np.cumsum(of_fields(shift)[:, ::-1], axis=1)[:, ::-1]
-        found.append(before + after + length(shift))
+        found.append(before + _from_here_on(_fits_of_fields(lines, usual, shift)) + length[shift])
     return np.hstack(found)
 
 
+def likeliest_changes(lines: pa.Array, usual: UsualTexts, share: np.ndarray) -> np.ndarray:
+    """The likeliest of ``CHANGES`` for each line.
+
+    Where not even the most usual texts beside all places would make a shift likelier than none,
+    as in most lines, these texts needn't be looked at.
+    """
+    log_share = np.log(share + 1e-300)
+    length, here = _fits_of_lengths(lines, usual), _fits_of_fields(lines, usual, 0)
+    most = np.cumsum(here, axis=1) - here + _from_here_on(np.array([logs.max() for _, logs in usual.fields]))
+    at_most = [most + length[shift] + by_field for shift, by_field in zip(SHIFTS, log_share[1:].reshape(len(SHIFTS), -1))]
+    unshifted = here.sum(axis=1) + length[0][:, 0] + log_share[0]
+    open_ = np.flatnonzero(np.max(at_most, axis=(0, 2)) > unshifted - 1e-6)
+    best = np.zeros(len(lines), np.int64)
+    if len(open_):
+        best[open_] = (_fits(lines.take(pa.array(open_)), usual) + log_share).argmax(axis=1)
+    return best
+
+
 def _first_prior() -> np.ndarray:
     """Any character may be hit, so the wider the gap before a field, the likelier a shift begins
     there. Characters lost between two fields can be put back, those of a field itself can't."""
@@ -133,7 +161,7 @@ def put_back(line: str, field: int, shift: int) -> str:
 def repair_with(lines: DataFrame, usual: UsualTexts, share: np.ndarray) -> DataFrame:
     def repair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best = (_fits(batch["line"], usual) + np.log(share + 1e-300)).argmax(axis=1)
+            best = likeliest_changes(batch["line"], usual, share)
             texts = batch["line"].to_pylist()
             for i in np.flatnonzero(best):
                 texts[i] = put_back(texts[i], *CHANGES[best[i]])
@@ -144,6 +172,10 @@ def repair_with(lines: DataFrame, usual: UsualTexts, share: np.ndarray) -> DataF
 
 def repaired_lines(lines: DataFrame) -> DataFrame:
     """(line_id, line, changed) of every distinct line, shifted ones with their fields back in place."""
-    lines = lines.select("line_id", "line").distinct()
-    usual = usual_texts(repair_with(lines, usual_texts(lines), _first_prior()))
+    spark, stored = lines.sparkSession, new_output_dir(lines.sparkSession, "distinct_lines")
+    # Every step below reads all lines, so they are made distinct only once.
+    write_parquet(lines.select("line_id", "line").distinct(), stored)
+    lines = spark.read.parquet(stored)
+    total = lines.count()
+    usual = usual_texts(repair_with(lines, usual_texts(lines, total), _first_prior()), total)
     return repair_with(lines, usual, usual_changes(lines, usual))

@@ -57,3 +57,11 @@ def test_every_blank_line_has_one_row(spark, odd):
     blank = decode_lines(valid_lines(lines), names=("full_household_identifier",)).where(F.col("full_household_identifier") == hs.BLANK_HOUSEHOLD_ID)
     assert sorted(r["line_id"] for r in got) == sorted(r["line_id"] for r in blank.select("line_id").distinct().collect())
     assert linkage.restored_household_ids(lines.limit(0)).count() == 0
+
+
+def test_lines_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+    same = F.udf(lambda line: computed.add(1) or line)
+    lines = spark.createDataFrame([(i, f"{i:140}") for i in range(50)], "line_id long, line string")
+    assert repair.repaired_lines(lines.select("line_id", same("line").alias("line"))).count() == 50
+    assert computed.value == 50
