@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from ..household_survey import BLANK_HOUSEHOLD_ID, GEO_DIVISION_LABELS, FAMILY_INCOME_LABELS
 from ..operators.decode import decode_lines, valid_lines
+from ..operators.dedup import one_row_per_key
+from ..operators.packed_labels import PackedLabels
 from ..operators.tabulate import frequency, with_share
 from ..sources import tables
 
@@ -75,23 +77,16 @@ def household_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     household-level answer, the label its members give most often (ties to the smaller
     label), the grain at which households are tabulated.
 
-    Members are first counted per combination of the four answers, which leaves few rows of
-    any household, however large. These are dealt out by household once, and all further
-    steps stay in place.
+    Labels travel as one number a line. Each task counts them by household before they are
+    dealt out, so few rows are left of any household, however large.
     """
+    packed = PackedLabels(HOUSEHOLD_LEVEL)
     members = _members(spark, tables_dir, *HOUSEHOLD_LEVEL).where(has_household_id())
-    combinations = frequency(members, [*HOUSEHOLD, *HOUSEHOLD_LEVEL], count_name="n").repartition(*HOUSEHOLD)
-    pairs = F.array(*[F.struct(F.lit(a).alias("answer"), F.col(a).alias("label")) for a in HOUSEHOLD_LEVEL])
-    cells = combinations.select(*HOUSEHOLD, "n", F.inline(pairs))
-    counts = cells.groupBy(*HOUSEHOLD, "answer", "label").agg(F.sum("n").alias("n"))
-    best = counts.groupBy(*HOUSEHOLD, "answer").agg(
-        F.min_by("label", F.struct((-F.col("n")).alias("m"), F.col("label").alias("v"))).alias("label"),
-        F.sum("n").alias("persons"),
-    )
-    return best.groupBy(*HOUSEHOLD).agg(
-        F.max("persons").cast("bigint").alias("persons"),
-        *[F.max(F.when(F.col("answer") == a, F.col("label"))).alias(a) for a in HOUSEHOLD_LEVEL],
-    )
+    lines = one_row_per_key(members.select("line_id", *HOUSEHOLD, packed.pack().alias("labels")))
+    # Labels are numbered alphabetically, and of the most common numbers the smallest is taken.
+    answers = [F.mode(packed.place(F.col("labels"), a), deterministic=True).alias(a) for a in HOUSEHOLD_LEVEL]
+    best = lines.groupBy(*HOUSEHOLD).agg(F.count("line_id").alias("persons"), *answers)
+    return best.select(*HOUSEHOLD, "persons", *[packed.label(F.col(a), a).alias(a) for a in HOUSEHOLD_LEVEL])
 
 
 #: Interview periods that can be put in order of time.

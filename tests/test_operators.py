@@ -7,6 +7,7 @@ from lines import base_line, with_fields
 from sql_compare import normalized
 from linecodex.operators.dedup import one_row_per_key
 from linecodex.operators.joins import lookup_join
+from linecodex.operators.packed_labels import PackedLabels
 from linecodex.operators.sampling import bernoulli_by_key, first_distinct, hash_sample
 from linecodex.operators.tabulate import frequency, top_k, top_k_per_group, with_share
 from linecodex.plans.tabulations import responders
@@ -129,3 +130,13 @@ def test_materialized_tables_keep_their_rows_and_join_alike(spark):
     for bound in (0, 10_000):
         joined = facts.join(small_side(table, broadcast_max_bytes=bound), "k", "left_semi")
         assert joined.count() == facts.where("k < 97").count()
+
+
+def test_packed_labels_come_back(spark):
+    """Grouping moves one number for several labels; a smaller number is a smaller label."""
+    packed = PackedLabels(["geo_div", "race"])
+    pairs = [(a, b) for a in packed.labels["geo_div"] for b in packed.labels["race"]]
+    number = F.col("packed")
+    back = [packed.label(packed.place(number, f), f).alias(f) for f in packed.labels]
+    rows = spark.createDataFrame(pairs, "geo_div string, race string").select(packed.pack().alias("packed")).select("packed", *back)
+    assert [tuple(r)[1:] for r in sorted(rows.collect())] == sorted(pairs)
