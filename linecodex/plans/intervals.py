@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..household_survey import BLANK_HOUSEHOLD_ID
+from ..operators.packed_labels import PackedLabels
 from ..operators.tabulate import RESPONDER_COUNT, frequency, top_k
 from ..session import materialize
 from ..sources import tables
@@ -25,6 +26,7 @@ from .tabulations import REPORT_LABELS, phone_access_declined_condition, phone_e
 HOUSEHOLD_ID = "full_household_identifier"
 ROW = ("question", "label_1", "label_2")
 DRAWS, LEVEL, SEED = 20_000, 0.95, 11
+LINES_PER_TASK = 200_000
 
 
 def household_shares(lines: DataFrame) -> DataFrame:
@@ -33,24 +35,40 @@ def household_shares(lines: DataFrame) -> DataFrame:
 
     Lines with a blank id are households of their own, so they are only counted.
     """
-    cells = frequency(responders(lines, (HOUSEHOLD_ID, *REPORT_LABELS)), [HOUSEHOLD_ID, *REPORT_LABELS], count_name="n")
-    null = F.lit(None).cast("string")
-
-    def row(question: str, label_1=null, label_2=null, counts=F.lit(True)):
-        values = (F.lit(question), label_1, label_2, F.when(counts, F.col("n")).otherwise(0))
-        return F.struct(*[v.alias(c) for v, c in zip(values, (*ROW, "n"))])
+    packed = PackedLabels(REPORT_LABELS)
+    phones = F.when(phone_elsewhere_accepted_condition(), 1).otherwise(0) + F.when(phone_access_declined_condition(), 2).otherwise(0)
+    members = responders(lines, (HOUSEHOLD_ID, *REPORT_LABELS)).select("line_id", HOUSEHOLD_ID, packed.pack().alias("labels"), phones.alias("phones"))
+    cells = frequency(members, [HOUSEHOLD_ID, "labels", "phones"], count_name="n")
+    # As many tasks as the lines need: each holds the counts of about so many lines' households.
+    cells = cells.repartition(lines.count() // LINES_PER_TASK + 1, HOUSEHOLD_ID)
+    # Until households are counted, a row of the report is its question and the numbers of its labels.
+    place = lambda field: packed.place(F.col("labels"), field)
+    none = F.lit(-1)
+
+    def row(question: int, label_1=none, label_2=none, counts=F.lit(True)):
+        number = (F.lit(question) * 1000 + label_1 + 1) * 1000 + label_2 + 1
+        return F.struct(number.cast("long").alias("row"), F.when(counts, F.col("n")).otherwise(0).alias("n"))
 
     rows = F.array(
-        row("all"),
-        row("q1", F.col("family_income_range")),
-        row("q2", F.col("geo_div"), F.col("race")),
-        row("q3", counts=phone_elsewhere_accepted_condition()),
-        row("q4", counts=phone_access_declined_condition()),
+        row(0),
+        row(1, place("family_income_range")),
+        row(2, place("geo_div"), place("race")),
+        row(3, counts=F.col("phones").bitwiseAND(1) > 0),
+        row(4, counts=F.col("phones").bitwiseAND(2) > 0),
     )
-    per_household = cells.select(HOUSEHOLD_ID, F.inline(rows)).groupBy(HOUSEHOLD_ID, *ROW).agg(F.sum("n").alias("n"))
+    per_household = cells.select(HOUSEHOLD_ID, F.inline(rows)).groupBy(HOUSEHOLD_ID, "row").agg(F.sum("n").alias("n"))
     blank = F.col(HOUSEHOLD_ID) == BLANK_HOUSEHOLD_ID
-    sized = per_household.select(*ROW, F.when(blank, 1).otherwise(F.col("n")).alias("size"), F.when(blank, F.col("n")).otherwise(1).alias("households"))
-    return sized.groupBy(*ROW, "size").agg(F.sum("households").alias("households"))
+    sized = per_household.select("row", F.when(blank, 1).otherwise(F.col("n")).alias("size"), F.when(blank, F.col("n")).otherwise(1).alias("households"))
+    counted = sized.groupBy("row", "size").agg(F.sum("households").alias("households"))
+    question = F.floor(F.col("row") / 1_000_000).cast("int")
+    first, second = (F.floor(F.col("row") / 1000) % 1000 - 1).cast("int"), (F.col("row") % 1000 - 1).cast("int")
+    return counted.select(
+        F.get(F.array(*map(F.lit, ("all", "q1", "q2", "q3", "q4"))), question).alias("question"),
+        F.when(question == 1, packed.label(first, "family_income_range")).when(question == 2, packed.label(first, "geo_div")).alias("label_1"),
+        F.when(question == 2, packed.label(second, "race")).alias("label_2"),
+        "size",
+        "households",
+    )
 
 
 def interval(sizes: np.ndarray, households: np.ndarray, total: int, rng: np.random.Generator) -> tuple[float, float]:
