@@ -77,6 +77,22 @@ def loss_mask(offsets: np.ndarray, spans: np.ndarray) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
+def encode_parts(tokenizer: Tokenizer, parts: list[list[tuple[str, str]]], learned_role: str) -> dict[str, pa.Array]:
+    """Text, tokens and loss mask of each part, as columns.
+
+    Parts are encoded one by one: a batch takes a thread for each core, and all keep their memory.
+    """
+    numbers = pa.list_(pa.int32())
+    kinds = {"text": pa.string(), "token_ids": numbers, "token_starts": numbers, "token_ends": numbers, "loss_mask": pa.list_(pa.bool_())}
+    rows = []
+    for part in parts:
+        text, spans = render(part, learned_role)
+        encoded = tokenizer.encode(text, add_special_tokens=False)
+        offsets = np.array(encoded.offsets, dtype=np.int32).reshape(-1, 2)
+        rows.append((text, np.array(encoded.ids, dtype=np.int32), *offsets.T, loss_mask(offsets, spans)))
+    return {name: pa.array(values, kind) for (name, kind), values in zip(kinds.items(), zip(*rows))}
+
+
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, int, list[tuple[str, str]]]]:
     """(conv_id, part, turns) of sorted turns; parts rise within a task and from task to task."""
     turns: list[tuple[str, str]] = []
@@ -138,21 +154,9 @@ def format_conversations(
         tokenizer = None
         for parts in _together(_parts(batches)):
             tokenizer = tokenizer or load_tokenizer(definition.value)
-            rendered = [render(part, learned_role) for _, _, part in parts]
-            encoded = tokenizer.encode_batch([text for text, _ in rendered], add_special_tokens=False)
-            offsets = [np.array(e.offsets, dtype=np.int64).reshape(-1, 2) for e in encoded]
-            numbers = pa.list_(pa.int32())
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "conv_id": pa.array([conv_id for conv_id, _, _ in parts], id_type),
-                    "part": pa.array([part for _, part, _ in parts], pa.int64()),
-                    "text": [text for text, _ in rendered],
-                    "token_ids": pa.array([e.ids for e in encoded], numbers),
-                    "token_starts": pa.array([o[:, 0].astype(np.int32) for o in offsets], numbers),
-                    "token_ends": pa.array([o[:, 1].astype(np.int32) for o in offsets], numbers),
-                    "loss_mask": pa.array([loss_mask(o, spans) for o, (_, spans) in zip(offsets, rendered)], pa.list_(pa.bool_())),
-                }
-            )
+            columns = encode_parts(tokenizer, [part for _, _, part in parts], learned_role)
+            conv_ids, numbers = pa.array([conv_id for conv_id, _, _ in parts], id_type), pa.array([n for _, n, _ in parts], pa.int64())
+            yield pa.RecordBatch.from_pydict({"conv_id": conv_ids, "part": numbers, **columns})
 
     ids, id_type = turns.schema["conv_id"].dataType.simpleString(), to_arrow_type(turns.schema["conv_id"].dataType)
     return _in_order(turns).mapInArrow(

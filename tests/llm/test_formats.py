@@ -3,6 +3,8 @@
 import hashlib
 import os
 import random
+import subprocess
+import sys
 
 import numpy as np
 
@@ -38,6 +40,22 @@ def test_long_conversations_are_never_held_whole(spark):
     assert got[5].n_turns == 1 and len(got) == 3
 
 
+def test_encoding_starts_no_threads():
+    # A process of its own, as other tests may have started the tokenizer's threads. Invented turns.
+    code = """
+import os
+from linecodex.llm import chat
+path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+tokenizer = chat.load_tokenizer(open(path, encoding="utf-8").read())
+before = len(os.listdir("/proc/self/task"))
+columns = chat.encode_parts(tokenizer, [[("user", "some words"), ("assistant", "ok")]] * 100, "assistant")
+print(len(columns["text"]), len(os.listdir("/proc/self/task")) - before)
+"""
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    done = subprocess.run([sys.executable, "-c", code], cwd=root, capture_output=True, text=True, check=True)
+    assert done.stdout.split() == ["100", "0"]
+
+
 def test_escape_is_reversible():
     for text in ("<|", "<\\|", "<\\\\|a<|b|>", "<<||", "\\<|"):
         assert "<|" not in chat.escape(text) and chat.unescape(chat.escape(text)) == text
