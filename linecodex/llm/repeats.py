@@ -16,7 +16,7 @@ a document has about one segment for every 37 bytes. Equal windows have equal na
 
 Only segments are shuffled, not texts. Equal segments of one batch are reduced to the first
 of them before they are sent, so a text that is copied very often does not end up in one task.
-Names that very many texts share are split further, by the whole window.
+Names that very many texts share, or texts that loop for long, are split further, by the whole window.
 
 Defined cases: a NULL text is empty; documents shorter than ``LENGTH`` bytes lose nothing;
 rows that repeat a doc_id are copies of one document and fare alike; documents without a
@@ -44,8 +44,8 @@ LENGTH = 100
 ANCHOR = 32
 #: Windows looked at together; bounds the memory that a long text takes.
 _SLICE = 1 << 18
-#: Names shared by more segments than this are split by window.
-_CROWD = 2_000
+#: Names shared by more segments than this, or whose segments have more windows, are split by window.
+_CROWD, _CROWD_WINDOWS = 2_000, 1 << 17
 #: Bytes of segments sorted together.
 _SORTED_BYTES = 1 << 19
 
@@ -242,6 +242,13 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _repeats_among(pd.concat(waiting))
 
 
+def _crowded(segments: DataFrame) -> DataFrame:
+    """Names that are split by window. A few looping segments can have more windows than
+    thousands of others, so both are counted."""
+    sizes = segments.groupBy("name").agg(F.count("*").alias("segments"), F.sum("n").alias("windows"))
+    return sizes.where(f"segments > {_CROWD} OR windows > {_CROWD_WINDOWS}")
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, starts, sizes): for each document that repeats anything, its runs of windows that
     also start earlier. A run of n windows covers n + LENGTH - 1 bytes."""
@@ -249,7 +256,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     segments = texts.mapInPandas(_cut, _SEGMENT).repartition("name")
     settled = materialize(segments.sortWithinPartitions("name", "whole", "doc", "start").mapInPandas(_settle, _SEGMENT))
     open_ = settled.where(F.col("state") != _REPEAT)
-    crowds = small_side(open_.groupBy("name").count().where(F.col("count") > _CROWD).select("name", F.lit(True).alias("crowd")))
+    crowds = small_side(_crowded(open_).select("name", F.lit(True).alias("crowd")))
     place = F.expr("(start << 21) | (n << 1) | int(crowd IS NOT NULL)")  # one number, to keep the lists short
     wanted = open_.join(crowds, "name", "left").groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(F.struct("name", place.alias("place"))).alias("_w"))
     wanted = wanted.select("doc_id", F.col("_w.name").alias("names"), F.col("_w.place").alias("places"))

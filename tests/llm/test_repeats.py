@@ -49,6 +49,14 @@ def test_crowded_names_and_small_slices_change_nothing(documents, rows, monkeypa
     assert got == expected
 
 
+def test_names_with_many_windows_are_split(spark, documents, rows, monkeypatch):
+    few_but_long = spark.createDataFrame([(1, 100_000), (1, 100_000), (2, 69), (2, 69)], "name long, n long")
+    assert [r.name for r in repeats._crowded(few_but_long).collect()] == [1]
+    monkeypatch.setattr(repeats, "_CROWD_WINDOWS", 100)
+    got = {r[0]: tuple(r)[1:] for r in repeats.repeat_report(documents(rows)).collect()}
+    assert got == plain_report(rows)
+
+
 def test_texts_lose_whole_characters_and_copies_go(documents):
     text = "é" * 70 + "".join(map(str, range(100)))
     kept = {r.doc_id: r.text for r in repeats.without_repeats(documents([(1, text), (2, text), (3, "new " + text), (4, None)])).collect()}
