@@ -52,7 +52,7 @@ _PIECE = 1 << 17
 #: Training tokens of one bucket.
 _BUCKET = 1 << 21
 #: Bytes of text handled together, unless a single text is longer.
-_CHUNK = 1 << 20
+_CHUNK = 1 << 18
 #: Tokens that a task gathers before it passes them on.
 _TOKENS = 1 << 19
 _END = np.uint64(1)

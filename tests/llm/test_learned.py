@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -115,3 +116,13 @@ def test_tables_match_seating_one_customer_at_a_time():
             chance = chance * (1 - opens) + np.roll(chance * opens, 1)
         got = language_model.seat(np.full(20000, customers), np.full(20000, weight), np.random.default_rng(7))
         assert abs(got.mean() / (chance @ tables) - 1) < 0.05
+
+
+def test_cutting_texts_into_words_takes_little_memory():
+    texts = [f"word{i} " * 200 for i in range(2000)]
+    tracemalloc.start()
+    try:
+        assert sum(len(words) for _, _, words in language_model.tokens_of(texts)) == 2000 * 201
+        assert tracemalloc.get_traced_memory()[1] < 32 << 20
+    finally:
+        tracemalloc.stop()
