@@ -32,13 +32,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ..session import new_output_dir
 from .suffixes import HashedBytes, mixed
+from .text import in_parts
 
 #: The most common words and pairs of words that every task holds.
 CACHED, CACHED_PAIRS = 1 << 20, 1 << 20
@@ -55,6 +59,8 @@ _BUCKET = 1 << 21
 _CHUNK = 1 << 18
 #: Tokens that a task gathers before it passes them on.
 _TOKENS = 1 << 19
+#: Words that are seated together at the parent's tables.
+_WORDS = 1 << 17
 _END = np.uint64(1)
 
 
@@ -70,9 +76,10 @@ def tokens_of(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.nda
         encoded = [(t or "").encode("utf-8", "surrogatepass").lower() for t in texts[first:last]]
         data = np.frombuffer(b" " + b" ".join(encoded) + b" ", np.uint8)
         space = (data == 32) | ((data >= 9) & (data <= 13))
-        starts, ends = np.flatnonzero(space[:-1] & ~space[1:]) + 1, np.flatnonzero(~space[:-1] & space[1:]) + 1
+        edges = np.flatnonzero(space[:-1] != space[1:]) + 1
+        starts, ends = edges[::2], edges[1::2]
         text_ends = np.cumsum([len(t) + 1 for t in encoded])
-        in_text = np.searchsorted(text_ends, starts, side="left")
+        in_text = np.repeat(np.arange(last - first), np.diff(np.searchsorted(starts, text_ends), prepend=0))
         at = np.arange(len(starts)) + in_text
         n = len(starts) + last - first
         words, of = np.full(n, _END), np.zeros(n, np.int64)
@@ -92,23 +99,38 @@ def _pair(before: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mixed(before * np.uint64(0x9E3779B97F4A7C15) + words)
 
 
-def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted key is among the sorted keys, or -1."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
+class HashIndex:
+    """Finds 64-bit hashes among sorted ones, starting at the first with the same leading bits."""
 
+    def __init__(self, keys: np.ndarray) -> None:
+        bits = max(len(keys).bit_length(), 1)
+        self.shift = np.uint64(64 - bits)
+        self.first = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
+        self.keys = np.append(keys, ~np.uint64(0))
+        self.size = len(keys)
 
-def _gathered(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]]:
+    def places(self, wanted: np.ndarray) -> np.ndarray:
+        """Where each wanted hash is among the keys, or -1."""
+        at = self.first[(wanted >> self.shift).view(np.int64)]
+        found = self.keys[at]
+        behind = np.flatnonzero(found < wanted)
+        while len(behind):
+            at[behind] += 1
+            found[behind] = self.keys[at[behind]]
+            behind = behind[found[behind] < wanted[behind]]
+        at[(found != wanted) | (at == self.size)] = -1
+        return at
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]]:
     """(rows without their text, row of each token, word before it, word), many tokens at a time."""
     rows, tokens, n_rows, n_tokens = [], [], 0, 0
-    for batch in batches:
-        other = batch.drop(columns="text")
-        for first, of, words in tokens_of(list(batch["text"])):
+    for batch in in_parts(batches):
+        other = batch.drop_columns(["text"]).to_pandas()
+        for first, of, words in tokens_of(batch["text"].to_pylist()):
             tokens.append((of + n_rows, _before(words), words))
             rows.append(other[first : first + of[-1] + 1])
-            n_rows, n_tokens = n_rows + len(rows[-1]), n_tokens + len(words)
+            n_rows, n_tokens = n_rows + of[-1] + 1, n_tokens + len(words)
             if n_tokens >= _TOKENS:
                 yield pd.concat(rows, ignore_index=True), *map(np.concatenate, zip(*tokens))
                 rows, tokens, n_rows, n_tokens = [], [], 0, 0
@@ -116,20 +138,38 @@ def _gathered(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, n
         yield pd.concat(rows, ignore_index=True), *map(np.concatenate, zip(*tokens))
 
 
-def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _map_texts(docs: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pd.DataFrame]], fields: str) -> DataFrame:
+    """``docs.mapInPandas``, but only the texts at work become Python strings, not whole batches."""
+    schema = to_arrow_schema(StructType.fromDDL(fields))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in work(batches):
+            yield pa.RecordBatch.from_pandas(found, schema, preserve_index=False)
+
+    return docs.mapInArrow(rows, fields)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
     for _, _, _, words in _gathered(batches):
         word, n = np.unique(words, return_counts=True)
         yield pd.DataFrame({"word": word.view(np.int64), "n": n})
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Whole numbers, compressed byte by byte: all first bytes, all second ones, and so on."""
-    return zstandard.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes())
+    """Whole numbers, compressed byte by byte: all first bytes, all second ones, and so on.
+
+    They take as many bytes as the largest one needs, which comes first; negative ones take eight.
+    """
+    if len(values) and values.min() >= 0:
+        values = values.astype(np.min_scalar_type(values.max()))
+    data = zstandard.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes())
+    return bytes([values.itemsize]) + data
 
 
 def _unpacked(data: bytes, dtype: type) -> np.ndarray:
-    columns = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
-    return np.ascontiguousarray(columns.T).view(dtype).ravel()
+    columns = np.frombuffer(zstandard.decompress(memoryview(data)[1:]), np.uint8).reshape(data[0], -1)
+    values = np.ascontiguousarray(columns.T).view(f"u{data[0]}").ravel()
+    return values.astype(dtype, copy=False)
 
 
 class CommonWords:
@@ -138,13 +178,13 @@ class CommonWords:
     def __init__(self, counted: pd.DataFrame) -> None:
         counted = counted.sort_values(["n", "word"], ascending=False)
         self.words, self.n = counted["word"].to_numpy().view(np.uint64), counted["n"].to_numpy()
-        self.order = np.argsort(self.words)
-        self.by_hash = self.words[self.order]
+        self.order = np.argsort(self.words).astype(np.int32)
+        self.index = HashIndex(self.words[self.order])
 
     def numbers(self, words: np.ndarray) -> np.ndarray:
         """The number of each word, -1 for all others."""
-        at = _places(self.by_hash, words)
-        return np.where(at >= 0, self.order[at], -1) if len(self.order) else at
+        at = self.index.places(words)
+        return np.where(at >= 0, self.order[at], np.int32(-1)) if len(self.order) else at
 
     def aligned(self, rows: pd.DataFrame, column: str) -> np.ndarray:
         """``column`` of ``rows``, which hold these words in any order, by number."""
@@ -153,14 +193,23 @@ class CommonWords:
         return values
 
     def pack(self, words: np.ndarray, numbers: np.ndarray) -> dict[str, bytes]:
-        return {"": _packed((numbers + 1).astype(np.uint32)), "_rare": _packed(words[numbers < 0])}
-
-    def unpack(self, row: dict, name: str) -> np.ndarray:
-        numbers = _unpacked(row[name], np.uint32).astype(np.int64) - 1
-        words = np.empty(len(numbers), np.uint64)
-        words[numbers >= 0] = self.words[numbers[numbers >= 0]]
-        words[numbers < 0] = _unpacked(row[f"{name}_rare"], np.uint64)
-        return words
+        return {"": _packed(numbers + 1), "_rare": _packed(words[numbers < 0])}
+
+    def unpack(self, row: dict, name: str) -> tuple[np.ndarray, np.ndarray]:
+        """The words of a list and their numbers."""
+        numbers = _unpacked(row[name], np.int32) - np.int32(1)
+        words, common = np.empty(len(numbers), np.uint64), numbers >= 0
+        words[common] = self.words[numbers[common]]
+        words[~common] = _unpacked(row[f"{name}_rare"], np.uint64)
+        return words, numbers
+
+    def places(self, words: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All common words and the others among ``words``, and where each of ``words`` is in there."""
+        rare = np.flatnonzero(numbers < 0)
+        others, of = np.unique(words[rare], return_inverse=True)
+        at = numbers.astype(np.int64)
+        at[rare] = len(self.words) + of
+        return np.concatenate((self.words, others)), at
 
     def deal(
         self, before: np.ndarray, word: np.ndarray, leads: np.ndarray, follows: np.ndarray, buckets: int, **more: np.ndarray
@@ -175,12 +224,16 @@ class CommonWords:
         pieces = (self.n[leads[large]] // _PIECE + 1).astype(np.uint64)
         room[large] += mixed(word[large]) % pieces
         bucket = (mixed(room) % np.uint64(buckets)).astype(np.int64)
-        order = np.argsort((bucket << 32) + leads, kind="stable")
-        edges = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-        for i in np.split(order, edges[1:]) if len(order) else []:
+        # Numbers that end in the place sort faster than places by number.
+        places, numbers = len(bucket).bit_length(), len(self.words).bit_length()
+        order = np.sort((((bucket << numbers) + leads + 1) << places) + np.arange(len(bucket))) & ((1 << places) - 1)
+        bucket, before, word, leads, follows = (x[order] for x in (bucket, before, word, leads, follows))
+        more = {k: v[order] for k, v in more.items()}
+        edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
+        for i in map(slice, edges[:-1], edges[1:]):
             lists = {f"before{k}": v for k, v in self.pack(before[i], leads[i]).items()}
             lists |= {f"word{k}": v for k, v in self.pack(word[i], follows[i]).items()}
-            yield {"bucket": bucket[i[0]], **lists, **{k: _packed(v[i]) for k, v in more.items()}}
+            yield {"bucket": bucket[i.start], **lists, **{k: _packed(v[i]) for k, v in more.items()}}
 
 
 _LISTS = "bucket int, before binary, before_rare binary, word binary, word_rare binary"
@@ -222,15 +275,22 @@ def seat(customers: np.ndarray, new_table: np.ndarray, random: np.random.Generat
 
 
 def _seat_bucket(
-    before: np.ndarray, word: np.ndarray, n: np.ndarray, common: CommonWords, parents: np.ndarray, other: float
+    before: np.ndarray,
+    word: np.ndarray,
+    leads: np.ndarray,
+    follows: np.ndarray,
+    n: np.ndarray,
+    common: CommonWords,
+    parents: np.ndarray,
+    other: float,
 ) -> np.ndarray:
     """Tables of each pair, summed over the sweeps that count. Pairs of one restaurant are together."""
     starts = np.concatenate(([True], before[1:] != before[:-1]))
-    room, host = np.cumsum(starts) - 1, common.numbers(before[starts])
+    room, host = np.cumsum(starts) - 1, leads[starts]
     here = np.bincount(room, n)
     whole = np.where(host >= 0, common.n[host], here) if len(common.n) else here
     ones, several = np.bincount(room, n == 1), np.flatnonzero(n > 1)
-    customers, of, number = n[several], room[several], common.numbers(word[several])
+    customers, of, number = n[several], room[several], follows[several]
     parent = np.where(number >= 0, parents[number], other) if len(parents) else np.full(len(several), other)
     random = np.random.default_rng(int(word[0]))
     tables, total = np.ones(len(several), np.int64), np.full(len(n), SWEEPS - DISCARDED)
@@ -250,6 +310,19 @@ def _stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _together(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """All rows in fewer, larger batches, none of them empty."""
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += len(batch)
+        if n >= _WORDS:
+            yield pd.concat(held, ignore_index=True)
+            held, n = [], 0
+    if n:
+        yield pd.concat(held, ignore_index=True)
+
+
 def _parent(sent: DataFrame) -> tuple[DataFrame, float]:
     """``sent`` with the parent's probability of each word, and that of a new word.
 
@@ -259,9 +332,7 @@ def _parent(sent: DataFrame) -> tuple[DataFrame, float]:
     each = 0.5 / max(known, 1)
 
     def seated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            if not len(rows):
-                continue
+        for rows in _together(batches):
             random = np.random.default_rng(rows["word"].to_numpy()[:1].view(np.uint64))
             tables, mean = np.ones(len(rows)), np.zeros(len(rows))
             for sweep in range(SWEEPS):
@@ -296,7 +367,7 @@ class LanguageModel:
 
         def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for row in _rows(batches):
-                before, word, n, tables = _seated_pairs(row, common.value)
+                (before, _), (word, _), n, tables = _seated_pairs(row, common.value)
                 i = np.flatnonzero(n >= least)
                 own = n[i] - DISCOUNT * tables[i]
                 yield pd.DataFrame({"before": before[i].view(np.int64), "word": word[i].view(np.int64), "n": n[i], "own": own})
@@ -313,22 +384,33 @@ def _rows(batches: Iterator[pd.DataFrame]) -> Iterator[dict]:
         yield from batch.to_dict("records")
 
 
-def _seated_pairs(row: dict, common: CommonWords) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(before, word, n, mean tables) of a bucket."""
+def _seated_pairs(row: dict, common: CommonWords) -> tuple[tuple, tuple, np.ndarray, np.ndarray]:
+    """(before, word, n, mean tables) of a bucket; words come with their numbers."""
     n, tables = _unpacked(row["n"], np.int64), _unpacked(row["tables"], np.int64)
     return common.unpack(row, "before"), common.unpack(row, "word"), n, tables / (SWEEPS - DISCARDED)
 
 
+def _tables_by_word(row: dict, common: CommonWords) -> pd.DataFrame:
+    """(word, customers it sends to the parent, tables and customers of its own restaurant) of a bucket."""
+    before, word, n, tables = _seated_pairs(row, common)
+    both, of = common.places(*map(np.concatenate, zip(word, before)))
+    sums = [np.bincount(i, v, len(both)) for i, v in ((of[: len(n)], tables), (of[len(n) :], tables), (of[len(n) :], n))]
+    here = np.flatnonzero(sums[0] + sums[2])
+    here = here[np.argsort(both[here])]
+    customers, room, n = (x[here] for x in sums)
+    return pd.DataFrame({"word": both[here].view(np.int64), "customers": customers, "room": room, "n": n.astype(np.int64)})
+
+
 def fit_language_model(docs: DataFrame) -> LanguageModel:
     """Learn from all texts of ``docs``."""
     texts = docs.select(F.col("text").cast("string").alias("text"))
-    words = _stored(texts.mapInPandas(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    words = _stored(_map_texts(texts, _count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     n_words, n_tokens = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     least = _least(words.groupBy("n").agg(F.count("*").alias("rows")), CACHED)
     common = docs.sparkSession.sparkContext.broadcast(CommonWords(words.where(F.col("n") >= least).toArrow().to_pandas()))
     buckets = n_tokens // _BUCKET + 1
 
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         for _, _, before, word in _gathered(batches):
             leads, follows = _numbers(common.value, word)
             order, edges = _merged(before, word)
@@ -336,25 +418,23 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
             yield pd.DataFrame(common.value.deal(before[i], word[i], leads[i], follows[i], buckets, n=n))
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lists = [(common.value.unpack(r, "before"), common.value.unpack(r, "word"), _unpacked(r["n"], np.int64)) for r in _rows(batches)]
+        unpack = common.value.unpack
+        lists = [(*unpack(r, "before"), *unpack(r, "word"), _unpacked(r["n"], np.int64)) for r in _rows(batches)]
         if lists:
-            before, word, n = map(np.concatenate, zip(*lists))
+            before, leads, word, follows, n = map(np.concatenate, zip(*lists))
+            lists.clear()
             order, edges = _merged(before, word)
             i, n = order[edges], np.add.reduceat(n[order], edges)
-            before, word = before[i], word[i]
-            numbers = common.value.numbers(before), common.value.numbers(word)
-            yield pd.DataFrame(common.value.deal(before, word, *numbers, buckets, n=n))
+            before, word, leads, follows = (x[i] for x in (before, word, leads, follows))
+            yield pd.DataFrame(common.value.deal(before, word, leads, follows, buckets, n=n))
 
-    dealt = texts.mapInPandas(deal, f"{_LISTS}, n binary").repartitionById(buckets, F.col("bucket"))
+    dealt = _map_texts(texts, deal, f"{_LISTS}, n binary").repartitionById(buckets, F.col("bucket"))
     pairs = _stored(dealt.mapInPandas(merge, f"{_LISTS}, n binary"))
 
     def tables_sent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Tables that each word has and that its own restaurant has, in one bucket."""
         for row in _rows(batches):
-            before, word, n, tables = _seated_pairs(row, common.value)
-            both, of = np.unique(np.concatenate((word, before)), return_inverse=True)
-            sums = [np.bincount(i, v, len(both)) for i, v in ((of[: len(word)], tables), (of[len(word) :], tables), (of[len(word) :], n))]
-            yield pd.DataFrame({"word": both.view(np.int64), "customers": sums[0], "room": sums[1], "n": sums[2].astype(np.int64)})
+            yield _tables_by_word(row, common.value)
 
     sent = words.withColumn("customers", F.col("n"))
     for last in range(ROUNDS, 0, -1):
@@ -362,11 +442,14 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
         held = parent.where(F.col("n") >= least).select("word", "parent").toArrow().to_pandas()
         parents = docs.sparkSession.sparkContext.broadcast(common.value.aligned(held, "parent"))
         other = (1 - new_word - float(held["parent"].sum())) / max(n_words - len(held), 1)
-        seated = pairs.mapInPandas(_seating(common, parents, other), f"{_LISTS}, n binary, tables binary")
+        seating, sending = _seating(common, parents, other), tables_sent
         if last == 1:
-            seated = _stored(seated)
+            seated = pairs = _stored(pairs.mapInPandas(seating, f"{_LISTS}, n binary, tables binary"))
+        else:
+            # One step, as Spark starts a Python worker for each.
+            sending = _then(seating, tables_sent)
         sums = [F.sum(c).alias(c) for c in ("customers", "room", "n")]
-        sent = seated.mapInPandas(tables_sent, "word long, customers double, room double, n long").groupBy("word").agg(*sums)
+        sent = pairs.mapInPandas(sending, "word long, customers double, room double, n long").groupBy("word").agg(*sums)
         sent = _stored(sent.withColumn("customers", F.greatest(F.round("customers"), F.lit(1)).cast("long")))
     parent, new_word = _parent(sent)
     # Every word is followed by one token, so its count is also that of its restaurant.
@@ -375,14 +458,22 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     return LanguageModel(vocabulary, seated, common, buckets, n_tokens, n_words, new_word)
 
 
+def _then(first: Callable, second: Callable) -> Callable:
+    return lambda batches: second(first(batches))
+
+
 def _seating(common: Broadcast[CommonWords], parents: Broadcast[np.ndarray], other: float) -> Callable:
+    def tables_of(row: dict) -> bytes:
+        pairs = [*common.value.unpack(row, "before"), *common.value.unpack(row, "word"), _unpacked(row["n"], np.int64)]
+        order = np.argsort(pairs[0], kind="stable")
+        before, leads, word, follows, n = (pairs.pop(0)[order] for _ in range(5))
+        tables = np.empty_like(n)
+        tables[order] = _seat_bucket(before, word, leads, follows, n, common.value, parents.value, other)
+        return _packed(tables)
+
     def seated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in _rows(batches):
-            before, word, n = common.value.unpack(row, "before"), common.value.unpack(row, "word"), _unpacked(row["n"], np.int64)
-            order = np.argsort(before, kind="stable")
-            tables = np.empty_like(n)
-            tables[order] = _seat_bucket(before[order], word[order], n[order], common.value, parents.value, other)
-            yield pd.DataFrame([row | {"tables": _packed(tables)}])
+            yield pd.DataFrame([row | {"tables": tables_of(row)}])
 
     return seated
 
@@ -412,16 +503,16 @@ def score_texts(docs: DataFrame, model: LanguageModel, held_out: Column) -> Data
     least = int(common.value.n.min()) if len(common.value.n) else 1 << 62
     top = model.vocabulary.where(F.col("n") >= least).toArrow().to_pandas()
     values = [common.value.aligned(top, c) for c in ("parent", "rest")]
-    shared = spark.sparkContext.broadcast([*values, pair[by_pair], top_pairs["own"].to_numpy()[by_pair]])
+    shared = spark.sparkContext.broadcast([*values, HashIndex(pair[by_pair]), top_pairs["own"].to_numpy()[by_pair]])
 
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         """One row per document with what is known here, and lists of the tokens whose pair isn't."""
         parent, rest, pairs, own = shared.value
         for docs, of, before, word in _gathered(batches):
             leads, follows = _numbers(common.value, word)
             known = np.flatnonzero(follows >= 0)
             found = np.flatnonzero((leads >= 0) & (follows >= 0))
-            place = _places(pairs, _pair(before[found], word[found]))
+            place = pairs.places(_pair(before[found], word[found]))
             found, place = found[place >= 0], place[place >= 0]
             chance = own[place] / (STRENGTH + common.value.n[leads[found]]) + rest[leads[found]] * parent[follows[found]]
             yield docs.assign(
@@ -444,8 +535,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, held_out: Column) -> Data
         The bucket's pairs come first.
         """
         parent, rest, _, _ = shared.value
-        pairs, own = np.empty(0, np.uint64), np.empty(0)
-        rooms, customers, left = np.empty(0, np.uint64), np.empty(0), np.empty(0)
+        pairs, own = HashIndex(np.empty(0, np.uint64)), np.empty(0)
+        rooms, customers, left = HashIndex(np.empty(0, np.uint64)), np.empty(0), np.empty(0)
         nothing = {"held_out": None, "base": 0.0, "known": 0, "tokens": 0}
         for batch in batches:
             sums = batch[batch["before"].isna()]
@@ -453,22 +544,25 @@ def score_texts(docs: DataFrame, model: LanguageModel, held_out: Column) -> Data
             yield sums[["doc_id", "held_out", "score", "base", "known", "tokens"]].assign(word=np.arange(len(sums)) * 4, own=None, rest=None)
             for row in batch[batch["before"].notna()].to_dict("records"):
                 if row["tables"] is not None:
-                    before, word, n, tables = _seated_pairs(row, common.value)
+                    (before, leads), (word, _), n, tables = _seated_pairs(row, common.value)
                     key = _pair(before, word)
                     order = np.argsort(key)
-                    pairs, own = key[order], (n - DISCOUNT * tables)[order]
-                    rooms, of = np.unique(before, return_inverse=True)
-                    customers = np.bincount(of, n)
-                    left = (STRENGTH + DISCOUNT * np.bincount(of, tables)) / (STRENGTH + customers)
+                    pairs, own = HashIndex(key[order]), (n - DISCOUNT * tables)[order]
+                    rare = np.flatnonzero(leads < 0)
+                    names, of = np.unique(before[rare], return_inverse=True)
+                    rooms, customers = HashIndex(names), np.bincount(of, n[rare], len(names))
+                    left = (STRENGTH + DISCOUNT * np.bincount(of, tables[rare], len(names))) / (STRENGTH + customers)
                     continue
-                before, word = common.value.unpack(row, "before"), common.value.unpack(row, "word")
+                (before, leads), (word, follows) = common.value.unpack(row, "before"), common.value.unpack(row, "word")
                 doc, of = np.unique(_unpacked(row["doc"], np.int64), return_inverse=True)
-                leads, follows = common.value.numbers(before), common.value.numbers(word)
                 n, spread = np.zeros(len(word)), np.ones(len(word))
-                room = _places(rooms, before)
-                for i, at, counts, rests in ((leads < 0) & (room >= 0), room, customers, left), (leads >= 0, leads, common.value.n, rest):
-                    n[i], spread[i] = counts[at[i]], rests[at[i]]
-                place = _places(pairs, _pair(before, word))
+                i = np.flatnonzero(leads >= 0)
+                n[i], spread[i] = common.value.n[leads[i]], rest[leads[i]]
+                i = np.flatnonzero(leads < 0)
+                room = rooms.places(before[i])
+                i, room = i[room >= 0], room[room >= 0]
+                n[i], spread[i] = customers[room], left[room]
+                place = pairs.places(_pair(before, word))
                 mine = np.zeros(len(word))
                 mine[place >= 0] = own[place[place >= 0]]
                 mine /= STRENGTH + n
@@ -486,7 +580,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, held_out: Column) -> Data
         held_out.alias("held_out"),
     )
     sums = "doc_id long, held_out boolean, score double, base double, known long, tokens long"
-    dealt = rows.mapInPandas(deal, f"{_LISTS}, doc binary, {sums}").unionByName(model.seated, allowMissingColumns=True)
+    dealt = _map_texts(rows, deal, f"{_LISTS}, doc binary, {sums}").unionByName(model.seated, allowMissingColumns=True)
     dealt = dealt.repartitionById(buckets, F.col("bucket")).sortWithinPartitions(F.col("tables").isNull())
     asked = dealt.mapInPandas(look_up, f"{sums}, word long, own double, rest double")
     rare = model.vocabulary.where(F.col("n") < least).select("word", "n", "parent")

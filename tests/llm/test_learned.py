@@ -5,6 +5,7 @@ import random
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from linecodex.llm import language, language_model, toxicity
@@ -126,3 +127,24 @@ def test_cutting_texts_into_words_takes_little_memory():
         assert tracemalloc.get_traced_memory()[1] < 32 << 20
     finally:
         tracemalloc.stop()
+
+
+def test_counting_words_holds_few_texts_at_once():
+    texts = pa.RecordBatch.from_pydict({"text": ["word" * 500 + " end"] * 50000})
+    tracemalloc.start()
+    try:
+        counted = list(language_model._count_words(iter([texts])))
+        assert sum(c["n"].sum() for c in counted) == 150000
+        assert tracemalloc.get_traced_memory()[1] < 32 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_hashes_are_found_among_others_with_the_same_leading_bits():
+    random = np.random.default_rng(8)
+    keys = np.unique(np.concatenate((np.arange(1, 400, 2), random.integers(0, 1 << 64, 500, np.uint64))).astype(np.uint64))
+    keys = np.append(keys[keys < ~np.uint64(0)], ~np.uint64(0))
+    wanted = np.concatenate((keys[::3], np.arange(0, 402, 2, np.uint64), keys[-1:]))
+    at = {int(k): i for i, k in enumerate(keys)}
+    assert language_model.HashIndex(keys).places(wanted).tolist() == [at.get(int(w), -1) for w in wanted]
+    assert (language_model.HashIndex(keys[:0]).places(wanted) == -1).all()
